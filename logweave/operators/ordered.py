@@ -10,8 +10,9 @@ and bucket) carries the running value from earlier buckets. The carry table is
 joined back on (key, bucket); the large side is already partitioned that way,
 so only the small side moves.
 
-Requirements: ``buckets`` must never decrease along ``order`` within a key, and
-``order`` must be a total order within a key.
+Requirements: ``buckets`` must never decrease along ``order`` within a key,
+``order`` must be a total order within a key, and keys and buckets must not be
+null (rows with a null key or bucket are dropped).
 """
 
 from __future__ import annotations
@@ -23,11 +24,8 @@ from pyspark.sql import functions as F
 
 
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in cols]
-    joined = left.join(right, cond, "inner")
-    for c in cols:
-        joined = joined.drop(right[c])
-    return joined
+    """Equi-join on the (key, bucket) columns, so the left side keeps its partitioning."""
+    return left.join(right, list(cols), "inner")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
