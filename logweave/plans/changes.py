@@ -18,7 +18,8 @@ from ..functions.documents import (is_document, json_kind, member, reject_reason
 from ..session import new_run_dir, read_table, table_path
 from ..sources import index as idx
 from ..sources.feeds import dispatched_events
-from ..sources.topics import distinct_records, read_log
+from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, assign_positions, distinct_records,
+                              end_offsets, read_log, write_topic)
 
 BULK_INDEX = "change-index"
 
@@ -142,3 +143,23 @@ def hourly_metrics(events: DataFrame) -> DataFrame:
 
 def hourly_change_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_metrics(archive_change_log(spark, folder))
+
+
+def publish_events(events: DataFrame, path: str, topic: str = "change-feed",
+                   partitions: int = 16) -> DataFrame:
+    """Append ingested payloads unkeyed and unchanged to the change topic.
+
+    Records are spread by capture, keeping each capture's frames in order
+    within one partition. Returns the receipts (topic, partition, offset).
+    """
+    placed = (events.withColumn("key", F.lit(None).cast("string"))
+              .withColumn("topic", F.lit(topic))
+              .withColumn("_at", F.current_timestamp()))
+    base = end_offsets(events.sparkSession, path, topic)
+    placed = assign_positions(placed, partitions, order=["_at", "frame_no"], base_offsets=base,
+                              partition_by=F.col("capture_id"))
+    write_topic(placed.withColumn("timestamp", F.col("_at")), path)
+    written = events.sparkSession.read.schema(ENVELOPE).parquet(path).where(F.col("topic") == topic)
+    return (written.join(F.broadcast(base), "partition", "left")
+            .where(F.col("offset") >= F.coalesce("next_offset", F.lit(0)))
+            .select(*ENVELOPE_COLUMNS))

@@ -16,7 +16,7 @@ from ..operators.coview import coview_counts, top_k, two_hop_scores
 from ..operators.graph import connected_components
 from ..operators.ids import dense_ids
 from ..session import read_table
-from ..sources.topics import assign_positions, to_records
+from ..sources.topics import assign_positions, publish, to_records, write_topic
 
 PLAYBACK_PARTITIONS = 8
 PING_FIELDS = ["ping_id", "user_id", "video_id", "position_s", "seq", "ts", "received_at", "device"]
@@ -135,3 +135,28 @@ def ping_records(pings: DataFrame, partitions: int = PLAYBACK_PARTITIONS) -> Dat
 
 def playback_to_records(spark: SparkSession, folder: str) -> DataFrame:
     return ping_records(_pings(spark, folder))
+
+
+def publish_pings(pings: DataFrame, path: str, topic: str = "playback",
+                  partitions: int = PLAYBACK_PARTITIONS) -> DataFrame:
+    """Append pings to the playback topic keyed by viewer; returns the receipts.
+
+    Coordinates are derived from the data alone, so a retried write of the same
+    pings produces the same partitions and offsets.
+    """
+    placed = (ping_records(pings, partitions)
+              .withColumn("topic", F.lit(topic))
+              .withColumn("timestamp", F.current_timestamp()))
+    write_topic(placed, path)
+    return placed.select("ping_id", "topic", "partition", "offset")
+
+
+def publish_recommendations(recs: DataFrame, path: str, partitions: int = 16) -> DataFrame:
+    """Publish recommendation lists to the recommendation topic, keyed by user."""
+    return publish(recs, path, "recommendations", partitions, F.col("user_id"),
+                   order=["user_id", "rank"], partition_by=F.col("user_id"))
+
+
+def store_figures(figures: DataFrame, path: str) -> None:
+    """Store recommendation figures in the analysis table."""
+    figures.write.mode("overwrite").parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import read_table
+from ..sources.topics import publish
 
 TRENDING_K = 3
 
@@ -72,3 +73,16 @@ def top_per_window(counts: DataFrame, k: int = TRENDING_K) -> DataFrame:
 def trending(spark: SparkSession, folder: str) -> DataFrame:
     posts, comments, likes = _tables(spark, folder)
     return top_per_window(windowed_activity(activity(posts, comments, likes), posts))
+
+
+def publish_totals(totals_df: DataFrame, path: str, partitions: int = 16) -> DataFrame:
+    """Publish post totals to the refresh topic, keyed by post; returns receipts."""
+    return publish(totals_df.withColumn("ts", F.current_timestamp()), path, "post-totals",
+                   partitions, F.col("post_id"), order=["ts"],
+                   columns=["post_id", "likes", "comments"])
+
+
+def publish_trending(lists: DataFrame, path: str, partitions: int = 4) -> DataFrame:
+    """Publish each window's list to the trending topic, keyed by window start."""
+    return publish(lists, path, "trending-posts", partitions, F.col("window_start"),
+                   order=["window_start", "rank"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
+from ..sources.topics import publish
 
 RADIUS_M = 3000
 REACH_SECONDS = 3600
@@ -84,3 +85,10 @@ def latest_taxi_positions(taxis: DataFrame) -> DataFrame:
 
 def taxi_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_taxi_positions(read_table(spark, folder, "taxi_pings"))
+
+
+def publish_quotes(quotes: DataFrame, path: str, partitions: int = 16) -> DataFrame:
+    """Publish each quote to the rider app topic, keyed by rider; returns receipts."""
+    return publish(quotes.withColumn("ts", F.current_timestamp()), path, "rider-quotes",
+                   partitions, F.col("rider_id"), order=["ts", "rider_ping_id"],
+                   columns=["rider_ping_id", "rider_id", "taxi_id", "distance_m", "cents"])

@@ -101,36 +101,82 @@ def key_partition(key: Column, partitions: int) -> Column:
 
 
 def assign_positions(records: DataFrame, partitions: int, order: Sequence[str],
-                     base_offsets: DataFrame | None = None,
-                     spread: int = 1024) -> DataFrame:
-    """Give keyed records their topic coordinates without a broker.
+                     base_offsets: DataFrame | None = None, spread: int = 1024,
+                     partition_by: Column | None = None) -> DataFrame:
+    """Give records their topic coordinates without a broker.
 
-    ``partition`` depends on the key alone (equal keys share one partition);
-    ``offset`` numbers each partition's records from its base (0, or the next
-    offset in ``base_offsets(partition, next_offset)``) without gaps. Within a
-    key, offsets follow ``order``. The numbering is deterministic, so a retried
-    write reuses the same offsets.
+    ``partition`` depends on ``partition_by`` alone (the key by default, so equal
+    keys share one partition); ``offset`` numbers each partition's records from
+    its base (0, or ``next_offset`` from ``base_offsets(partition, next_offset)``)
+    without gaps. Within one partition key, offsets follow ``order``. The
+    numbering is deterministic, so a retried write reuses the same offsets.
 
     To keep a partition's numbering parallel, records are sorted by a hash
-    bucket of the key, then the day of the first order column, then the key:
-    within one key that is still the ``order`` sequence, and a hot key is split
-    across days.
+    bucket of the partition key, then the day of the first order column, then
+    the key: within one key that is still the ``order`` sequence, and a hot key
+    is split across days.
     """
     first = order[0]
+    pkey = F.col("key") if partition_by is None else partition_by
     df = (records
-          .withColumn("partition", key_partition(F.col("key"), partitions))
-          .withColumn("_spread", F.pmod(F.xxhash64(F.col("key"), F.lit(7)), F.lit(spread)))
+          .withColumn("_pkey", pkey.cast("string"))
+          .withColumn("partition", key_partition(F.col("_pkey"), partitions))
+          .withColumn("_spread", F.pmod(F.xxhash64(F.col("_pkey"), F.lit(7)), F.lit(spread)))
           .withColumn("_day", F.date_trunc("day", F.col(first))))
     df = running_count(df, keys=["partition"],
-                       order=["_spread", "_day", "key", *order],
+                       order=["_spread", "_day", "_pkey", *order],
                        buckets=["_spread", "_day"], name="_n")
     df = df.withColumn("offset", F.col("_n") - 1)
     if base_offsets is not None:
+        # one row per topic partition: bounded by the partition count, not the data
         df = (df.join(F.broadcast(base_offsets.select("partition", "next_offset")),
                       "partition", "left")
               .withColumn("offset", F.col("offset") + F.coalesce("next_offset", F.lit(0)))
               .drop("next_offset"))
-    return df.drop("_spread", "_day", "_n")
+    return df.drop("_pkey", "_spread", "_day", "_n")
+
+
+def end_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Next free offset per partition of a file topic (no rows if it holds nothing yet).
+
+    The result has one row per topic partition, so it is small whatever the
+    topic's size; it is fixed at call time so that later appends do not move it.
+    """
+    try:
+        existing = spark.read.schema(ENVELOPE).parquet(path)
+        rows = (existing.where(F.col("topic") == topic).groupBy("partition")
+                .agg((F.max("offset") + 1).alias("next_offset")).collect())
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        rows = []
+    return spark.createDataFrame([(r.partition, r.next_offset) for r in rows],
+                                 "partition int, next_offset bigint")
+
+
+def publish(df: DataFrame, path: str, topic: str, partitions: int, key: Column | None,
+            order: Sequence[str], columns: Sequence[str] | None = None,
+            partition_by: Column | None = None) -> DataFrame:
+    """Append rows to a file topic as JSON records and return their coordinates.
+
+    ``key`` (null for unkeyed records) decides the partition unless
+    ``partition_by`` is given. Offsets continue after those already in the
+    topic; one writer per topic is assumed. The returned rows (key, value,
+    topic, partition, offset, timestamp) are the written records, read back, as
+    write receipts.
+    """
+    cols = list(columns or df.columns)
+    spark = df.sparkSession
+    base = end_offsets(spark, path, topic)
+    records = to_records(df, key if key is not None else F.lit(None), cols)
+    placed = assign_positions(records.withColumn("topic", F.lit(topic)), partitions, order,
+                              base_offsets=base,
+                              partition_by=partition_by if partition_by is not None else key)
+    write_topic(placed.withColumn("timestamp", F.current_timestamp()), path)
+    written = spark.read.schema(ENVELOPE).parquet(path).where(F.col("topic") == topic)
+    return (written.join(F.broadcast(base), "partition", "left")
+            .where(F.col("offset") >= F.coalesce("next_offset", F.lit(0)))
+            .select(*ENVELOPE_COLUMNS))
 
 
 def to_records(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
@@ -144,7 +190,7 @@ def to_records(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append envelope records to a file topic (a Parquet folder)."""
     (records.select(*ENVELOPE_COLUMNS)
-     .repartition("partition")
+     .repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
      .write.mode(mode).partitionBy("topic").parquet(path))
 

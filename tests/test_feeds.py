@@ -23,3 +23,16 @@ def test_last_frame_without_blank_line_is_dropped(spark):
     got = rows(dispatched_events(_captures(spark, ["data: a\n", "data: a\n\ndata: b"])),
                "capture_id", "value")
     assert got == [(1, "a")]
+
+
+def test_published_events_get_receipts_in_frame_order(spark, workdir):
+    from logweave.plans.changes import publish_events
+    bodies = ["data: a\n\ndata: b\n\n", "data: c\n\n"]
+    events = dispatched_events(_captures(spark, bodies))
+    path = f"{workdir}/topic"
+    first = publish_events(events, path, partitions=2).collect()
+    again = publish_events(events.where("capture_id = 1"), path, partitions=2).collect()
+    assert sorted(r.value for r in first) == ["a", "b", "c"] and all(r.key is None for r in first)
+    by_value = {r.value: (r.partition, r.offset) for r in first}
+    assert by_value["a"][0] == by_value["b"][0] and by_value["a"][1] < by_value["b"][1]
+    assert again[0].offset == 1 + max(o for p, o in by_value.values() if p == again[0].partition)

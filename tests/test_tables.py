@@ -51,3 +51,21 @@ def test_latest_by_key_breaks_time_ties_by_partition_then_offset(spark):
                                         "offset bigint, timestamp timestamp")
     latest = latest_by_key(df, "key", ["timestamp", "partition", "offset"], ["value"])
     assert rows(latest, "key", "value") == [("k", "p1")]
+
+
+def test_publish_continues_offsets_and_keeps_keys_together(spark, workdir):
+    from logweave.sources.topics import publish
+    df = spark.createDataFrame([(i % 5, i, at(i)) for i in range(40)], "user long, n long, ts timestamp")
+    path = f"{workdir}/topic"
+    first = publish(df.where("n < 20"), path, "t", 3, F.col("user"), order=["ts", "n"])
+    second = publish(df.where("n >= 20"), path, "t", 3, F.col("user"), order=["ts", "n"])
+    assert first.count() == 20 and second.count() == 20
+    all_rows = first.unionByName(second).collect()
+    parts = {}
+    for r in all_rows:
+        parts.setdefault(r.partition, []).append(r.offset)
+    for offsets in parts.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    by_key = {}
+    for r in all_rows:
+        assert by_key.setdefault(r.key, r.partition) == r.partition
