@@ -9,6 +9,7 @@ from logweave.sources import index as idx
 
 
 def test_acceptance_and_reasons(spark):
+    # deliberately broken JSON texts, made up for the test
     values = ['{"a":1,"m":{"x":"y"}}', ' {"a":"s","b":[1]}\n', "{bad", "[1]", "3", '{"a":1,"a":2}',
               "", None, '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}]', '{"a":{"b":1,"b":2}}',
               '[{"a":1,"a":2}]', '{"a":NaN}', '{"cut']
@@ -82,6 +83,7 @@ def test_send_bulk_chunks_and_checks_index(spark, workdir):
 
     import os
     os.makedirs(record)
+    # made-up credentials for the test
     idx.send_bulk(lines, "https://user:pa:ss@search.example:9200", "ix", max_bytes=300, sender=fake)
     calls = [json.load(open(os.path.join(record, f))) for f in os.listdir(record)]
     assert sorted(c[0] for c in calls if c[0] != "POST") == ["HEAD", "PUT"]
