@@ -93,6 +93,12 @@ def index_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
     return idx.read_index(spark, location)
 
 
+def utc_date(ts):
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86400 * 1000000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def typed_events(docs: DataFrame) -> DataFrame:
     """Change events as typed rows; missing or mistyped fields are null."""
     doc = F.call_function("parse_json", F.col("source"))
@@ -114,7 +120,7 @@ def typed_events(docs: DataFrame) -> DataFrame:
         typed_member(doc, "$.size.new", "integer", "bigint").alias("size_new"),
         typed_member(doc, "$.summary", "string", "string").alias("summary"),
         string_list(doc, "$.tags").alias("tags"),
-    ).withColumn("day", F.to_date("at"))
+    ).withColumn("day", utc_date(F.col("at")))
 
 
 def archive_change_log(spark: SparkSession, folder: str) -> DataFrame:

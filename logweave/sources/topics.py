@@ -183,7 +183,7 @@ def to_records(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
     """Serialise rows as keyed JSON records; times as ISO-8601 UTC with microseconds."""
     value = F.to_json(F.struct(*columns),
                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                       "ignoreNullFields": "false"})
+                       "timeZone": "UTC", "ignoreNullFields": "false"})
     return df.withColumn("key", key.cast("string")).withColumn("value", value)
 
 
