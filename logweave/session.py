@@ -35,3 +35,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None,
+                        partition_bytes: str = "256m") -> None:
+    """Runtime settings for large inputs on a cluster.
+
+    Adaptive execution re-plans joins from runtime sizes, splits skewed join
+    partitions and coalesces small shuffle partitions; file splits and advisory
+    shuffle sizes are set so a task handles a few hundred megabytes; streaming
+    state lives in RocksDB so large keyed state spills to local disk and is
+    snapshotted to the checkpoint. Set ``shuffle_partitions`` before a streaming
+    job first runs: its checkpoint fixes the number.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in conf.items():
+        spark.conf.set(key, value)

@@ -95,6 +95,13 @@ def format_records(log: DataFrame) -> DataFrame:
     return log.select("partition", "offset", line.alias("line"))
 
 
+def start_listing(log: DataFrame, checkpoint: str):
+    """Print the listing line of every record of a stream to the console, as it arrives."""
+    return (format_records(log).writeStream.format("console")
+            .option("truncate", "false").option("checkpointLocation", checkpoint)
+            .outputMode("append").start())
+
+
 def key_partition(key: Column, partitions: int) -> Column:
     """Partition of a keyed record: a hash of the key alone, in [0, partitions)."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")

@@ -85,3 +85,24 @@ def test_resume_points_stream_ignores_lower_seq(spark, workdir):
     write_table(late, src, "playback_pings")
     jobs.start_resume_points(spark, src, out, max_files=1)
     assert rows(jobs.read_resume_points(spark, out), "user_id", "video_id", "position_s") == [(7, 1, 10.0)]
+
+
+def test_scale_settings_apply(spark):
+    from logweave.session import configure_for_scale
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    configure_for_scale(spark)
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def test_word_count_stream_with_rocksdb_state(spark, workdir):
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        write_table(log(spark, ["a b", "b"]), src, "line_log")
+        jobs.start_word_counts(spark, src, out)
+        assert rows(jobs.read_word_counts(spark, out), "word", "count") == [("a", 1), ("b", 2)]
+    finally:
+        spark.conf.set(key, before)
