@@ -18,7 +18,7 @@ from ..functions.documents import (is_document, json_kind, member, reject_reason
 from ..session import new_run_dir, read_table, table_path
 from ..sources import index as idx
 from ..sources.feeds import dispatched_events
-from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, assign_positions, distinct_records,
+from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, assign_positions, drop_copies,
                               end_offsets, read_log, write_topic)
 
 BULK_INDEX = "change-index"
@@ -28,7 +28,7 @@ ARCHIVE_COLUMNS = ["partition", "offset", "event_id", "kind", "site", "page", "n
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_records(read_log(spark, table_path(folder, "change_log")))
+    return drop_copies(read_log(spark, table_path(folder, "change_log")))
 
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

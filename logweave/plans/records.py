@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.tables import compact, count_by_key, latest_by_key, table_changes
 from ..session import table_path
-from ..sources.topics import distinct_records, format_records as listing, read_log
+from ..sources.topics import distinct_records, drop_copies, format_records as listing, read_log
 
 LOG_ORDER = ["timestamp", "partition", "offset"]
 
@@ -52,8 +52,8 @@ def write_compacted(compacted: DataFrame, path: str) -> None:
 
 
 def record_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return table_changes(distinct_records(_log(spark, folder)))
+    return table_changes(drop_copies(_log(spark, folder)))
 
 
 def format_records(spark: SparkSession, folder: str) -> DataFrame:
-    return listing(distinct_records(_log(spark, folder)))
+    return listing(drop_copies(_log(spark, folder)))

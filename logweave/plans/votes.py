@@ -20,7 +20,7 @@ from ..functions.text import field, split_keep_inner
 from ..operators.ordered import hour_bucket, previous_row, running_sum
 from ..operators.tables import count_current, encode_long, latest_by_key
 from ..session import table_path
-from ..sources.topics import distinct_records, read_log
+from ..sources.topics import drop_copies, read_log
 
 # The colours a vote may name, in lower case.
 COLOURS = ("red", "green", "blue")
@@ -48,13 +48,13 @@ def valid_votes(log: DataFrame, allowed: Sequence[str] = COLOURS) -> DataFrame:
 
 def parse_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned votes re-keyed by user, one row per valid record."""
-    log = distinct_records(read_log(spark, table_path(folder, "vote_log")))
+    log = drop_copies(read_log(spark, table_path(folder, "vote_log")))
     return valid_votes(log).select("partition", "offset", "timestamp", "user", "colour")
 
 
 def vote_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote record the count drops, with the first failing rule as reason."""
-    log = distinct_records(read_log(spark, table_path(folder, "vote_log")))
+    log = drop_copies(read_log(spark, table_path(folder, "vote_log")))
     return (vote_fields(log).where(F.col("reason").isNotNull())
             .select("partition", "offset", "value", "reason"))
 
@@ -105,7 +105,7 @@ def vote_history(votes: DataFrame) -> DataFrame:
 
 
 def colour_vote_history(spark: SparkSession, folder: str) -> DataFrame:
-    votes = distinct_records(valid_votes(read_log(spark, table_path(folder, "vote_log"))))
+    votes = drop_copies(valid_votes(read_log(spark, table_path(folder, "vote_log"))))
     return vote_history(votes)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import lower_tokens
 from ..operators.ordered import hour_bucket, running_count
 from ..session import table_path
-from ..sources.topics import distinct_records, read_log
+from ..sources.topics import drop_copies, read_log
 
 
 def tokens(log: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -24,7 +24,7 @@ def tokens(log: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> D
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
-    log = distinct_records(read_log(spark, table_path(folder, "line_log")))
+    log = drop_copies(read_log(spark, table_path(folder, "line_log")))
     return tokens(log).select("partition", "offset", F.col("pos").cast("int"), "word")
 
 
@@ -33,7 +33,7 @@ def count_words(token_rows: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    log = distinct_records(read_log(spark, table_path(folder, "line_log"))
+    log = drop_copies(read_log(spark, table_path(folder, "line_log"))
                            .select("topic", "partition", "offset", "value"))
     return count_words(tokens(log))
 
@@ -51,7 +51,7 @@ def word_history(token_rows: DataFrame) -> DataFrame:
 
 
 def word_count_history(spark: SparkSession, folder: str) -> DataFrame:
-    log = distinct_records(read_log(spark, table_path(folder, "line_log")))
+    log = drop_copies(read_log(spark, table_path(folder, "line_log")))
     return word_history(tokens(log, keep=("partition", "offset", "timestamp")))
 
 

@@ -71,6 +71,29 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_ID)
 
 
+def drop_copies(log: DataFrame, max_broadcast_ids: int = 4_000_000) -> DataFrame:
+    """One row per record, without shuffling the payload of records stored once.
+
+    A plain ``dropDuplicates`` moves every record (values included) across the
+    network to drop a few copies. Here only the record ids are shuffled, to
+    find those stored more than once. That set is written to the shared
+    checkpoint folder and counted; when it is within ``max_broadcast_ids`` it
+    is broadcast, records stored once pass through without a shuffle, and only
+    the copies are de-duplicated. A larger set falls back to ``dropDuplicates``.
+    """
+    copied = (log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select(*RECORD_ID).checkpoint())
+    n = copied.count()
+    if n == 0:
+        return log
+    if n > max_broadcast_ids:
+        return log.dropDuplicates(RECORD_ID)
+    ids = F.broadcast(copied)
+    once = log.join(ids, RECORD_ID, "left_anti").select(*log.columns)
+    copies = log.join(ids, RECORD_ID, "left_semi").dropDuplicates(RECORD_ID).select(*log.columns)
+    return once.unionByName(copies)
+
+
 def read_topics(spark: SparkSession, folder: str,
                 tables: Iterable[str] = tuple(TOPIC_TABLES)) -> DataFrame:
     """All archived topic logs of a folder as one record set, each record once."""
@@ -78,7 +101,7 @@ def read_topics(spark: SparkSession, folder: str,
     union = logs[0]
     for log in logs[1:]:
         union = union.unionByName(log)
-    return distinct_records(union)
+    return drop_copies(union)
 
 
 def format_records(log: DataFrame) -> DataFrame:

@@ -69,3 +69,14 @@ def test_publish_continues_offsets_and_keeps_keys_together(spark, workdir):
     by_key = {}
     for r in all_rows:
         assert by_key.setdefault(r.key, r.partition) == r.partition
+
+
+def test_drop_copies_keeps_columns_and_one_row_per_record(spark):
+    from logweave.sources.topics import drop_copies
+    df = log(spark, ["x", "y", "z"], keys=["a", "b", "c"])
+    doubled = df.unionByName(df.where("offset = 1"))
+    out = drop_copies(doubled)
+    assert out.columns == df.columns
+    assert rows(out, "offset", "value") == [(0, "x"), (1, "y"), (2, "z")]
+    assert drop_copies(df).columns == df.columns and drop_copies(df).count() == 3
+    assert rows(drop_copies(doubled, max_broadcast_ids=0), "offset") == [(0,), (1,), (2,)]
