@@ -76,17 +76,20 @@ def drop_copies(log: DataFrame, max_broadcast_ids: int = 4_000_000) -> DataFrame
 
     A plain ``dropDuplicates`` moves every record (values included) across the
     network to drop a few copies. Here only the record ids are shuffled, to
-    find those stored more than once. That set is written to the shared
-    checkpoint folder and counted; when it is within ``max_broadcast_ids`` it
-    is broadcast, records stored once pass through without a shuffle, and only
-    the copies are de-duplicated. A larger set falls back to ``dropDuplicates``.
+    find those stored more than once. That set is kept (recomputable from its
+    lineage if an executor is lost) and counted; when it is within
+    ``max_broadcast_ids`` it is broadcast, records stored once pass through
+    without a shuffle, and only the copies are de-duplicated. A larger set
+    falls back to ``dropDuplicates``.
     """
     copied = (log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(*RECORD_ID).checkpoint())
+              .where(F.col("_n") > 1).select(*RECORD_ID).persist())
     n = copied.count()
     if n == 0:
+        copied.unpersist()
         return log
     if n > max_broadcast_ids:
+        copied.unpersist()
         return log.dropDuplicates(RECORD_ID)
     ids = F.broadcast(copied)
     once = log.join(ids, RECORD_ID, "left_anti").select(*log.columns)
