@@ -4,8 +4,9 @@
 pairs come from joining each user's views with themselves; a user with a long
 history is split into chunks of at most ``chunk`` items on one side of the join,
 with the other side replicated once per chunk, so no single join group holds
-more than ``chunk`` x history rows. Pair counts are combined map-side before the
-shuffle by item pair.
+more than ``chunk`` x history rows. Each unordered pair is produced once
+(a < b), combined map-side before the shuffle by item pair, and mirrored after
+counting.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ def coview_counts(views: DataFrame, user: str = "user_id", item: str = "video_id
                         F.pmod(F.xxhash64(item), chunks).cast("int").alias("_chunk"))
     right = sized.select(user, F.col(item).alias("b"),
                          F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk"))
-    pairs = left.join(right, [user, "_chunk"]).where(F.col("a") != F.col("b"))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("coview"))
+    pairs = left.join(right, [user, "_chunk"]).where(F.col("a") < F.col("b"))
+    half = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("coview"))
+    mirrored = half.select(F.col("b").alias("a"), F.col("a").alias("b"), "coview")
+    return half.unionByName(mirrored)
 
 
 def two_hop_scores(views: DataFrame, coview: DataFrame, user: str = "user_id",
