@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["t", "p", "o"]).iloc[-1]
-        cand = (int(top["t"]), int(top["p"]), int(top["o"]), top["grp"])
+        t, p, o = pdf["t"].to_numpy(), pdf["p"].to_numpy(), pdf["o"].to_numpy()
+        i = np.lexsort((o, p, t))[-1]
+        cand = (int(t[i]), int(p[i]), int(o[i]), pdf["grp"].iat[i])
         if best is None or cand[:3] > best[:3]:
             best = cand
     if best is None:
@@ -36,12 +38,11 @@ def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     old = state.get if state.exists else None
     if old is not None and (old[1], old[2], old[3]) >= best[:3]:
         return
-    rows = []
-    if old is not None:
-        rows.append((old[0], -1))
-    rows.append((best[3], 1))
     state.update((best[3], best[0], best[1], best[2]))
-    yield pd.DataFrame(rows, columns=["grp", "delta"])
+    if old is None:
+        yield pd.DataFrame({"grp": [best[3]], "delta": [1]})
+    else:
+        yield pd.DataFrame({"grp": [old[0], best[3]], "delta": [-1, 1]})
 
 
 def group_moves(records: DataFrame, key: str, group: str) -> DataFrame:
