@@ -106,3 +106,103 @@ def test_word_count_stream_with_rocksdb_state(spark, workdir):
         assert rows(jobs.read_word_counts(spark, out), "word", "count") == [("a", 1), ("b", 2)]
     finally:
         spark.conf.set(key, before)
+
+
+def _split_write(df, src, name, column, cuts):
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col(column) >= lo)
+        if hi is not None:
+            part = part.where(F.col(column) < hi)
+        write_table(part, src, name)
+
+
+def test_archive_and_ingest_streams_equal_batch(spark, workdir):
+    from logweave.plans import changes
+    from logweave.sources.feeds import dispatched_events
+    src, out, out2 = f"{workdir}/src", f"{workdir}/a", f"{workdir}/b"
+    values = ['{"kind":"edit","at":1741000000,"size":{"old":1,"new":5}}', "[]",
+              '{"kind":"new","at":1741100000,"tags":["a"]}', '{"kind":"log","at":1741200000}']
+    full = log(spark, values)
+    write_table(full.where("offset < 2"), src, "change_log")
+    jobs.start_change_archive(spark, src, out, max_files=1)
+    write_table(full, src, "change_log")  # a replay of the whole log
+    jobs.start_change_archive(spark, src, out, max_files=1)
+    got = spark.read.parquet(f"{out}/archive").select(*changes.ARCHIVE_COLUMNS)
+    expect = changes.typed_events(changes.accepted_documents(full)).select(*changes.ARCHIVE_COLUMNS)
+    assert rows(got, "offset", "kind", "day") == rows(expect, "offset", "kind", "day")
+    caps = spark.createDataFrame([(i, "s", None, f"data: {i}\n\ndata: x{i}\n\n") for i in range(4)],
+                                 "capture_id long, source string, started_at timestamp, body string")
+    _split_write(caps, src, "feed_capture", "capture_id", [2])
+    jobs.start_feed_ingest(spark, src, out2, max_files=1)
+    jobs.start_feed_ingest(spark, src, out2, max_files=1)
+    assert rows(spark.read.parquet(f"{out2}/records"), "capture_id", "frame_no", "value") == \
+        rows(dispatched_events(caps), "capture_id", "frame_no", "value")
+
+
+def test_quote_stream_equals_batch_over_batches(spark, workdir):
+    import random
+    from logweave.plans import taxi
+    rnd = random.Random(4)
+    taxis = spark.createDataFrame(
+        [(i, rnd.randrange(5), at(rnd.randrange(0, 7200)), rnd.randrange(0, 9000), rnd.randrange(0, 9000), "free")
+         for i in range(200)], "ping_id long, taxi_id long, ts timestamp, x long, y long, status string")
+    riders = spark.createDataFrame(
+        [(i, rnd.randrange(30), at(rnd.randrange(0, 7200)), rnd.randrange(0, 9000), rnd.randrange(0, 9000))
+         for i in range(80)], "ping_id long, rider_id long, ts timestamp, x long, y long")
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    _split_write(taxis, src, "taxi_pings", "ts", [at(2400), at(4800)])
+    _split_write(riders, src, "rider_pings", "ts", [at(2400), at(4800)])
+    jobs.start_quotes(spark, src, out, max_files=1)
+    cols = ("rider_ping_id", "taxi_id", "distance_m", "cents")
+    assert rows(jobs.read_quotes(spark, out), *cols) == \
+        rows(taxi.nearest_quotes(taxi.candidates(riders, taxis)), *cols)
+
+
+def test_social_streams_equal_batch(spark, workdir):
+    from logweave.plans import social
+    posts = spark.createDataFrame([(1, 10, at(0), "p"), (2, 11, at(90000), None), (3, 12, at(200000), "q")],
+                                  "post_id long, user_id long, ts timestamp, body string")
+    comments = spark.createDataFrame([(1, 1, 12, at(-500), "early"), (2, 3, 12, at(5), "c"),
+                                      (3, 9, 12, at(6), "orphan")],
+                                     "comment_id long, post_id long, user_id long, ts timestamp, body string")
+    likes = spark.createDataFrame([(1, 2, 20, at(10)), (2, 1, 20, at(20)), (2, 1, 20, at(20)),
+                                   (3, 3, 21, at(200100))],
+                                  "like_id long, post_id long, user_id long, ts timestamp")
+    src, out, out2 = f"{workdir}/src", f"{workdir}/a", f"{workdir}/b"
+    # the like of post 2 arrives before post 2 does
+    _split_write(posts, src, "posts", "ts", [at(50000)])
+    _split_write(comments, src, "post_comments", "ts", [at(0)])
+    _split_write(likes, src, "post_likes", "ts", [at(15)])
+    jobs.start_post_totals(spark, src, out, max_files=1)
+    items = social.activity(posts, comments, likes)
+    assert rows(jobs.read_post_totals(spark, out), "post_id", "likes", "comments") == \
+        rows(social.totals(items), "post_id", "likes", "comments")
+    jobs.start_trending(spark, src, out2, max_files=1)
+    cols = ("window_start", "rank", "post_id", "activity")
+    assert rows(jobs.read_trending(spark, src, out2), *cols) == \
+        rows(social.top_per_window(social.windowed_activity(items, posts)), *cols)
+
+
+def test_recommend_and_count_streams_equal_batch(spark, workdir):
+    from logweave.plans import playback
+    schema = ("ping_id long, user_id long, video_id long, position_s double, seq long, "
+              "ts timestamp, received_at timestamp, device string")
+    data = [(i, u, v, 1.0, i, at(i), at(i), None)
+            for i, (u, v) in enumerate([(1, 1), (1, 2), (2, 1), (2, 3), (3, 2), (3, 3), (4, 1),
+                                        (2, 2), (4, 3), (5, 4), (5, 1)])]
+    pings = spark.createDataFrame(data, schema)
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    _split_write(pings, src, "playback_pings", "ping_id", [4, 8])
+    jobs.start_recommendations(spark, src, out, max_files=1)
+    cols = ("user_id", "rank", "video_id", "score")
+    assert rows(jobs.read_recommendations(spark, out), *cols) == \
+        rows(playback.recommendations(pings), *cols)
+    recs = log(spark, ["a", None, "b", "c"], keys=["k", "k", None, "k"])
+    src2, out2 = f"{workdir}/src2", f"{workdir}/out2"
+    _split_write(recs, src2, "record_log", "offset", [2])
+    write_table(recs, src2, "record_log")  # archived copies arrive again
+    jobs.start_record_counts(spark, src2, out2, max_files=1)
+    assert rows(jobs.read_record_counts(spark, out2), "key", "count") == [("k", 2)]
