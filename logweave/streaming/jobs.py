@@ -120,39 +120,85 @@ def resume_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_recommendations(spark: SparkSession, folder: str, out: str, k: int = 3,
-                          max_files: int | None = None):
-    """Keep the viewed pairs; after each batch refresh the lists of affected users.
-
-    A new view of video v by user u changes co-view counts between v and u's
-    other videos, so the users whose lists can change are u and every viewer of
-    a video u has viewed. Their lists are recomputed from all views and
-    published; a user left without candidates gets an empty-list marker.
+                          max_files: int | None = None, buckets: int = 64):
+    """Maintain co-view counts incrementally and refresh the lists of affected users.
+
+    The stream keeps each (user, video) pair's first view (streaming
+    de-duplication), so each batch brings only new views. For a user with new
+    videos N and earlier videos O, the co-view counts gain the pairs N x N and
+    N x O; those increments are appended to a co-view changelog. A user's list
+    can change only if they viewed a video whose counts changed, or if their
+    own history grew, so only those users' lists are recomputed and published;
+    a user left without candidates gets an empty-list marker.
+
+    Stored views are partitioned by a hash bucket of the user, so reading the
+    histories of the users in a batch prunes to their buckets. Every stored
+    row carries its batch id: a batch retried after a crash ignores rows it
+    wrote in the failed attempt, and readers count each batch's rows once.
     """
-    views_path = f"{out}/views"
-    lists_path = f"{out}/lists"
-    spark.createDataFrame([], "user_id bigint, video_id bigint").write.mode("ignore").parquet(views_path)
+    from ..operators.coview import coview_counts, top_k, two_hop_scores
+    views_path, coview_path, lists_path = f"{out}/views", f"{out}/coview", f"{out}/lists"
+    pair_schema = "a bigint, b bigint, coview bigint, _batch bigint"
+    view_schema = "user_id bigint, video_id bigint, _batch bigint, _b int"
+
+    def read_or_empty(session, path, schema):
+        try:
+            return session.read.schema(schema).parquet(path)
+        except Exception as e:
+            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                raise
+            return session.createDataFrame([], schema)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("user_id", "video_id").distinct()
+        session = batch.sparkSession
+        new = (batch.select("user_id", "video_id").distinct()
+               .withColumn("_b", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+               .persist())
+        touched_buckets = [r._b for r in new.select("_b").distinct().collect()]
+        if not touched_buckets:
+            new.unpersist()
+            return
+        stored = read_or_empty(session, views_path, view_schema).where(F.col("_batch") < batch_id)
+        touched = new.select("user_id").distinct()
+        old = (stored.where(F.col("_b").isin(touched_buckets))
+               .join(touched, "user_id", "left_semi").select("user_id", "video_id").distinct())
+        cross = (new.select("user_id", F.col("video_id").alias("a"))
+                 .join(old.select("user_id", F.col("video_id").alias("b")), "user_id")
+                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("coview")))
+        mirrored = cross.select(F.col("b").alias("a"), F.col("a").alias("b"), "coview")
+        delta = (coview_counts(new.select("user_id", "video_id"))
+                 .unionByName(cross).unionByName(mirrored)
+                 .groupBy("a", "b").agg(F.sum("coview").alias("coview"))
+                 .withColumn("_batch", F.lit(batch_id).cast("long")))
+        delta.coalesce(max(1, session.sparkContext.defaultParallelism)).write.mode("append").parquet(coview_path)
         (new.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(views_path))
-        views = batch.sparkSession.read.parquet(views_path).select("user_id", "video_id").distinct()
-        movers = new.select("user_id").distinct()
-        touched = views.join(movers, "user_id", "left_semi").select("video_id").distinct()
-        affected = views.join(touched, "video_id", "left_semi").select("user_id").distinct()
-        from ..operators.coview import coview_counts, top_k, two_hop_scores
+         .select("user_id", "video_id", "_batch", "_b")
+         .repartition("_b")
+         .write.mode("append").partitionBy("_b").parquet(views_path))
+
+        views = (read_or_empty(session, views_path, view_schema)
+                 .where(F.col("_batch") <= batch_id).select("user_id", "video_id").distinct())
+        counts = (read_or_empty(session, coview_path, pair_schema)
+                  .where(F.col("_batch") <= batch_id)
+                  .dropDuplicates(["a", "b", "_batch"])
+                  .groupBy("a", "b").agg(F.sum("coview").alias("coview")))
+        changed = (read_or_empty(session, coview_path, pair_schema)
+                   .where(F.col("_batch") == batch_id).select(F.col("a").alias("video_id")).distinct())
+        affected = (views.join(changed, "video_id", "left_semi").select("user_id")
+                    .unionByName(touched).distinct())
         mine = views.join(affected, "user_id", "left_semi")
-        scores = two_hop_scores(mine, coview_counts(views))
-        lists = top_k(scores, k)
+        lists = top_k(two_hop_scores(mine, counts), k)
         empty = (affected.join(lists.select("user_id").distinct(), "user_id", "left_anti")
                  .select("user_id", F.lit(None).cast("int").alias("rank"),
                          F.lit(None).cast("long").alias("video_id"),
                          F.lit(None).cast("long").alias("score")))
         (lists.unionByName(empty).withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(lists_path))
+        new.unpersist()
 
     pings = table_stream(spark, folder, "playback_pings", max_files)
-    return run(pings.select("user_id", "video_id"), f"{out}/checkpoint", "append", refresh)
+    first_views = pings.select("user_id", "video_id").dropDuplicates(["user_id", "video_id"])
+    return run(first_views, f"{out}/checkpoint", "append", refresh)
 
 
 def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
