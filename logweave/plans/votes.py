@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import field, split_keep_inner
-from ..operators.ordered import hour_bucket, previous_row, running_sum
+from ..operators.ordered import previous_row, running_sum
 from ..operators.tables import count_current, encode_long, latest_by_key
 from ..session import table_path
 from ..sources.topics import drop_copies, read_log
@@ -79,15 +79,16 @@ def colour_vote_count(spark: SparkSession, folder: str) -> DataFrame:
     return colour_counts(votes)
 
 
-def vote_history(votes: DataFrame) -> DataFrame:
+def vote_history(votes: DataFrame, granularity: str = "hour") -> DataFrame:
     """Per-vote trace of count updates: retract the user's old colour, add the new.
 
     Each valid vote gives a step-0 row for the user's previous colour (if any)
     with its count after subtracting one, then a step-1 row for the vote's
     colour with its count after adding one. The running counts are bucketed by
-    hour, since one colour may hold a third of all votes.
+    time slices (``granularity``, a ``date_trunc`` unit), since one colour may
+    hold a third of all votes.
     """
-    df = votes.withColumn("_hour", hour_bucket("timestamp"))
+    df = votes.withColumn("_hour", F.date_trunc(granularity, F.col("timestamp")))
     df = previous_row(df, keys=["user"], order=LOG_ORDER, buckets=["_hour"],
                       columns=["colour"], prefix="_prev_")
     steps = F.array(

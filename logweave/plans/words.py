@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_tokens
-from ..operators.ordered import hour_bucket, running_count
+from ..operators.ordered import running_count
 from ..session import table_path
 from ..sources.topics import drop_copies, read_log
 
@@ -38,13 +38,15 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(tokens(log))
 
 
-def word_history(token_rows: DataFrame) -> DataFrame:
+def word_history(token_rows: DataFrame, granularity: str = "hour") -> DataFrame:
     """Running count of each word in log order (timestamp, partition, offset, pos).
 
-    Frequent words hold a large share of all tokens, so the scan is split by
-    hour of the timestamp and the hours are chained by a small carry table.
+    Frequent words hold a large share of all tokens, so the scan is split into
+    time slices (``granularity``: a ``date_trunc`` unit such as hour or minute)
+    chained by a small carry table. Finer slices make smaller tasks for hot
+    words and a larger carry table.
     """
-    df = token_rows.withColumn("_hour", hour_bucket("timestamp"))
+    df = token_rows.withColumn("_hour", F.date_trunc(granularity, F.col("timestamp")))
     df = running_count(df, keys=["word"], order=["timestamp", "partition", "offset", "pos"],
                        buckets=["_hour"], name="count")
     return df.select("partition", "offset", F.col("pos").cast("int"), "word", "count")

@@ -359,37 +359,64 @@ def post_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_post_totals(spark, out)
 
 
-def start_trending(spark: SparkSession, folder: str, out: str, lateness: str = "6 hours",
+def start_trending(spark: SparkSession, folder: str, out: str, lateness_s: int = 6 * 3600,
                    max_files: int | None = None):
-    """Activity per sliding two-day window and post, kept current as items arrive.
+    """Activity per sliding two-day window and post; each window's list is
+    published once, when the window closes.
 
     Items are de-duplicated within the watermark and counted per window in
-    update mode; the watermark lets Spark drop the state of windows that have
-    closed. Each batch appends its updated counts to a changelog and publishes
-    refreshed top lists for the windows it touched, among posts known so far.
+    update mode; the watermark lets Spark drop the state of closed windows.
+    Each batch appends its updated counts to a changelog and records how far
+    event time has advanced (the latest event time seen minus the lateness
+    allowance). Windows whose end passed that point since the previous batch
+    are ranked among the posts known so far and published, once each.
     """
+    import datetime as dt
+    lateness = f"{lateness_s} seconds"
     items = (_activity_stream(spark, folder, max_files).withWatermark("ts", lateness)
              .dropDuplicates(["kind", "item_id", "ts"]))
     counts = (items.groupBy(F.window("ts", "2 days", "1 day").alias("w"), "post_id")
-              .agg(F.count(F.lit(1)).alias("activity")))
+              .agg(F.count(F.lit(1)).alias("activity"), F.max("ts").alias("_last")))
     posts_path = f"{folder.rstrip('/')}/posts.parquet"
+    clock_schema = "_batch bigint, closed_until timestamp"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch = batch.persist()
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        (batch.select("w", "post_id", "activity").withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(f"{out}/counts"))
-        session = batch.sparkSession
-        touched = batch.select("w").distinct()
-        current = _latest_counts(session, out).join(touched, "w", "left_semi")
-        known = session.read.parquet(posts_path).select("post_id")
-        (social.top_per_window(current.join(known, "post_id", "left_semi"))
-         .withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(f"{out}/lists"))
+        try:
+            clock = session.read.schema(clock_schema).parquet(f"{out}/clock")
+        except Exception as e:
+            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                raise
+            clock = session.createDataFrame([], clock_schema)
+        before = clock.where(F.col("_batch") < batch_id).agg(F.max("closed_until")).first()[0]
+        last = batch.agg(F.max("_last")).first()[0]
+        now = last - dt.timedelta(seconds=lateness_s) if last is not None else before
+        if before is not None and (now is None or now < before):
+            now = before
+        session.createDataFrame([(batch_id, now)], clock_schema).write.mode("append").parquet(f"{out}/clock")
+        if now is not None:
+            closing = _latest_counts(session, out).where(F.col("w.end") <= F.lit(now))
+            if before is not None:
+                closing = closing.where(F.col("w.end") > F.lit(before))
+            known = session.read.parquet(posts_path).select("post_id")
+            (social.top_per_window(closing.join(known, "post_id", "left_semi"))
+             .withColumn("_batch", F.lit(batch_id).cast("long"))
+             .write.mode("append").parquet(f"{out}/lists"))
         batch.unpersist()
 
     return run(counts, f"{out}/checkpoint", "update", publish)
 
 
+def read_published_trending(spark: SparkSession, out: str) -> DataFrame:
+    """The lists published so far, one per closed window."""
+    return (spark.read.parquet(f"{out}/lists")
+            .dropDuplicates(["window_start", "rank"])
+            .select("window_start", "window_end", "rank", "post_id", "activity"))
+
+
 def _latest_counts(spark: SparkSession, out: str) -> DataFrame:
     log = spark.read.parquet(f"{out}/counts")
     last = F.max(F.struct("_batch", "activity")).alias("_r")

@@ -206,3 +206,27 @@ def test_recommend_and_count_streams_equal_batch(spark, workdir):
     write_table(recs, src2, "record_log")  # archived copies arrive again
     jobs.start_record_counts(spark, src2, out2, max_files=1)
     assert rows(jobs.read_record_counts(spark, out2), "key", "count") == [("k", 2)]
+
+
+def test_trending_lists_are_published_once_windows_close(spark, workdir):
+    import datetime as dt
+    from logweave.plans import social
+    posts = spark.createDataFrame([(i, 1, at(i * 20000), None) for i in range(1, 20)],
+                                  "post_id long, user_id long, ts timestamp, body string")
+    likes = spark.createDataFrame([(i, 1 + i % 5, 2, at(i * 9000)) for i in range(1, 40)],
+                                  "like_id long, post_id long, user_id long, ts timestamp")
+    comments = spark.createDataFrame([], "comment_id long, post_id long, user_id long, ts timestamp, body string")
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    _split_write(posts, src, "posts", "ts", [at(150000), at(300000)])
+    _split_write(likes, src, "post_likes", "ts", [at(150000), at(300000)])
+    write_table(comments, src, "post_comments")
+    jobs.start_trending(spark, src, out, lateness_s=3600, max_files=1)
+    published = jobs.read_published_trending(spark, out).collect()
+    assert published, "closed windows were published"
+    full = rows(social.top_per_window(social.windowed_activity(
+        social.activity(posts, comments, likes), posts)), "window_start", "rank", "post_id", "activity")
+    last_ts = at(39 * 9000)
+    for r in published:
+        assert r.window_end <= last_ts
+        assert (r.window_start, r.rank, r.post_id, r.activity) in full
+    assert len({(r.window_start, r.rank) for r in published}) == len(published)

@@ -42,3 +42,10 @@ def test_tokens_rejoin_to_trimmed_line(spark):
     for i, line in enumerate(lines):
         assert got[i] == line.lower().rstrip(" ")
 
+
+
+def test_history_same_at_any_bucket_granularity(spark):
+    df = log(spark, ["a b a", "b", "a", "a a"], times=[at(3), at(3700), at(2), at(90000)])
+    toks = words.tokens(df, keep=("partition", "offset", "timestamp"))
+    cols = ("offset", "pos", "word", "count")
+    assert rows(words.word_history(toks, "minute"), *cols) == rows(words.word_history(toks, "day"), *cols)
