@@ -81,6 +81,11 @@ def drop_copies(log: DataFrame, max_broadcast_ids: int = 4_000_000) -> DataFrame
     ``max_broadcast_ids`` it is broadcast, records stored once pass through
     without a shuffle, and only the copies are de-duplicated. A larger set
     falls back to ``dropDuplicates``.
+
+    This pays off for bulky payloads (text lines, JSON documents) when copies
+    are few in absolute terms, as in incremental runs over a day of archive;
+    when copies are many, the id shuffle is a small extra cost before the
+    fallback. Short payloads are better served by ``distinct_records``.
     """
     copied = (log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).select(*RECORD_ID).persist())
