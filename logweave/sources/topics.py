@@ -82,10 +82,11 @@ def drop_copies(log: DataFrame, max_broadcast_ids: int = 4_000_000) -> DataFrame
     without a shuffle, and only the copies are de-duplicated. A larger set
     falls back to ``dropDuplicates``.
 
-    This pays off for bulky payloads (text lines, JSON documents) when copies
-    are few in absolute terms, as in incremental runs over a day of archive;
-    when copies are many, the id shuffle is a small extra cost before the
-    fallback. Short payloads are better served by ``distinct_records``.
+    Use it for bulky payloads (text lines, JSON documents) when copies are few
+    in absolute terms, as in incremental runs over a short slice of an
+    archive. When copies are a steady share of a large archive the id set
+    outgrows the broadcast bound, and ``distinct_records`` (one payload
+    shuffle, no extra job) is the better choice; the jobs use that.
     """
     copied = (log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).select(*RECORD_ID).persist())
@@ -109,7 +110,7 @@ def read_topics(spark: SparkSession, folder: str,
     union = logs[0]
     for log in logs[1:]:
         union = union.unionByName(log)
-    return drop_copies(union)
+    return distinct_records(union)
 
 
 def format_records(log: DataFrame) -> DataFrame:
