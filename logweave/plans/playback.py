@@ -88,21 +88,25 @@ def watch_seconds(pings: DataFrame) -> DataFrame:
 
 
 def learned_recommendations(pings: DataFrame, k: int = 3, rank: int = 16,
-                            iterations: int = 10, seed: int = 7) -> DataFrame:
+                            iterations: int = 10, reg_param: float = 0.1, alpha: float = 10.0,
+                            seed: int = 7) -> DataFrame:
     """Top ``k`` unseen videos per user from implicit-feedback ALS fitted to watch time.
 
-    User and video ids are 64-bit, so they are renumbered densely first. To be
-    sure ``k`` unseen videos survive, each user's list is drawn ``k`` plus the
-    longest history deep before seen videos are removed.
+    Watch time enters as confidence on a log scale (log(1 + seconds / interval)),
+    so a long binge does not drown every other signal. User and video ids are
+    64-bit, so they are renumbered densely first. To be sure ``k`` unseen videos
+    survive, each user's list is drawn ``k`` plus the longest history deep
+    before seen videos are removed.
     """
     from pyspark.ml.recommendation import ALS
 
     watch = watch_seconds(pings)
     users = dense_ids(watch, "user_id", "u")
     videos = dense_ids(watch, "video_id", "i")
-    ratings = watch.join(users, "user_id").join(videos, "video_id")
-    als = ALS(userCol="u", itemCol="i", ratingCol="seconds", implicitPrefs=True, rank=rank,
-              maxIter=iterations, regParam=0.05, alpha=0.01, seed=seed,
+    ratings = (watch.join(users, "user_id").join(videos, "video_id")
+               .withColumn("confidence", F.log1p(F.col("seconds") / PING_SECONDS).cast("float")))
+    als = ALS(userCol="u", itemCol="i", ratingCol="confidence", implicitPrefs=True, rank=rank,
+              maxIter=iterations, regParam=reg_param, alpha=alpha, seed=seed,
               coldStartStrategy="drop")
     model = als.fit(ratings)
     longest = ratings.groupBy("u").count().agg(F.max("count")).first()[0] or 0
