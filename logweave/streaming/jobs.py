@@ -25,10 +25,25 @@ from .state import group_counts
 LOG_ORDER = ["timestamp", "partition", "offset"]
 
 
+def once_per_record(log: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once, across batches and restarts.
+
+    By default every record id stays in state, since an archived copy may
+    arrive at any time. When copies are known to arrive within
+    ``copy_horizon`` of event time (for example ``"2 hours"``), the ids are
+    kept only that long behind the watermark, which bounds the state.
+    """
+    if copy_horizon is None:
+        return log.dropDuplicates(RECORD_ID)
+    return (log.withWatermark("timestamp", copy_horizon)
+            .dropDuplicatesWithinWatermark(RECORD_ID))
+
+
 # Word count --------------------------------------------------------------------------
 
-def start_word_counts(spark: SparkSession, folder: str, out: str, max_files: int | None = None):
-    log = table_stream(spark, folder, "line_log", max_files).dropDuplicates(RECORD_ID)
+def start_word_counts(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                      copy_horizon: str | None = None):
+    log = once_per_record(table_stream(spark, folder, "line_log", max_files), copy_horizon)
     counts = words.count_words(words.tokens(log))
     return run(counts, f"{out}/checkpoint", "update", changelog_writer(f"{out}/changelog"))
 
@@ -45,10 +60,12 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Keyed records -----------------------------------------------------------------------
 
-def start_record_counts(spark: SparkSession, folder: str, out: str, max_files: int | None = None):
-    log = (table_stream(spark, folder, "record_log", max_files)
-           .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-           .select(*RECORD_ID, "key").dropDuplicates(RECORD_ID))
+def start_record_counts(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                        copy_horizon: str | None = None):
+    log = once_per_record(
+        table_stream(spark, folder, "record_log", max_files)
+        .where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .select(*RECORD_ID, "key", "timestamp"), copy_horizon)
     counts = log.groupBy("key").count()
     return run(counts, f"{out}/checkpoint", "update", changelog_writer(f"{out}/changelog"))
 
@@ -258,8 +275,9 @@ def feed_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     return idx.read_index(spark, f"{out}/index")
 
 
-def start_change_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None):
-    log = table_stream(spark, folder, "change_log", max_files).dropDuplicates(RECORD_ID)
+def start_change_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                         copy_horizon: str | None = None):
+    log = once_per_record(table_stream(spark, folder, "change_log", max_files), copy_horizon)
     rows = changes.typed_events(changes.accepted_documents(log)).select(*changes.ARCHIVE_COLUMNS)
     return run(rows, f"{out}/checkpoint", "append", file_sink=f"{out}/archive",
                partition_by=["day"])

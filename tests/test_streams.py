@@ -230,3 +230,13 @@ def test_trending_lists_are_published_once_windows_close(spark, workdir):
         assert r.window_end <= last_ts
         assert (r.window_start, r.rank, r.post_id, r.activity) in full
     assert len({(r.window_start, r.rank) for r in published}) == len(published)
+
+
+def test_bounded_copy_horizon_counts_copies_once(spark, workdir):
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    first = log(spark, ["a b", "b"])
+    write_table(first, src, "line_log")
+    jobs.start_word_counts(spark, src, out, max_files=1, copy_horizon="1 hour")
+    write_table(first.where("offset = 1"), src, "line_log")  # a copy within the horizon
+    jobs.start_word_counts(spark, src, out, max_files=1, copy_horizon="1 hour")
+    assert rows(jobs.read_word_counts(spark, out), "word", "count") == [("a", 1), ("b", 2)]
