@@ -1,9 +1,7 @@
 import json
 
-from pyspark.sql import functions as F
-
 from helpers import log, rows
-from logweave.functions.documents import is_document, reject_reason_of
+from logweave.functions.documents import reject_reason_of
 from logweave.plans import changes
 from logweave.sources import index as idx
 

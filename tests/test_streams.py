@@ -1,11 +1,9 @@
 """Streams fed in several batches, with restarts, equal their batch jobs."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from helpers import at, log, rows, write_table
-from logweave.plans import records, votes, words
+from logweave.plans import records, votes
 from logweave.streaming import jobs
 
 
@@ -209,7 +207,6 @@ def test_recommend_and_count_streams_equal_batch(spark, workdir):
 
 
 def test_trending_lists_are_published_once_windows_close(spark, workdir):
-    import datetime as dt
     from logweave.plans import social
     posts = spark.createDataFrame([(i, 1, at(i * 20000), None) for i in range(1, 20)],
                                   "post_id long, user_id long, ts timestamp, body string")
