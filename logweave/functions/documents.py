@@ -85,7 +85,7 @@ def reject_reason(values: pd.Series) -> pd.Series:
     """Vectorised reason for records that failed ``is_document``.
 
     A value the JVM test rejected but this parser would accept (a parser
-    difference) is reported as not_json, so every record keeps one verdict.
+    difference) is reported as not_json, so every record gets exactly one reason.
     """
     return values.map(lambda v: reject_reason_of(v) or "not_json")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
-from logweave.plans import (changes, logs, playback, reference_sql, reference_sql_names, records,
+from logweave.plans import (changes, logs, playback, answer_sql, answer_sql_names, records,
                             social, taxi, votes, words)
 
 MODULES = [votes, words, records, logs, changes, playback, taxi, social]
@@ -16,11 +16,11 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", answer_sql_names())
 def test_job_equals_sql(spark, name):
     folder = data_dir("sf0.01")
     got = spark_rows(job(name)(spark, folder))
-    _, expect = duckdb_rows(folder, reference_sql(name))
+    _, expect = duckdb_rows(folder, answer_sql(name))
     assert not diff(got, expect)
 
 
@@ -29,5 +29,5 @@ def test_job_equals_sql_on_odd_rows(spark, name):
     import os
     folder = os.path.join(data_dir("sf0.01"), "..", "odd")
     got = spark_rows(job(name)(spark, folder))
-    _, expect = duckdb_rows(folder, reference_sql(name))
+    _, expect = duckdb_rows(folder, answer_sql(name))
     assert not diff(got, expect)
