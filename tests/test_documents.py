@@ -106,3 +106,25 @@ def test_typed_archive_fields(spark):
     assert got[1].at.microsecond == 500000
     metrics = changes.hourly_metrics(changes.typed_events(changes.accepted_documents(df)))
     assert sorted(r.net_bytes for r in metrics.collect()) == [0, 7]
+
+
+def test_send_bulk_fails_on_retryable_response(spark):
+    import pytest
+    df = log(spark, ['{"a":1}'], topic="t")
+    lines = idx.bulk_lines(changes.accepted_documents(df), "ix")
+
+    def busy(method, url, body, headers):
+        # made up for the test: an index server that is overloaded
+        return (200, b"") if method == "HEAD" else (429, b"too many requests")
+
+    with pytest.raises(Exception) as err:
+        idx.send_bulk(lines, "http://search.example:9200", "ix", sender=busy)
+    assert "retried" in str(err.value)
+
+
+def test_endpoint_auth_keeps_scheme_and_splits_at_first_colon():
+    base, headers = idx.endpoint_auth("http://u%40x:p:w@h:1/")
+    assert base == "http://h:1"
+    import base64
+    assert base64.b64decode(headers["Authorization"].split()[1]) == b"u@x:p:w"
+    assert idx.endpoint_auth("https://h")[1] == {}
