@@ -226,6 +226,31 @@ def to_records(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
     return df.withColumn("key", key.cast("string")).withColumn("value", value)
 
 
+def parse_records(records: DataFrame, schema: str) -> DataFrame:
+    """Typed rows from JSON record values (``to_records`` in reverse).
+
+    Times are read as ISO-8601 with an offset; fields missing from a value
+    are null. The record coordinates are kept beside the fields.
+    """
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    parsed = records.select(*[c for c in ENVELOPE_COLUMNS if c in records.columns and c != "value"],
+                            F.from_json("value", schema, options).alias("_v"))
+    return parsed.select("*", "_v.*").drop("_v")
+
+
+def archive_records(rows: DataFrame, path: str, time_column: str, day_column: str = "day") -> None:
+    """Append typed rows to a folder partitioned by the UTC day of ``time_column``.
+
+    Rerunning over the same rows rewrites the same day folders (dynamic
+    partition overwrite), so a replay adds no duplicate rows.
+    """
+    days = F.floor(F.unix_micros(F.col(time_column)) / F.lit(86400 * 1000000)).cast("int")
+    dated = rows.withColumn(day_column, F.date_add(F.lit("1970-01-01").cast("date"), days))
+    (dated.repartition(day_column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day_column).parquet(path))
+
+
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append envelope records to a file topic (a Parquet folder)."""
     (records.select(*ENVELOPE_COLUMNS)

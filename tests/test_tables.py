@@ -80,3 +80,21 @@ def test_drop_copies_keeps_columns_and_one_row_per_record(spark):
     assert rows(out, "offset", "value") == [(0, "x"), (1, "y"), (2, "z")]
     assert drop_copies(df).columns == df.columns and drop_copies(df).count() == 3
     assert rows(drop_copies(doubled, max_broadcast_ids=0), "offset") == [(0,), (1,), (2,)]
+
+
+def test_records_to_archive_round_trip(spark, workdir):
+    from logweave.sources.topics import archive_records, parse_records, to_records
+    import datetime as dt
+    schema = "event_id long, ts timestamp, user_id long, event_type string, value double, props string"
+    data = [(1, dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 7, "click", 1.5, '{"k": 1}'),
+            (2, dt.datetime(2024, 1, 2, 23, 59, 59, 999999), 8, None, None, None),
+            (3, dt.datetime(2024, 1, 2, 0, 0, 1), 7, "view", -0.25, "")]
+    events = spark.createDataFrame(data, schema)
+    records = to_records(events, F.col("user_id"), events.columns)
+    back = parse_records(records, schema)
+    path = f"{workdir}/archive"
+    archive_records(back.select(*events.columns), path, "ts")
+    archive_records(back.select(*events.columns), path, "ts")  # a rerun adds nothing
+    stored = spark.read.parquet(path)
+    assert sorted(tuple(r) for r in stored.select(*events.columns).collect()) == sorted(data)
+    assert sorted(str(r.day) for r in stored.collect()) == ["2024-01-01", "2024-01-02", "2024-01-02"]
