@@ -76,3 +76,17 @@ def resume_from_positions(spark: SparkSession, folder: str, group: str = AUDIT_G
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     records = distinct_records(_archives(spark, folder).select("topic", "partition", "offset"))
     return pos.lag(records, read_table(spark, folder, "offset_commits"))
+
+
+def hourly_throughput(records: DataFrame) -> DataFrame:
+    """Records and value bytes per topic, partition and UTC hour of the record time."""
+    hour = F.window("timestamp", "1 hour")
+    return (records.groupBy("topic", "partition", hour.alias("w"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"))
+            .select("topic", "partition", F.col("w.start").alias("hour_start"), "records",
+                    "value_bytes"))
+
+
+def topic_hourly_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_throughput(union_logs(spark, folder))

@@ -20,7 +20,7 @@ from ..functions.text import field, split_keep_inner
 from ..operators.ordered import previous_row, running_sum
 from ..operators.tables import count_current, encode_long, latest_by_key
 from ..session import table_path
-from ..sources.topics import distinct_records, read_log
+from ..sources.topics import assign_positions, distinct_records, read_log
 
 # The colours a vote may name, in lower case.
 COLOURS = ("red", "green", "blue")
@@ -137,3 +137,20 @@ def publish_user_colours(votes: DataFrame, path: str) -> None:
 def write_counts(counts: DataFrame, path: str) -> None:
     """Write (group, count) rows to the count output table, replacing the previous state."""
     counts.write.mode("overwrite").parquet(path)
+
+
+USER_COLOUR_TOPIC = "user-colours"
+
+
+def user_colour_records(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+    """Cleaned votes as records of the intermediate keyed topic: key is the user
+    (case kept), value the lower-case colour, with the topic coordinates they
+    get. A user's votes share a partition and keep log order in offsets."""
+    votes = distinct_records(valid_votes(read_log(spark, table_path(folder, "vote_log"))))
+    records = votes.select(F.col("user").alias("key"), F.col("colour").alias("value"),
+                           F.col("partition").alias("source_partition"),
+                           F.col("offset").alias("source_offset"), "timestamp")
+    placed = assign_positions(records, partitions,
+                              order=["timestamp", "source_partition", "source_offset"])
+    return placed.select("key", "value", F.lit(USER_COLOUR_TOPIC).alias("topic"), "partition",
+                         "offset", "source_partition", "source_offset")

@@ -54,3 +54,24 @@ def test_count_encoding_round_trip(spark):
         assert int.from_bytes(r.b, "big", signed=True) == r.n
     back = out.select("n", decode_long(F.col("b")).alias("m")).collect()
     assert all(r.n == r.m for r in back)
+
+
+def test_user_colour_records_keep_users_together_in_log_order(spark, workdir):
+    import os
+    from helpers import write_table
+    values = ["ann,red", "bo,blue", "ann,green", "Ann,red", "x,purple", "bo,red"]
+    df = log(spark, values, times=[at(t) for t in (5, 1, 9, 2, 3, 7)])
+    folder = f"{workdir}/tables"
+    write_table(df, folder, "vote_log")
+    got = votes.user_colour_records(spark, folder, partitions=3).collect()
+    assert sorted((r.key, r.value) for r in got) == sorted(
+        [("ann", "red"), ("bo", "blue"), ("ann", "green"), ("Ann", "red"), ("bo", "red")])
+    by_key = {}
+    for r in got:
+        assert by_key.setdefault(r.key, r.partition) == r.partition
+    parts = {}
+    for r in got:
+        parts.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(o) == list(range(len(o))) for o in parts.values())
+    ann = sorted((r.offset, r.value) for r in got if r.key == "ann")
+    assert [v for _, v in ann] == ["red", "green"]
