@@ -50,6 +50,16 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
     return latest_documents(spark.read.schema(INDEX_SCHEMA).parquet(location))
 
 
+def compact_index(spark: SparkSession, location: str, new_location: str) -> None:
+    """Write the index's current view (one row per id) to a new location.
+
+    Reads of an append-only index grow with every write; compacting keeps
+    only each id's newest source, as batch 0 of the new index.
+    """
+    (read_index(spark, location).withColumn("batch", F.lit(0).cast("long"))
+     .repartition("id").write.mode("errorifexists").parquet(new_location))
+
+
 def bulk_lines(docs: DataFrame, index: str) -> DataFrame:
     """Bulk request lines per document: an index action and the source on one line."""
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),

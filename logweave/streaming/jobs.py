@@ -271,6 +271,12 @@ def start_feed_index(spark: SparkSession, folder: str, out: str, max_files: int
     return run(log, f"{out}/checkpoint", "append", write)
 
 
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected records of the index stream, each once even if its batch was replayed."""
+    return (spark.read.parquet(f"{out}/rejects").dropDuplicates(["topic", "partition", "offset"])
+            .select("topic", "partition", "offset", "value", "reason"))
+
+
 def feed_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "feed-index")
     start_feed_index(spark, folder, out)

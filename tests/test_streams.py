@@ -66,8 +66,9 @@ def test_feed_index_stream_replay_is_harmless(spark, workdir):
     from logweave.sources import index as idx
     got = rows(idx.read_index(spark, f"{out}/index"), "id", "source")
     assert got == [("t-0-0", '{"a":1}'), ("t-0-2", '{"a":1}'), ("t-0-3", '{"b":[1,2]}')]
-    rejects = spark.read.parquet(f"{out}/rejects")
-    assert rows(rejects.select("offset", "reason").distinct(), "offset", "reason") == [(1, "not_json")]
+    assert rows(jobs.read_rejects(spark, out), "offset", "reason") == [(1, "not_json")]
+    idx.compact_index(spark, f"{out}/index", f"{out}/index2")
+    assert rows(idx.read_index(spark, f"{out}/index2"), "id", "source") == got
 
 
 def test_resume_points_stream_ignores_lower_seq(spark, workdir):
