@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.documents import is_document
 from ..operators.coview import coview_counts, top_k, two_hop_scores
 from ..plans import changes, playback, social, taxi, votes, words
 from ..session import new_run_dir
@@ -225,6 +224,7 @@ def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
     newest = lists.groupBy("user_id").agg(F.max("_batch").alias("_batch"))
     return (lists.join(newest, ["user_id", "_batch"])
             .where(F.col("rank").isNotNull())
+            .dropDuplicates(["user_id", "rank"])
             .select("user_id", "rank", "video_id", "score"))
 
 
@@ -301,10 +301,7 @@ def start_hourly_metrics(spark: SparkSession, folder: str, out: str, lateness: s
                          max_files: int | None = None):
     """Hourly metrics, each hour emitted once the event-time watermark passes its end."""
     log = table_stream(spark, folder, "change_log", max_files)
-    docs = log.where(is_document(F.col("value")))
-    events = changes.typed_events(
-        docs.select(idx.document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
-                    F.col("value").alias("source"), "topic", "partition", "offset"))
+    events = changes.typed_events(changes.accepted_documents(log))
     events = (events.where(F.col("at").isNotNull()).withWatermark("at", lateness)
               .dropDuplicates(["partition", "offset", "at"]))
     return run(changes.hourly_metrics(events), f"{out}/checkpoint", "append",
