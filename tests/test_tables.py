@@ -98,3 +98,12 @@ def test_records_to_archive_round_trip(spark, workdir):
     stored = spark.read.parquet(path)
     assert sorted(tuple(r) for r in stored.select(*events.columns).collect()) == sorted(data)
     assert sorted(str(r.day) for r in stored.collect()) == ["2024-01-01", "2024-01-02", "2024-01-02"]
+
+
+def test_command_line_lists_every_job():
+    from logweave.__main__ import available_jobs
+    found = available_jobs()
+    for name in ["word_count", "colour_vote_count", "feed_index", "recommend", "trending",
+                 "word_count_stream", "colour_vote_count_stream", "consumer_lag"]:
+        assert name in found
+    assert "publish_quotes" not in found and "start_word_counts" not in found
