@@ -238,3 +238,26 @@ def test_bounded_copy_horizon_counts_copies_once(spark, workdir):
     write_table(first.where("offset = 1"), src, "line_log")  # a copy within the horizon
     jobs.start_word_counts(spark, src, out, max_files=1, copy_horizon="1 hour")
     assert rows(jobs.read_word_counts(spark, out), "word", "count") == [("a", 1), ("b", 2)]
+
+
+def test_hourly_stream_equals_batch_for_closed_hours(spark, workdir):
+    import datetime as dt
+    from logweave.plans import changes
+    base = 1741000000
+    values = ['{"kind":"edit","at":%d,"size":{"old":10,"new":%d}}' % (base + i * 900, 10 + i)
+              for i in range(24)]
+    values.insert(1, '{"kind":"new","at":%d}' % (base + 500))
+    values.insert(5, "not json")
+    full = log(spark, values)
+    late = log(spark, ['{"kind":"log","at":%d}' % base]).withColumn("offset", F.lit(99).cast("long"))
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    _split_write(full, src, "change_log", "offset", [8, 16])
+    write_table(late, src, "change_log")  # hours behind the watermark when it arrives
+    jobs.start_hourly_metrics(spark, src, out, lateness="1 hour", max_files=1)
+    got = rows(spark.read.parquet(f"{out}/metrics"), "window_start", "kind", "events", "net_bytes")
+    batch = changes.hourly_metrics(changes.typed_events(changes.accepted_documents(full)))
+    watermark = dt.datetime.fromtimestamp(base + 23 * 900, dt.timezone.utc).replace(tzinfo=None) \
+        - dt.timedelta(hours=1)
+    closed = batch.where(F.col("window_end") <= F.lit(watermark))
+    assert got and got == rows(closed, "window_start", "kind", "events", "net_bytes")
+    assert all(kind != "log" for _, kind, _, _ in got)
