@@ -45,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     found = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(found)))
+        for name in sorted(found):
+            summary = (found[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:30s} {summary}")
         return 0
     if args.job not in found or not args.tables or not args.output:
         parser.error("give a job from --list, a tables folder and an output folder")

@@ -32,6 +32,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads of server-sent event captures, one row per dispatched frame."""
     return dispatched_events(read_table(spark, folder, "feed_capture"))
 
 
@@ -50,10 +51,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def feed_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change record that is one JSON object, as a document whose id is its log position."""
     return accepted_documents(_records(spark, folder)).select("id", "source")
 
 
 def document_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Change records that cannot be indexed, with the first failing rule as reason."""
     return rejected_records(_records(spark, folder)).select("partition", "offset", "value", "reason")
 
 
@@ -67,6 +70,7 @@ def field_types(docs: DataFrame) -> DataFrame:
 
 
 def document_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents carry each top-level field with each JSON type."""
     return field_types(accepted_documents(_records(spark, folder)))
 
 
@@ -79,6 +83,7 @@ def document_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_actions(spark: SparkSession, folder: str, index: str = BULK_INDEX) -> DataFrame:
+    """Bulk index request lines (action and one-line source) for every accepted document."""
     return idx.bulk_lines(accepted_documents(_records(spark, folder)), index)
 
 
@@ -124,6 +129,7 @@ def typed_events(docs: DataFrame) -> DataFrame:
 
 
 def archive_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted change events as typed rows (missing or mistyped fields null), with their UTC day."""
     return typed_events(accepted_documents(_records(spark, folder))).select(*ARCHIVE_COLUMNS)
 
 
@@ -148,6 +154,7 @@ def hourly_metrics(events: DataFrame) -> DataFrame:
 
 
 def hourly_change_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Change events and net bytes per UTC hour and kind."""
     return hourly_metrics(archive_change_log(spark, folder))
 
 

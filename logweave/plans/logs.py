@@ -23,6 +23,7 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """All four topic logs as one record set, each record once."""
     return union_logs(spark, folder)
 
 
@@ -38,6 +39,7 @@ def mark_late(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose timestamp is earlier than one at a lower offset of their partition."""
     records = distinct_records(_archives(spark, folder).drop("key", "value"))
     marked = mark_late(records)
     return (marked.where(F.col("_ahead") > F.col("timestamp"))
@@ -46,6 +48,7 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Health of every topic partition: records, offset range, holes, copies, times, late records."""
     raw = _archives(spark, folder).select("topic", "partition", "offset", "timestamp")
     archived = raw.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_rows"))
     marked = mark_late(distinct_records(raw))
@@ -65,15 +68,18 @@ def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def committed_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current committed read position of every consumer group on every topic partition."""
     return pos.committed_positions(read_table(spark, folder, "offset_commits"))
 
 
 def resume_from_positions(spark: SparkSession, folder: str, group: str = AUDIT_GROUP) -> DataFrame:
+    """Records the audit reader has not read yet, from its committed positions."""
     positions = pos.committed_positions(read_table(spark, folder, "offset_commits"))
     return pos.unread_records(union_logs(spark, folder), positions, group)
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group, topic it reads and partition: committed position, end offset and records behind."""
     records = distinct_records(_archives(spark, folder).select("topic", "partition", "offset"))
     return pos.lag(records, read_table(spark, folder, "offset_commits"))
 
@@ -89,4 +95,5 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
 
 
 def topic_hourly_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and value bytes per topic, partition and UTC hour."""
     return hourly_throughput(union_logs(spark, folder))

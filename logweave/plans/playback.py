@@ -37,6 +37,7 @@ def resume_points(pings: DataFrame) -> DataFrame:
 
 
 def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each viewer resumes each video: the position of their latest ping."""
     return resume_points(_pings(spark, folder))
 
 
@@ -52,6 +53,7 @@ def recommendations(pings: DataFrame, k: int = 3) -> DataFrame:
 
 
 def recommend(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Three unseen videos per viewer, scored by co-viewing with what they watched."""
     return recommendations(_pings(spark, folder), k)
 
 
@@ -64,6 +66,7 @@ def recommendation_figures(recs: DataFrame) -> DataFrame:
 
 
 def recommendation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recommended video: viewers reached, best rank and total score."""
     return recommendation_figures(recommend(spark, folder))
 
 
@@ -121,6 +124,7 @@ def learned_recommendations(pings: DataFrame, k: int = 3, rank: int = 16,
 
 
 def learned_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Three unseen videos per viewer from an implicit-feedback factor model of watch time."""
     return learned_recommendations(_pings(spark, folder))
 
 
@@ -136,6 +140,7 @@ def ping_records(pings: DataFrame, partitions: int = PLAYBACK_PARTITIONS) -> Dat
 
 
 def playback_to_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Playback pings as keyed JSON topic records with their partition and offset."""
     return ping_records(_pings(spark, folder))
 
 

@@ -27,20 +27,24 @@ def latest_values(log: DataFrame) -> DataFrame:
 
 
 def latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed topic as a table: each key's latest value; deleted keys gone."""
     return latest_values(_log(spark, folder)).select("key", "value", *LOG_ORDER)
 
 
 def record_count_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per key of the keyed topic over all time."""
     log = (_log(spark, folder).where(F.col("key").isNotNull() & F.col("value").isNotNull())
            .select("topic", "partition", "offset", "key"))
     return count_by_key(distinct_records(log), "key")
 
 
 def compact_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed topic compacted: each key's last record per partition, delete markers kept."""
     return compact(_log(spark, folder))
 
 
 def compact_log_purged(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed topic compacted, with delete markers removed as well."""
     return compact(_log(spark, folder), drop_deletes=True)
 
 
@@ -52,8 +56,10 @@ def write_compacted(compacted: DataFrame, path: str) -> None:
 
 
 def record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of the keyed table: each record with its key's previous value."""
     return table_changes(distinct_records(_log(spark, folder)))
 
 
 def format_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The console listing line of every record of the keyed topic."""
     return listing(distinct_records(_log(spark, folder)))

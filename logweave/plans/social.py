@@ -48,6 +48,7 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def post_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Like and comment totals of every post."""
     return totals(activity(*_tables(spark, folder)))
 
 
@@ -71,6 +72,7 @@ def top_per_window(counts: DataFrame, k: int = TRENDING_K) -> DataFrame:
 
 
 def trending(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three posts by activity in each two-day window sliding by a day."""
     posts, comments, likes = _tables(spark, folder)
     return top_per_window(windowed_activity(activity(posts, comments, likes), posts))
 

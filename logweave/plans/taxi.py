@@ -72,6 +72,7 @@ def nearest_quotes(pairs: DataFrame) -> DataFrame:
 
 
 def estimate_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """A price for each rider request from the nearest taxi seen nearby in the hour before."""
     riders = read_table(spark, folder, "rider_pings")
     taxis = read_table(spark, folder, "taxi_pings")
     return nearest_quotes(candidates(riders, taxis))
@@ -84,6 +85,7 @@ def latest_taxi_positions(taxis: DataFrame) -> DataFrame:
 
 
 def taxi_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every taxi was last seen."""
     return latest_taxi_positions(read_table(spark, folder, "taxi_pings"))
 
 

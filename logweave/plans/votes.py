@@ -65,6 +65,7 @@ def user_colours(votes: DataFrame) -> DataFrame:
 
 
 def current_user_colours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's colour from their last valid vote in log order."""
     votes = valid_votes(read_log(spark, table_path(folder, "vote_log")))
     return user_colours(votes).select("user", "colour", "timestamp", "partition", "offset")
 
@@ -75,6 +76,7 @@ def colour_counts(votes: DataFrame) -> DataFrame:
 
 
 def colour_vote_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per current favourite colour; a colour whose voters all moved shows 0."""
     votes = valid_votes(read_log(spark, table_path(folder, "vote_log")))
     return colour_counts(votes)
 
@@ -106,6 +108,7 @@ def vote_history(votes: DataFrame, granularity: str = "hour") -> DataFrame:
 
 
 def colour_vote_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-vote trace of colour counts: the old colour retracted, then the new one added."""
     votes = distinct_records(valid_votes(read_log(spark, table_path(folder, "vote_log"))))
     return vote_history(votes)
 

@@ -24,6 +24,7 @@ def tokens(log: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> D
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text topic as positioned lower-case tokens."""
     log = distinct_records(read_log(spark, table_path(folder, "line_log")))
     return tokens(log).select("partition", "offset", F.col("pos").cast("int"), "word")
 
@@ -33,6 +34,7 @@ def count_words(token_rows: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Count of every word over all lines of the text topic."""
     log = distinct_records(read_log(spark, table_path(folder, "line_log"))
                            .select("topic", "partition", "offset", "value"))
     return count_words(tokens(log))
@@ -53,6 +55,7 @@ def word_history(token_rows: DataFrame, granularity: str = "hour") -> DataFrame:
 
 
 def word_count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-token trace of the running word count in log order."""
     log = distinct_records(read_log(spark, table_path(folder, "line_log")))
     return word_history(tokens(log, keep=("partition", "offset", "timestamp")))
 

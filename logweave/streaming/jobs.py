@@ -55,6 +55,7 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The word count kept by a restartable stream, each record counted once."""
     out = new_run_dir(spark, "word-count")
     start_word_counts(spark, folder, out)
     return read_word_counts(spark, out)
@@ -77,6 +78,7 @@ def read_record_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def record_count_by_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-key record counts kept by a restartable stream."""
     out = new_run_dir(spark, "record-count")
     start_record_counts(spark, folder, out)
     return read_record_counts(spark, out)
@@ -96,6 +98,7 @@ def read_latest_records(spark: SparkSession, out: str) -> DataFrame:
 
 
 def latest_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest-value table kept by a stream, deletes included."""
     out = new_run_dir(spark, "latest-records")
     start_latest_records(spark, folder, out)
     return read_latest_records(spark, out)
@@ -114,6 +117,7 @@ def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def colour_vote_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The colour count kept by a stream that retracts a user's old colour when they vote again."""
     out = new_run_dir(spark, "colour-count")
     start_colour_counts(spark, folder, out)
     return read_colour_counts(spark, out)
@@ -133,6 +137,7 @@ def read_resume_points(spark: SparkSession, out: str) -> DataFrame:
 
 
 def resume_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume points kept current from the stream of player pings."""
     out = new_run_dir(spark, "resume-points")
     start_resume_points(spark, folder, out)
     return read_resume_points(spark, out)
@@ -229,6 +234,7 @@ def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
 
 
 def recommend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendation lists refreshed for the affected viewers as pings stream in."""
     out = new_run_dir(spark, "recommend")
     start_recommendations(spark, folder, out)
     return read_recommendations(spark, out)
@@ -243,6 +249,7 @@ def start_feed_ingest(spark: SparkSession, folder: str, out: str, max_files: int
 
 
 def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed ingest over newly arriving capture files, each frame published once."""
     out = new_run_dir(spark, "feed-ingest")
     start_feed_ingest(spark, folder, out)
     return spark.read.parquet(f"{out}/records")
@@ -278,6 +285,7 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 
 def feed_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The document index kept by a stream that commits its read position only after writing."""
     out = new_run_dir(spark, "feed-index")
     start_feed_index(spark, folder, out)
     return idx.read_index(spark, f"{out}/index")
@@ -292,6 +300,7 @@ def start_change_archive(spark: SparkSession, folder: str, out: str, max_files:
 
 
 def archive_change_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed change archive kept by a stream appending to day folders; each record once."""
     out = new_run_dir(spark, "change-archive")
     start_change_archive(spark, folder, out)
     return spark.read.parquet(f"{out}/archive").select(*changes.ARCHIVE_COLUMNS)
@@ -309,6 +318,7 @@ def start_hourly_metrics(spark: SparkSession, folder: str, out: str, lateness: s
 
 
 def hourly_change_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly change metrics emitted as each hour closes behind the watermark."""
     out = new_run_dir(spark, "hourly-metrics")
     start_hourly_metrics(spark, folder, out)
     return spark.read.parquet(f"{out}/metrics")
@@ -344,6 +354,7 @@ def read_quotes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def estimate_cost_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride quotes from a stream-stream join of rider and taxi pings within the reach window."""
     out = new_run_dir(spark, "quotes")
     start_quotes(spark, folder, out)
     return read_quotes(spark, out)
@@ -377,6 +388,7 @@ def read_post_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def post_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Post totals kept current from the three activity streams."""
     out = new_run_dir(spark, "post-totals")
     start_post_totals(spark, folder, out)
     return read_post_totals(spark, out)
@@ -452,6 +464,7 @@ def read_trending(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def trending_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending lists published as windows close on the activity streams."""
     out = new_run_dir(spark, "trending")
     start_trending(spark, folder, out)
     return read_trending(spark, folder, out)
