@@ -42,3 +42,24 @@ def test_hot_key_windows_are_bucketed(spark):
     text = plan(votes.colour_vote_history(spark, data_dir("sf0.001")))
     windows = [line for line in text.splitlines() if "Window [" in line and "colour" in line]
     assert windows and all("_hour" in line for line in windows)
+
+
+@pytest.mark.parametrize("fn,key", [(words.word_count, "word"), (records.latest_records, "key"),
+                                    (records.record_count_by_key, "key"),
+                                    (votes.current_user_colours, "user"),
+                                    (social.post_totals, "post_id"),
+                                    (playback.resume_positions, "user_id")],
+                         ids=lambda v: getattr(v, "__name__", v))
+def test_grouping_is_combined_before_its_shuffle(spark, fn, key):
+    lines = plan(fn(spark, data_dir("sf0.001"))).splitlines()
+    shuffles = [i for i, l in enumerate(lines) if f"Exchange hashpartitioning({key}#" in l]
+    assert shuffles
+    for i in shuffles:
+        below = "\n".join(lines[i + 1:i + 4])
+        assert "partial_" in below
+
+
+@pytest.mark.parametrize("fn", [playback.recommend, social.trending], ids=lambda f: f.__name__)
+def test_top_k_is_limited_before_its_shuffle(spark, fn):
+    text = plan(fn(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
