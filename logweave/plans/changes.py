@@ -176,3 +176,20 @@ def publish_events(events: DataFrame, path: str, topic: str = "change-feed",
     return (written.join(F.broadcast(base), "partition", "left")
             .where(F.col("offset") >= F.coalesce("next_offset", F.lit(0)))
             .select(*ENVELOPE_COLUMNS))
+
+
+def run_feed_index(spark: SparkSession, folder: str, index_location: str, rejects_table: str,
+                   batch: int = 0) -> DataFrame:
+    """The whole indexing job: create the index if missing, upsert every accepted
+    record by id, write rejects with their reason to a side table; returns the index.
+
+    Writes fail the job rather than being skipped, so nothing is reported as
+    indexed unless it was written.
+    """
+    records = _records(spark, folder).persist()
+    idx.ensure_index(spark, index_location)
+    idx.upsert_documents(accepted_documents(records), index_location, batch)
+    (rejected_records(records).withColumn("_batch", F.lit(batch).cast("long"))
+     .write.mode("append").parquet(rejects_table))
+    records.unpersist()
+    return idx.read_index(spark, index_location)

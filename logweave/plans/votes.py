@@ -157,3 +157,13 @@ def user_colour_records(spark: SparkSession, folder: str, partitions: int = 8) -
                               order=["timestamp", "source_partition", "source_offset"])
     return placed.select("key", "value", F.lit(USER_COLOUR_TOPIC).alias("topic"), "partition",
                          "offset", "source_partition", "source_offset")
+
+
+def run_colour_count(spark: SparkSession, folder: str, user_topic: str, counts_table: str) -> DataFrame:
+    """The whole colour job: publish cleaned votes keyed by user to the user-colour
+    topic, then write (colour, count) to the count table; returns the counts."""
+    votes = valid_votes(read_log(spark, table_path(folder, "vote_log")))
+    publish_user_colours(distinct_records(votes), user_topic)
+    counts = colour_counts(votes)
+    write_counts(counts, counts_table)
+    return spark.read.parquet(counts_table)

@@ -107,3 +107,21 @@ def test_command_line_lists_every_job():
                  "word_count_stream", "colour_vote_count_stream", "consumer_lag"]:
         assert name in found
     assert "publish_quotes" not in found and "start_word_counts" not in found
+
+
+def test_job_runners_write_their_outputs(spark, workdir):
+    from helpers import write_table
+    from logweave.plans import changes, votes
+    folder = f"{workdir}/tables"
+    write_table(log(spark, ["a,red", "b,blue", "a,blue", "bad"], topic="colour-votes"), folder, "vote_log")
+    counts = votes.run_colour_count(spark, folder, f"{workdir}/user-colours", f"{workdir}/counts")
+    assert rows(counts, "colour", "count") == [("blue", 2), ("red", 0)]
+    assert rows(spark.read.parquet(f"{workdir}/user-colours"), "key", "value") == [
+        ("a", "blue"), ("a", "red"), ("b", "blue")]
+    write_table(log(spark, ['{"x":1}', "[]"], topic="change-feed"), folder, "change_log")
+    index = changes.run_feed_index(spark, folder, f"{workdir}/index", f"{workdir}/rejects")
+    assert rows(index, "id") == [("change-feed-0-0",)]
+    again = changes.run_feed_index(spark, folder, f"{workdir}/index", f"{workdir}/rejects", batch=1)
+    assert rows(again, "id", "source") == rows(index, "id", "source")
+    assert rows(spark.read.parquet(f"{workdir}/rejects").select("offset", "reason").distinct(),
+                "offset", "reason") == [(1, "not_object")]
