@@ -54,18 +54,34 @@ def read_kafka(spark: SparkSession, servers: str, topics: Sequence[str],
     from bytes to UTF-8 text.
     """
     reader = spark.readStream if streaming else spark.read
-    df = (reader.format("kafka")
-          .option("kafka.bootstrap.servers", servers)
-          .option("subscribe", ",".join(topics))
-          .option("startingOffsets", "earliest")
-          .options(**options)
-          .load())
+    try:
+        df = (reader.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", "earliest")
+              .options(**options)
+              .load())
+    except Exception as e:
+        _explain_missing_connector(e)
+        raise
     return df.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         "topic", "partition", "offset", "timestamp")
 
 
+class ConnectorMissing(RuntimeError):
+    """Spark's Kafka connector is not on the classpath."""
+
+
+def _explain_missing_connector(error: Exception) -> None:
+    text = str(error)
+    if "DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source: kafka" in text:
+        raise ConnectorMissing(
+            "Spark's Kafka connector (spark-sql-kafka-0-10) is not on the classpath; add it with "
+            "--packages or spark.jars, or read archived topics with read_log") from error
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record (topic, partition, offset); archived copies are exact."""
     return log.dropDuplicates(RECORD_ID)
@@ -261,14 +277,18 @@ def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
 
 def write_kafka(records: DataFrame, servers: str, topic: str, **options: str) -> None:
     """Publish key/value records to a broker topic with durable producer settings."""
-    (records.select(F.col("key").cast("string"), F.col("value").cast("string"))
-     .write.format("kafka")
-     .option("kafka.bootstrap.servers", servers)
-     .option("topic", topic)
-     .option("kafka.acks", "all")
-     .option("kafka.enable.idempotence", "true")
-     .option("kafka.compression.type", "snappy")
-     .option("kafka.linger.ms", "20")
-     .option("kafka.batch.size", str(32 * 1024))
-     .options(**options)
-     .save())
+    writer = (records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+              .write.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("topic", topic)
+              .option("kafka.acks", "all")
+              .option("kafka.enable.idempotence", "true")
+              .option("kafka.compression.type", "snappy")
+              .option("kafka.linger.ms", "20")
+              .option("kafka.batch.size", str(32 * 1024))
+              .options(**options))
+    try:
+        writer.save()
+    except Exception as e:
+        _explain_missing_connector(e)
+        raise

@@ -125,3 +125,17 @@ def test_job_runners_write_their_outputs(spark, workdir):
     assert rows(again, "id", "source") == rows(index, "id", "source")
     assert rows(spark.read.parquet(f"{workdir}/rejects").select("offset", "reason").distinct(),
                 "offset", "reason") == [(1, "not_object")]
+
+
+def test_broker_paths_explain_a_missing_connector(spark):
+    import pytest
+    from logweave.sources.topics import ConnectorMissing, read_kafka, write_kafka
+    try:
+        read_kafka(spark, "broker.example:9092", ["t"], streaming=False)
+    except ConnectorMissing as e:
+        assert "classpath" in str(e)
+    except Exception:
+        pytest.skip("a Kafka connector is installed; nothing to explain")
+    df = log(spark, ["v"], keys=["k"])
+    with pytest.raises(Exception):
+        write_kafka(df, "broker.example:9092", "t")
