@@ -91,7 +91,7 @@ def watch_seconds(pings: DataFrame) -> DataFrame:
             .agg((F.count(F.lit(1)) * PING_SECONDS).cast("float").alias("seconds")))
 
 
-def learned_recommendations(pings: DataFrame, k: int = 3, rank: int = 16,
+def learned_recommendations(pings: DataFrame, k: int = 3, rank: int = 10,
                             iterations: int = 10, reg_param: float = 0.1, alpha: float = 10.0,
                             seed: int = 7) -> DataFrame:
     """Top ``k`` unseen videos per user from implicit-feedback ALS fitted to watch time.
