@@ -373,8 +373,20 @@ def _activity_stream(spark: SparkSession, folder: str, max_files: int | None) ->
                                       F.col("like_id").alias("item_id"), "ts")))
 
 
-def start_post_totals(spark: SparkSession, folder: str, out: str, max_files: int | None = None):
-    items = _activity_stream(spark, folder, max_files).dropDuplicates(["kind", "item_id"])
+def start_post_totals(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                      copy_horizon: str | None = None):
+    """Totals per post over the three streams; a like or comment may come before its post.
+
+    Items are counted once per id. By default every id stays in state; with
+    ``copy_horizon`` (copies arrive within that span of event time) the ids
+    are kept only that long behind the watermark.
+    """
+    items = _activity_stream(spark, folder, max_files)
+    if copy_horizon is None:
+        items = items.dropDuplicates(["kind", "item_id"])
+    else:
+        items = (items.withWatermark("ts", copy_horizon)
+                 .dropDuplicatesWithinWatermark(["kind", "item_id"]))
     per_post = items.groupBy("post_id").agg(
         F.max(F.col("kind") == "post").alias("present"),
         F.count(F.when(F.col("kind") == "like", 1)).alias("likes"),
