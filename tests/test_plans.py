@@ -63,3 +63,13 @@ def test_grouping_is_combined_before_its_shuffle(spark, fn, key):
 def test_top_k_is_limited_before_its_shuffle(spark, fn):
     text = plan(fn(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_coview_pairs_are_combined_in_the_join_stage(spark):
+    from logweave.operators.coview import coview_counts
+    views = playback.viewed(spark.read.parquet(f"{data_dir('sf0.001')}/playback_pings.parquet"))
+    lines = plan(coview_counts(views)).splitlines()
+    joins = [i for i, l in enumerate(lines) if "Join [user_id" in l and "_chunk" in l]
+    assert joins
+    above = lines[joins[0] - 1]
+    assert "partial_count" in above
