@@ -71,5 +71,9 @@ def test_coview_pairs_are_combined_in_the_join_stage(spark):
     lines = plan(coview_counts(views)).splitlines()
     joins = [i for i, l in enumerate(lines) if "Join [user_id" in l and "_chunk" in l]
     assert joins
-    above = lines[joins[0] - 1]
-    assert "partial_count" in above
+    above = []
+    for line in reversed(lines[:joins[0]]):
+        if "Exchange" in line:
+            break
+        above.append(line)
+    assert any("partial_count" in line for line in above)
