@@ -91,11 +91,12 @@ def index_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Index the even offsets, then upsert the whole log as a replay would; read back."""
     records = _records(spark, folder)
     location = new_run_dir(spark, "change-index")
-    idx.ensure_index(spark, location)
+    table = "change_index_" + location.rsplit("-", 1)[-1]
+    idx.ensure_index(spark, location, table)
     first = accepted_documents(records.where(F.col("offset") % 2 == 0))
-    idx.upsert_documents(first, location, batch=0)
-    idx.upsert_documents(accepted_documents(records), location, batch=1)
-    return idx.read_index(spark, location)
+    idx.upsert_documents(first, location, batch=0, table=table)
+    idx.upsert_documents(accepted_documents(records), location, batch=1, table=table)
+    return idx.read_index(spark, location, table)
 
 
 def utc_date(ts):

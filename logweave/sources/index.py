@@ -28,15 +28,29 @@ def document_id(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat_ws("-", topic, partition.cast("string"), offset.cast("string"))
 
 
-def ensure_index(spark: SparkSession, location: str) -> None:
-    """Create an empty index table at ``location`` unless one exists."""
-    spark.createDataFrame([], INDEX_SCHEMA).write.mode("ignore").parquet(location)
+def ensure_index(spark: SparkSession, location: str, table: str | None = None,
+                 buckets: int = 64) -> None:
+    """Create an empty index at ``location`` unless one exists.
+
+    With ``table``, the index is a catalog table over ``location`` bucketed by
+    id into ``buckets`` buckets: every write lands in the bucket of its id, so
+    reading the newest version per id needs no shuffle. Registering an existing
+    location again (after a restart) picks up the documents already there.
+    """
+    if table is None:
+        spark.createDataFrame([], INDEX_SCHEMA).write.mode("ignore").parquet(location)
+        return
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id STRING, source STRING, batch BIGINT) "
+              f"USING parquet CLUSTERED BY (id) INTO {int(buckets)} BUCKETS LOCATION '{location}'")
 
 
-def upsert_documents(docs: DataFrame, location: str, batch: int) -> None:
+def upsert_documents(docs: DataFrame, location: str, batch: int, table: str | None = None) -> None:
     """Append documents (id, source) as write ``batch``; later batches win on read."""
-    (docs.select("id", "source", F.lit(batch).cast("long").alias("batch"))
-     .write.mode("append").parquet(location))
+    rows = docs.select("id", "source", F.lit(batch).cast("long").alias("batch"))
+    if table is None:
+        rows.write.mode("append").parquet(location)
+    else:
+        rows.write.insertInto(table)
 
 
 def latest_documents(versions: DataFrame) -> DataFrame:
@@ -46,7 +60,10 @@ def latest_documents(versions: DataFrame) -> DataFrame:
             .select("id", "_d.source"))
 
 
-def read_index(spark: SparkSession, location: str) -> DataFrame:
+def read_index(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """The index as (id, source), newest batch per id."""
+    if table is not None:
+        return latest_documents(spark.table(table))
     return latest_documents(spark.read.schema(INDEX_SCHEMA).parquet(location))
 
 

@@ -255,21 +255,23 @@ def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records")
 
 
-def start_feed_index(spark: SparkSession, folder: str, out: str, max_files: int | None = None):
+def start_feed_index(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                     table: str | None = None):
     """Index each batch, then let Spark commit the read position.
 
     The index is created first if missing; each batch's documents are upserted
     by id and its rejects go to a side table. A failed write fails the batch, so
     its offsets are not committed and the batch is replayed on restart; the
-    positional ids make the replay harmless.
+    positional ids make the replay harmless. With ``table`` the index is a
+    catalog table bucketed by id, so reading it needs no shuffle.
     """
     location = f"{out}/index"
     rejects = f"{out}/rejects"
-    idx.ensure_index(spark, location)
+    idx.ensure_index(spark, location, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        idx.upsert_documents(changes.accepted_documents(batch), location, batch_id)
+        idx.upsert_documents(changes.accepted_documents(batch), location, batch_id, table)
         (changes.rejected_records(batch).withColumn("_batch", F.lit(batch_id))
          .write.mode("append").parquet(rejects))
         batch.unpersist()
@@ -287,8 +289,9 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 def feed_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The document index kept by a stream that commits its read position only after writing."""
     out = new_run_dir(spark, "feed-index")
-    start_feed_index(spark, folder, out)
-    return idx.read_index(spark, f"{out}/index")
+    table = "feed_index_" + out.rsplit("-", 1)[-1]
+    start_feed_index(spark, folder, out, table=table)
+    return idx.read_index(spark, f"{out}/index", table)
 
 
 def start_change_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None,

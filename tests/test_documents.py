@@ -128,3 +128,19 @@ def test_endpoint_auth_keeps_scheme_and_splits_at_first_colon():
     import base64
     assert base64.b64decode(headers["Authorization"].split()[1]) == b"u@x:p:w"
     assert idx.endpoint_auth("https://h")[1] == {}
+
+
+def test_bucketed_index_reads_without_a_shuffle(spark, workdir):
+    import uuid
+    df = log(spark, ['{"a":%d}' % i for i in range(30)], topic="t")
+    docs = changes.accepted_documents(df)
+    table = "ix_" + uuid.uuid4().hex[:8]
+    location = f"{workdir}/index"
+    idx.ensure_index(spark, location, table, buckets=4)
+    idx.upsert_documents(docs, location, 0, table)
+    idx.upsert_documents(docs.where("offset < 10"), location, 1, table)
+    view = idx.read_index(spark, location, table)
+    assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
+    assert rows(view, "id", "source") == rows(docs, "id", "source")
+    idx.ensure_index(spark, location, table, buckets=4)  # registering again keeps the documents
+    assert view.count() == 30
