@@ -180,17 +180,18 @@ def publish_events(events: DataFrame, path: str, topic: str = "change-feed",
 
 
 def run_feed_index(spark: SparkSession, folder: str, index_location: str, rejects_table: str,
-                   batch: int = 0) -> DataFrame:
+                   batch: int = 0, index_table: str | None = None) -> DataFrame:
     """The whole indexing job: create the index if missing, upsert every accepted
     record by id, write rejects with their reason to a side table; returns the index.
 
     Writes fail the job rather than being skipped, so nothing is reported as
-    indexed unless it was written.
+    indexed unless it was written. ``index_table`` keeps the index as a catalog
+    table bucketed by id.
     """
     records = _records(spark, folder).persist()
-    idx.ensure_index(spark, index_location)
-    idx.upsert_documents(accepted_documents(records), index_location, batch)
+    idx.ensure_index(spark, index_location, index_table)
+    idx.upsert_documents(accepted_documents(records), index_location, batch, index_table)
     (rejected_records(records).withColumn("_batch", F.lit(batch).cast("long"))
      .write.mode("append").parquet(rejects_table))
     records.unpersist()
-    return idx.read_index(spark, index_location)
+    return idx.read_index(spark, index_location, index_table)
