@@ -81,14 +81,16 @@ def colour_vote_count(spark: SparkSession, folder: str) -> DataFrame:
     return colour_counts(votes)
 
 
-def vote_history(votes: DataFrame, granularity: str = "hour") -> DataFrame:
+def vote_history(votes: DataFrame, granularity: str = "hour",
+                 colour_granularity: str = "minute") -> DataFrame:
     """Per-vote trace of count updates: retract the user's old colour, add the new.
 
     Each valid vote gives a step-0 row for the user's previous colour (if any)
     with its count after subtracting one, then a step-1 row for the vote's
-    colour with its count after adding one. The running counts are bucketed by
-    time slices (``granularity``, a ``date_trunc`` unit), since one colour may
-    hold a third of all votes.
+    colour with its count after adding one. Both scans are split into time
+    slices (``date_trunc`` units): the per-user scan by ``granularity``, and
+    the per-colour counts by the finer ``colour_granularity``, since each
+    colour may hold a third of all votes while there are only a few colours.
     """
     df = votes.withColumn("_hour", F.date_trunc(granularity, F.col("timestamp")))
     df = previous_row(df, keys=["user"], order=LOG_ORDER, buckets=["_hour"],
@@ -98,7 +100,8 @@ def vote_history(votes: DataFrame, granularity: str = "hour") -> DataFrame:
                  F.lit(-1).cast("long").alias("delta")),
         F.struct(F.lit(1).alias("step"), F.col("colour").alias("colour"),
                  F.lit(1).cast("long").alias("delta")))
-    deltas = (df.select("partition", "offset", "timestamp", "_hour",
+    deltas = (df.select("partition", "offset", "timestamp",
+                        F.date_trunc(colour_granularity, F.col("timestamp")).alias("_hour"),
                         F.inline(steps))
               .where(F.col("colour").isNotNull()))
     traced = running_sum(deltas, keys=["colour"], order=[*LOG_ORDER, "step"],
