@@ -214,8 +214,8 @@ def publish(df: DataFrame, path: str, topic: str, partitions: int, key: Column |
             partition_by: Column | None = None) -> DataFrame:
     """Append rows to a file topic as JSON records and return their coordinates.
 
-    ``key`` (null for unkeyed records) decides the partition unless
-    ``partition_by`` is given. Offsets continue after those already in the
+    ``key`` decides the partition unless ``partition_by`` is given; unkeyed
+    records (``key`` None) are spread over the partitions by their payload. Offsets continue after those already in the
     topic; one writer per topic is assumed. The returned rows (key, value,
     topic, partition, offset, timestamp) are the written records, read back, as
     write receipts.
@@ -224,9 +224,11 @@ def publish(df: DataFrame, path: str, topic: str, partitions: int, key: Column |
     spark = df.sparkSession
     base = end_offsets(spark, path, topic)
     records = to_records(df, key if key is not None else F.lit(None), cols)
+    if partition_by is None:
+        # unkeyed records spread by their payload, which stays the same on a retry
+        partition_by = key if key is not None else F.col("value")
     placed = assign_positions(records.withColumn("topic", F.lit(topic)), partitions, order,
-                              base_offsets=base,
-                              partition_by=partition_by if partition_by is not None else key)
+                              base_offsets=base, partition_by=partition_by)
     write_topic(placed.withColumn("timestamp", F.current_timestamp()), path)
     written = spark.read.schema(ENVELOPE).parquet(path).where(F.col("topic") == topic)
     return (written.join(F.broadcast(base), "partition", "left")

@@ -139,3 +139,15 @@ def test_broker_paths_explain_a_missing_connector(spark):
     df = log(spark, ["v"], keys=["k"])
     with pytest.raises(Exception):
         write_kafka(df, "broker.example:9092", "t")
+
+
+def test_unkeyed_records_spread_over_partitions(spark, workdir):
+    from logweave.sources.topics import publish
+    df = spark.createDataFrame([(i, at(i)) for i in range(60)], "n long, ts timestamp")
+    receipts = publish(df, f"{workdir}/topic", "t", 4, None, order=["ts", "n"]).collect()
+    assert len(receipts) == 60 and all(r.key is None for r in receipts)
+    parts = {}
+    for r in receipts:
+        parts.setdefault(r.partition, []).append(r.offset)
+    assert len(parts) > 1
+    assert all(sorted(o) == list(range(len(o))) for o in parts.values())
