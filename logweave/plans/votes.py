@@ -132,10 +132,13 @@ def distinct_voters_approx(spark: SparkSession, folder: str, rsd: float = 0.01)
 def publish_user_colours(votes: DataFrame, path: str) -> None:
     """Write cleaned votes keyed by user to the user-colour topic folder.
 
-    Equal users land in one partition, in log order, as a keyed topic keeps them.
+    Files are range-partitioned by user and log order and sorted within, so a
+    user's votes are stored contiguously in log order and a hot user is split
+    over several write tasks. ``user_colour_records`` gives the same records
+    with topic coordinates.
     """
     (votes.select(F.col("user").alias("key"), F.col("colour").alias("value"), *LOG_ORDER)
-     .repartition(F.col("key"))
+     .repartitionByRange("key", *LOG_ORDER)
      .sortWithinPartitions("key", *LOG_ORDER)
      .write.mode("append").parquet(path))
 
