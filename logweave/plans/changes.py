@@ -137,7 +137,7 @@ def archive_change_log(spark: SparkSession, folder: str) -> DataFrame:
 def write_archive(rows: DataFrame, path: str) -> None:
     """Write archive rows into day folders; rewriting a day replaces it, so a
     rerun over the same records adds no duplicate rows."""
-    (rows.repartition("day").write.mode("overwrite")
+    (rows.repartitionByRange("day", "partition", "offset").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 

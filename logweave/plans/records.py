@@ -50,7 +50,7 @@ def compact_log_purged(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_compacted(compacted: DataFrame, path: str) -> None:
     """Write a compacted log to a new location, one folder per topic, in offset order."""
-    (compacted.repartition("topic", "partition")
+    (compacted.repartitionByRange("topic", "partition", "offset")
      .sortWithinPartitions("topic", "partition", "offset")
      .write.mode("overwrite").partitionBy("topic").parquet(path))
 

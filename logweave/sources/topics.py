@@ -264,7 +264,7 @@ def archive_records(rows: DataFrame, path: str, time_column: str, day_column: st
     """
     days = F.floor(F.unix_micros(F.col(time_column)) / F.lit(86400 * 1000000)).cast("int")
     dated = rows.withColumn(day_column, F.date_add(F.lit("1970-01-01").cast("date"), days))
-    (dated.repartition(day_column).write.mode("overwrite")
+    (dated.repartitionByRange(day_column, time_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_column).parquet(path))
 

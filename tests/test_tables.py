@@ -151,3 +151,17 @@ def test_unkeyed_records_spread_over_partitions(spark, workdir):
         parts.setdefault(r.partition, []).append(r.offset)
     assert len(parts) > 1
     assert all(sorted(o) == list(range(len(o))) for o in parts.values())
+
+
+def test_compacted_log_and_change_archive_writes_read_back(spark, workdir):
+    from logweave.plans import changes, records as rec
+    df = log(spark, ["x", "y", None, "z"], keys=["a", "b", "a", "b"], topic="t")
+    rec.write_compacted(compact(df), f"{workdir}/compacted")
+    back = spark.read.parquet(f"{workdir}/compacted")
+    assert rows(back, "topic", "partition", "offset", "key") == [("t", 0, 2, "a"), ("t", 0, 3, "b")]
+    feed = log(spark, ['{"kind":"edit","at":1741000000}', '{"kind":"new","at":1741100000}'])
+    typed = changes.typed_events(changes.accepted_documents(feed)).select(*changes.ARCHIVE_COLUMNS)
+    changes.write_archive(typed, f"{workdir}/archive")
+    changes.write_archive(typed, f"{workdir}/archive")  # a rerun replaces its days
+    stored = spark.read.parquet(f"{workdir}/archive")
+    assert rows(stored, "offset", "kind") == [(0, "edit"), (1, "new")]
