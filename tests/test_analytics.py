@@ -146,3 +146,14 @@ def test_post_totals_and_trending(spark):
     import datetime as dt
     assert got == [(day - dt.timedelta(days=1), 1, 1, 4), (day, 1, 1, 4), (day, 2, 2, 2),
                    (day + dt.timedelta(days=1), 1, 2, 2)]
+
+
+def test_components_on_a_long_chain(spark):
+    from logweave.operators.graph import connected_components
+    import random
+    ids = list(range(100, 112))
+    random.Random(2).shuffle(ids)
+    edges = [(ids[i], ids[i + 1]) for i in range(len(ids) - 1)] + [(1, 2)]
+    got = dict(rows(connected_components(spark.createDataFrame(edges, "src long, dst long")),
+                    "vertex", "component"))
+    assert got == {**{v: 100 for v in ids}, 1: 1, 2: 1}
