@@ -37,6 +37,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    This cuts the lineage, so work before it is not repeated and a lost executor
+    costs only its own tasks. The files stay until the folder is cleared.
+    """
+    path = new_run_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None,
                         partition_bytes: str = "256m") -> None:
     """Runtime settings for large inputs on a cluster.
