@@ -79,6 +79,18 @@ def ids_of(batch: pa.RecordBatch, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of documents in parts of at most a segment's tokens, or of one document."""
+    for batch in batches:
+        total = np.cumsum(batch.column("tokens").to_numpy())
+        at = 0
+        while at < len(total):
+            limit = SEGMENT + (int(total[at - 1]) if at else 0)
+            to = max(at + 1, int(np.searchsorted(total, limit, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def blocks_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First token and size of each block, where every document begins a new block."""
     blocks = -(-tokens // BLOCK)
@@ -164,7 +176,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             total += np.bincount(ids_of(batch, narrow), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": used, "times": total[used]})
@@ -174,7 +186,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     (documents.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {kind}, tokens long, ids binary")
      .write.option("compression", "zstd").parquet(waiting))
     ids = spark.read.parquet(waiting)
-    totals = (ids.select("ids").mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times"))
+    totals = (ids.select("tokens", "ids").mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times"))
               .collect())  # at most one row per id of the vocabulary
     counts = np.zeros(vocabulary, np.int64)
     for token, times in totals:
@@ -189,9 +201,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("file", pa.int32()), ("doc_id", arrow_kind), ("tokens", pa.int64()),
                             ("bits", pa.binary()), ("blocks", pa.list_(pa.int64()))])
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in portions(batches):
             tokens = batch.column("tokens").to_numpy()
             doc_ids = batch.column("doc_id").to_pylist()
             words, begin, blocks = encode_bits(ids_of(batch, narrow), tokens, codes, lengths)
