@@ -27,11 +27,12 @@ def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
     return left.join(right, keys, "left_semi").dropDuplicates(keys).select(*names)
 
 
-def join_hot(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+def join_hot(rows: DataFrame, values: DataFrame, key: str, spread: tuple[str, ...] = ("doc_id", "mark")) -> DataFrame:
     """Left join of rows with one row of values per key, where a key may hold a large share of the rows.
 
-    Each key's rows are dealt over several tasks and its values are repeated for each.
+    Each key's rows are dealt over several tasks by the columns ``spread``, and its values
+    are repeated for each.
     """
     values = values.withColumn("_slice", F.explode(F.array(*map(F.lit, range(SLICES)))))
-    rows = rows.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "mark"), F.lit(SLICES)).cast("int"))
+    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread), F.lit(SLICES)).cast("int"))
     return rows.join(values, [key, "_slice"], "left").drop("_slice")

@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -61,14 +61,18 @@ def fingerprints(documents: DataFrame, words: int) -> DataFrame:
         run, f"doc_id {kind}, mark long, fingerprint long")
 
 
+def shards(fingerprint: str = "fingerprint") -> Column:
+    """The ten shards of a fingerprint, of which two fingerprints up to three bits apart share one."""
+    block = [F.shiftrightunsigned(fingerprint, at).bitwiseAND((1 << size) - 1) for at, size in BLOCKS]
+    return F.array(*(F.shiftleft(F.shiftleft(F.lit(i).cast("long"), 13) + block[a], 13) + block[b]
+                     for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))))
+
+
 def links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (src, dst) between ids of differing fingerprints that connect all within ``radius`` bits."""
     if radius > 3:
         raise ValueError("five blocks find fingerprints up to three bits apart")
     kind, arrow_kind = id_types(prints, "doc_id")
-    block = [F.shiftrightunsigned("fingerprint", at).bitwiseAND((1 << size) - 1) for at, size in BLOCKS]
-    shards = [F.shiftleft(F.shiftleft(F.lit(i).cast("long"), 13) + block[a], 13) + block[b]
-              for i, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -91,7 +95,7 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
         ids = table["doc_id"].combine_chunks()
         return pa.record_batch({"src": ids.take(pa.array(member)), "dst": ids.take(pa.array(group[member]))})
 
-    return (prints.select(F.explode(F.array(*shards)).alias("shard"), "fingerprint", "doc_id")
+    return (prints.select(F.explode(shards()).alias("shard"), "fingerprint", "doc_id")
             .repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(search, f"src {kind}, dst {kind}"))
 
