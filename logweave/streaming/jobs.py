@@ -289,9 +289,8 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
 def feed_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The document index kept by a stream that commits its read position only after writing."""
     out = new_run_dir(spark, "feed-index")
-    table = "feed_index_" + out.rsplit("-", 1)[-1]
-    start_feed_index(spark, folder, out, table=table)
-    return idx.read_index(spark, f"{out}/index", table)
+    start_feed_index(spark, folder, out)
+    return idx.read_index(spark, f"{out}/index")
 
 
 def start_change_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
@@ -365,10 +364,14 @@ def estimate_cost_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Social ------------------------------------------------------------------------------
 
-def _activity_stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    posts = table_stream(spark, folder, "posts", max_files)
-    comments = table_stream(spark, folder, "post_comments", max_files)
-    likes = table_stream(spark, folder, "post_likes", max_files)
+def _activity_stream(spark: SparkSession, folder: str, max_files: int | None,
+                     lateness: str | None = None) -> DataFrame:
+    """Posts, comments and likes as one stream. Each source has a watermark of its own,
+    so that event time follows the slowest and none of its rows count as late."""
+    posts, comments, likes = (table_stream(spark, folder, name, max_files)
+                              for name in ("posts", "post_comments", "post_likes"))
+    if lateness is not None:
+        posts, comments, likes = (s.withWatermark("ts", lateness) for s in (posts, comments, likes))
     return (posts.select("post_id", F.lit("post").alias("kind"), F.col("post_id").alias("item_id"), "ts")
             .unionByName(comments.select("post_id", F.lit("comment").alias("kind"),
                                          F.col("comment_id").alias("item_id"), "ts"))
@@ -384,12 +387,11 @@ def start_post_totals(spark: SparkSession, folder: str, out: str, max_files: int
     ``copy_horizon`` (copies arrive within that span of event time) the ids
     are kept only that long behind the watermark.
     """
-    items = _activity_stream(spark, folder, max_files)
+    items = _activity_stream(spark, folder, max_files, copy_horizon)
     if copy_horizon is None:
         items = items.dropDuplicates(["kind", "item_id"])
     else:
-        items = (items.withWatermark("ts", copy_horizon)
-                 .dropDuplicatesWithinWatermark(["kind", "item_id"]))
+        items = items.dropDuplicatesWithinWatermark(["kind", "item_id"])
     per_post = items.groupBy("post_id").agg(
         F.max(F.col("kind") == "post").alias("present"),
         F.count(F.when(F.col("kind") == "like", 1)).alias("likes"),
@@ -422,7 +424,7 @@ def start_trending(spark: SparkSession, folder: str, out: str, lateness_s: int =
     are ranked among the posts known so far and published, once each.
     """
     lateness = f"{lateness_s} seconds"
-    items = (_activity_stream(spark, folder, max_files).withWatermark("ts", lateness)
+    items = (_activity_stream(spark, folder, max_files, lateness)
              .dropDuplicates(["kind", "item_id", "ts"]))
     counts = (items.groupBy(F.window("ts", "2 days", "1 day").alias("w"), "post_id")
               .agg(F.count(F.lit(1)).alias("activity"), F.max("ts").alias("_last")))

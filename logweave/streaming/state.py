@@ -24,10 +24,11 @@ STATE_SCHEMA = "grp string, t long, p int, o long"
 
 
 def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
+    best, seen = None, set()
     for pdf in batches:
         if pdf.empty:
             continue
+        seen.update(pdf["grp"])
         t, p, o = pdf["t"].to_numpy(), pdf["p"].to_numpy(), pdf["o"].to_numpy()
         i = np.lexsort((o, p, t))[-1]
         cand = (int(t[i]), int(p[i]), int(o[i]), pdf["grp"].iat[i])
@@ -35,6 +36,8 @@ def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             best = cand
     if best is None:
         return
+    # Every group named has a count, even one that no key is in.
+    yield pd.DataFrame({"grp": sorted(seen), "delta": 0})
     old = state.get if state.exists else None
     if old is not None and (old[1], old[2], old[3]) >= best[:3]:
         return

@@ -1,9 +1,11 @@
 """Streams fed in several batches, with restarts, equal their batch jobs."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from helpers import at, log, rows, write_table
-from logweave.plans import records, votes
+from logweave.plans import records, social, votes
 from logweave.streaming import jobs
 
 
@@ -42,7 +44,29 @@ def test_stale_vote_arriving_late_changes_nothing(spark, workdir):
     write_table(late, src, "vote_log")
     write_table(log(spark, ["a,red"], times=[at(5)]), src, "vote_log")  # a replayed copy
     jobs.start_colour_counts(spark, src, out, max_files=1)
-    assert rows(jobs.read_colour_counts(spark, out), "colour", "count") == [("red", 1)]
+    assert rows(jobs.read_colour_counts(spark, out), "colour", "count") == [("blue", 0), ("red", 1)]
+
+
+def test_colours_that_all_left_within_a_batch_show_zero(spark, workdir):
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    write_table(log(spark, ["a,blue", "b,green", "a,red", "c,red"]), src, "vote_log")
+    jobs.start_colour_counts(spark, src, out)
+    assert rows(jobs.read_colour_counts(spark, out), "colour", "count") == [("blue", 0), ("green", 1), ("red", 2)]
+
+
+def test_trending_counts_slower_streams_in_full(spark, workdir):
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    stamp = lambda day: dt.datetime(2025, 3, day, 12, tzinfo=dt.timezone.utc)
+    posts = spark.createDataFrame([(i, stamp(3 + 2 * i)) for i in range(6)], "post_id long, ts timestamp")
+    write_table(posts, src, "posts")
+    write_table(spark.createDataFrame([(1, 0, stamp(4))], "comment_id long, post_id long, ts timestamp"),
+                src, "post_comments")
+    for day in range(3, 8):  # one file per batch, while all posts are read in the first
+        likes = [(10 * day + i, i % 2, stamp(day)) for i in range(4)]
+        write_table(spark.createDataFrame(likes, "like_id long, post_id long, ts timestamp"), src, "post_likes")
+    jobs.start_trending(spark, src, out, max_files=1)
+    columns = ("window_start", "rank", "post_id", "activity")
+    assert rows(jobs.read_trending(spark, src, out), *columns) == rows(social.trending(spark, src), *columns)
 
 
 def test_latest_records_stream_applies_deletes(spark, workdir):
