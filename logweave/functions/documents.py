@@ -115,6 +115,16 @@ def typed_member(doc: Column, path: str, kind: str, sql_type: str) -> Column:
                   F.call_function("try_variant_get", v, F.lit("$"), F.lit(sql_type)))
 
 
+def is_whole(text: Column) -> Column:
+    """Whether a JSON number is written without fraction or exponent."""
+    return text.rlike(r"^-?[0-9]+$")
+
+
+def whole_member(doc: Column, source: Column, path: str) -> Column:
+    """Integer at ``path``; null for other types, and for numbers written like 5.0."""
+    return F.when(is_whole(F.get_json_object(source, path)), typed_member(doc, path, "integer", "bigint"))
+
+
 def string_list(doc: Column, path: str) -> Column:
     """A list of strings at ``path``; null when absent or any element is not a string."""
     items = F.call_function("try_variant_get", member(doc, path), F.lit("$"),

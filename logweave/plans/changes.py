@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.documents import (is_document, json_kind, member, reject_reason,
-                                   string_list, typed_member)
+from ..functions.documents import (is_document, is_whole, json_kind, member, reject_reason,
+                                   string_list, typed_member, whole_member)
 from ..session import new_run_dir, read_table, table_path
 from ..sources import index as idx
 from ..sources.feeds import dispatched_events
-from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, assign_positions, distinct_records,
+from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, append_new, assign_positions, distinct_records,
                               end_offsets, read_log, write_topic)
 
 BULK_INDEX = "change-index"
@@ -57,15 +57,21 @@ def feed_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Change records that cannot be indexed, with the first failing rule as reason."""
-    return rejected_records(_records(spark, folder)).select("partition", "offset", "value", "reason")
+    log = read_log(spark, table_path(folder, "change_log"))
+    return rejected_records(distinct_records(log.where(~is_document(F.col("value"))))).select("partition", "offset", "value", "reason")
 
 
 def field_types(docs: DataFrame) -> DataFrame:
     """Top-level field and JSON type counts over documents."""
     members = F.call_function("try_variant_get", F.call_function("parse_json", F.col("source")),
                               F.lit("$"), F.lit("map<string,variant>"))
-    fields = docs.select(F.explode(members))
-    return (fields.select(F.col("key").alias("field"), json_kind(F.col("value")).alias("type"))
+    # A variant keeps 1.0 as 1, so the text of a number tells whether it is an integer.
+    texts = F.from_json("source", "map<string,string>")
+    fields = docs.select(F.explode(members), texts.alias("texts"))
+    kind = json_kind(F.col("value"))
+    kind = F.when(kind.isin("integer", "number"), F.when(is_whole(F.col("texts")[F.col("key")]), "integer")
+                  .otherwise("number")).otherwise(kind)
+    return (fields.select(F.col("key").alias("field"), kind.alias("type"))
             .groupBy("field", "type").agg(F.count(F.lit(1)).alias("documents")))
 
 
@@ -91,12 +97,11 @@ def index_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Index the even offsets, then upsert the whole log as a replay would; read back."""
     records = _records(spark, folder)
     location = new_run_dir(spark, "change-index")
-    table = "change_index_" + location.rsplit("-", 1)[-1]
-    idx.ensure_index(spark, location, table)
+    idx.ensure_index(spark, location)
     first = accepted_documents(records.where(F.col("offset") % 2 == 0))
-    idx.upsert_documents(first, location, batch=0, table=table)
-    idx.upsert_documents(accepted_documents(records), location, batch=1, table=table)
-    return idx.read_index(spark, location, table)
+    idx.upsert_documents(first, location, batch=0)
+    idx.upsert_documents(accepted_documents(records), location, batch=1)
+    return idx.read_index(spark, location)
 
 
 def utc_date(ts):
@@ -110,20 +115,20 @@ def typed_events(docs: DataFrame) -> DataFrame:
     doc = F.call_function("parse_json", F.col("source"))
     at_micros = F.when(json_kind(member(doc, "$.at")).isin("integer", "number"),
                        F.call_function("try_variant_get", doc, F.lit("$.at"),
-                                       F.lit("decimal(38,6)")) * F.lit(1000000))
-    at = F.timestamp_micros(at_micros.cast("long"))
+                                       F.lit("decimal(38,6)")))
+    at = F.timestamp_micros(F.try_multiply(at_micros, F.lit(1000000)).try_cast("long"))
     return docs.select(
         "partition", "offset",
         typed_member(doc, "$.event_id", "string", "string").alias("event_id"),
         typed_member(doc, "$.kind", "string", "string").alias("kind"),
         typed_member(doc, "$.site", "string", "string").alias("site"),
         typed_member(doc, "$.page", "string", "string").alias("page"),
-        typed_member(doc, "$.ns", "integer", "bigint").alias("ns"),
+        whole_member(doc, F.col("source"), "$.ns").alias("ns"),
         typed_member(doc, "$.actor", "string", "string").alias("actor"),
         typed_member(doc, "$.automated", "boolean", "boolean").alias("automated"),
         at.alias("at"),
-        typed_member(doc, "$.size.old", "integer", "bigint").alias("size_old"),
-        typed_member(doc, "$.size.new", "integer", "bigint").alias("size_new"),
+        whole_member(doc, F.col("source"), "$.size.old").alias("size_old"),
+        whole_member(doc, F.col("source"), "$.size.new").alias("size_new"),
         typed_member(doc, "$.summary", "string", "string").alias("summary"),
         string_list(doc, "$.tags").alias("tags"),
     ).withColumn("day", utc_date(F.col("at")))
@@ -135,11 +140,11 @@ def archive_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    """Write archive rows into day folders; rewriting a day replaces it, so a
-    rerun over the same records adds no duplicate rows."""
-    (rows.repartitionByRange("day", "partition", "offset").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    """Append archive rows to day folders, except those of records that the archive holds.
+
+    So slices of one day add up, and a rerun or replay adds nothing.
+    """
+    append_new(rows, path, ["partition", "offset"], "day")
 
 
 def hourly_metrics(events: DataFrame) -> DataFrame:
@@ -156,7 +161,10 @@ def hourly_metrics(events: DataFrame) -> DataFrame:
 
 def hourly_change_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Change events and net bytes per UTC hour and kind."""
-    return hourly_metrics(archive_change_log(spark, folder))
+    log = read_log(spark, table_path(folder, "change_log"))
+    events = (typed_events(accepted_documents(log))
+              .select("partition", "offset", "at", "kind", "size_old", "size_new"))
+    return hourly_metrics(events.dropDuplicates(["partition", "offset"]))
 
 
 def publish_events(events: DataFrame, path: str, topic: str = "change-feed",

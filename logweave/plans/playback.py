@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ..operators.coview import coview_counts, top_k, two_hop_scores
 from ..operators.graph import connected_components
 from ..operators.ids import dense_ids
-from ..session import read_table
-from ..sources.topics import assign_positions, publish, to_records, write_topic
+from ..session import read_if_written, read_table
+from ..sources.topics import (ENVELOPE, assign_positions, end_offsets, publish, to_records,
+                              write_topic)
 
 PLAYBACK_PARTITIONS = 8
 PING_FIELDS = ["ping_id", "user_id", "video_id", "position_s", "seq", "ts", "received_at", "device"]
@@ -128,14 +129,16 @@ def learned_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return learned_recommendations(_pings(spark, folder))
 
 
-def ping_records(pings: DataFrame, partitions: int = PLAYBACK_PARTITIONS) -> DataFrame:
+def ping_records(pings: DataFrame, partitions: int = PLAYBACK_PARTITIONS,
+                 base_offsets: DataFrame | None = None) -> DataFrame:
     """Pings as keyed JSON records with their topic coordinates.
 
     Key is the viewer; equal keys share a partition; offsets number each
-    partition from 0 and rise with received_at, then ping_id, within a key.
+    partition from 0 (or from ``base_offsets``) and rise with received_at, then ping_id, within a key.
     """
     records = to_records(pings.dropDuplicates(["ping_id"]), F.col("user_id"), PING_FIELDS)
-    placed = assign_positions(records, partitions, order=["received_at", "ping_id"])
+    placed = assign_positions(records, partitions, order=["received_at", "ping_id"],
+                              base_offsets=base_offsets)
     return placed.select("ping_id", "key", "value", "partition", "offset")
 
 
@@ -148,20 +151,26 @@ def publish_pings(pings: DataFrame, path: str, topic: str = "playback",
                   partitions: int = PLAYBACK_PARTITIONS) -> DataFrame:
     """Append pings to the playback topic keyed by viewer; returns the receipts.
 
-    Coordinates are derived from the data alone, so a retried write of the same
-    pings produces the same partitions and offsets.
+    Offsets continue after those in the topic. Pings that it holds are not written
+    again, so a retry returns the coordinates they got first.
     """
-    placed = (ping_records(pings, partitions)
-              .withColumn("topic", F.lit(topic))
-              .withColumn("timestamp", F.current_timestamp()))
-    write_topic(placed, path)
-    return placed.select("ping_id", "topic", "partition", "offset")
+    spark = pings.sparkSession
+
+    def written() -> DataFrame:
+        records = read_if_written(spark, path, ENVELOPE).where(F.col("topic") == topic)
+        return records.select(F.get_json_object("value", "$.ping_id").cast("long").alias("ping_id"),
+                              "topic", "partition", "offset")
+
+    new = pings.join(written(), "ping_id", "left_anti").select(*pings.columns)
+    placed = ping_records(new, partitions, end_offsets(spark, path, topic))
+    write_topic(placed.withColumn("topic", F.lit(topic)).withColumn("timestamp", F.current_timestamp()), path)
+    return written().join(pings, "ping_id", "left_semi")
 
 
 def publish_recommendations(recs: DataFrame, path: str, partitions: int = 16) -> DataFrame:
     """Publish recommendation lists to the recommendation topic, keyed by user."""
-    return publish(recs, path, "recommendations", partitions, F.col("user_id"),
-                   order=["user_id", "rank"], partition_by=F.col("user_id"))
+    return publish(recs.withColumn("ts", F.current_timestamp()), path, "recommendations", partitions,
+                   F.col("user_id"), order=["ts", "rank"], columns=recs.columns)
 
 
 def store_figures(figures: DataFrame, path: str) -> None:

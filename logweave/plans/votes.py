@@ -48,14 +48,14 @@ def valid_votes(log: DataFrame, allowed: Sequence[str] = COLOURS) -> DataFrame:
 
 def parse_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned votes re-keyed by user, one row per valid record."""
-    log = distinct_records(read_log(spark, table_path(folder, "vote_log")))
-    return valid_votes(log).select("partition", "offset", "timestamp", "user", "colour")
+    log = read_log(spark, table_path(folder, "vote_log"))
+    return distinct_records(valid_votes(log)).select("partition", "offset", "timestamp", "user", "colour")
 
 
 def vote_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every vote record the count drops, with the first failing rule as reason."""
-    log = distinct_records(read_log(spark, table_path(folder, "vote_log")))
-    return (vote_fields(log).where(F.col("reason").isNotNull())
+    log = read_log(spark, table_path(folder, "vote_log"))
+    return (distinct_records(vote_fields(log).where(F.col("reason").isNotNull()))
             .select("partition", "offset", "value", "reason"))
 
 

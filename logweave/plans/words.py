@@ -40,27 +40,15 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(tokens(log))
 
 
-def word_history(token_rows: DataFrame, granularity: str = "hour",
-                 hot_tokens: int | None = 1_000_000, hot_granularity: str = "minute") -> DataFrame:
+def word_history(token_rows: DataFrame, granularity: str = "minute") -> DataFrame:
     """Running count of each word in log order (timestamp, partition, offset, pos).
 
-    Frequent words hold a large share of all tokens, so the scan is split into
-    time slices (``granularity``: a ``date_trunc`` unit) chained by a small
-    carry table. Words with more than ``hot_tokens`` tokens get finer slices
-    (``hot_granularity``), so even the most frequent word is spread over many
-    tasks; there are at most total tokens / ``hot_tokens`` such words. Each
-    word keeps one granularity, so its slices still follow log order.
+    Frequent words hold a large share of all tokens, so every word's scan is split into
+    time slices (``granularity``: a ``date_trunc`` unit) chained by a small carry table.
     """
-    df = token_rows
-    slice_ = F.date_trunc(granularity, F.col("timestamp"))
-    if hot_tokens is not None:
-        hot = (token_rows.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > hot_tokens).select("word", F.lit(True).alias("_hot")))
-        df = df.join(hot, "word", "left")
-        slice_ = F.when(F.col("_hot"), F.date_trunc(hot_granularity, F.col("timestamp"))).otherwise(slice_)
-    df = df.withColumn("_hour", slice_)
+    df = token_rows.withColumn("_slice", F.date_trunc(granularity, F.col("timestamp")))
     df = running_count(df, keys=["word"], order=["timestamp", "partition", "offset", "pos"],
-                       buckets=["_hour"], name="count")
+                       buckets=["_slice"], name="count")
     return df.select("partition", "offset", F.col("pos").cast("int"), "word", "count")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +49,16 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files at ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None,
                         partition_bytes: str = "256m") -> None:
     """Runtime settings for large inputs on a cluster.

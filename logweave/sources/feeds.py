@@ -7,6 +7,8 @@ frame, and a frame's values are joined with LF. Other fields (event, id,
 retry) do not change the payload. A frame without data lines dispatches
 nothing, and a last frame not ended by a blank line is discarded.
 
+A byte-order mark at the start is no part of the first line.
+
 Each capture is one row, so parsing stays inside the row: the text is cut at
 blank lines with array functions, without exploding lines or shuffling.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 
 def _frames(body: Column) -> Column:
-    text = F.regexp_replace(body, "\r\n?", "\n")
+    text = F.regexp_replace(F.regexp_replace(body, "^\ufeff", ""), "\r\n?", "\n")
     complete = F.regexp_extract(text, r"^([\s\S]*\n)", 1)
     pieces = F.split(F.concat(F.lit("\n"), complete), "\n\n", -1)
     terminated = F.slice(pieces, 1, F.size(pieces) - 1)

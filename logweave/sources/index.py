@@ -15,10 +15,12 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.documents import one_line
+from ..session import stored
 
 INDEX_SCHEMA = "id string, source string, batch bigint"
 
@@ -143,28 +145,32 @@ def _chunks(lines: Iterable[bytes], max_bytes: int) -> Iterable[bytes]:
 
 
 def send_bulk(lines: DataFrame, endpoint: str, index: str, max_bytes: int = 5 << 20,
-              sender: Sender = http_sender) -> None:
+              sender: Sender = http_sender) -> DataFrame:
     """Post bulk lines to ``endpoint`` in chunks of at most ``max_bytes`` per request.
 
-    The index is checked first. Each partition streams its rows into bounded
-    chunks; a retryable response (429 or 5xx) raises so the task is retried, and
-    rejected documents in an otherwise accepted request raise as well.
+    The index is checked first. A response to be retried (429 or 5xx), for a request
+    or for one of its documents, raises, so Spark repeats the task. Documents that
+    the index refuses for good are returned, as (action, status, reason).
     """
     check_index(endpoint, index, sender)
     base, headers = endpoint_auth(endpoint)
     headers = {**headers, "Content-Type": "application/x-ndjson"}
     url = f"{base}/_bulk"
 
-    def post_partition(rows) -> None:
-        encoded = ((r["action"] + "\n" + r["body"] + "\n").encode("utf-8") for r in rows)
+    def post(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        encoded = ((a + "\n" + b + "\n").encode("utf-8") for pdf in batches for a, b in zip(pdf["action"], pdf["body"]))
         for chunk in _chunks(encoded, max_bytes):
             status, body = sender("POST", url, chunk, headers)
             if status == 429 or status >= 500:
                 raise BulkError(f"bulk request to be retried: {status}")
             if status >= 300:
                 raise BulkError(f"bulk request rejected: {status} {body[:200]!r}")
-            reply = json.loads(body or b"{}")
-            if reply.get("errors"):
-                raise BulkError("bulk request had rejected documents")
-
-    lines.select("action", "body").foreachPartition(post_partition)
+            results = [next(iter(item.values()), {}) for item in json.loads(body or b"{}").get("items", [])]
+            refused = [(action.decode(), r["status"], json.dumps(r.get("error")))
+                       for action, r in zip(chunk.split(b"\n")[::2], results) if r.get("status", 200) >= 300]
+            if any(status == 429 or status >= 500 for _, status, _ in refused):
+                raise BulkError("documents of a bulk request to be retried")
+            yield pd.DataFrame(refused, columns=["action", "status", "reason"])
+
+    return stored(lines.select("action", "body").mapInPandas(post, "action string, status int, reason string"),
+                  "bulk-refused")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordered import running_count
-from ..session import table_path
+from ..session import read_if_written, table_path
 
 ENVELOPE = ("key string, value string, topic string, partition int, "
             "offset bigint, timestamp timestamp")
@@ -87,38 +87,6 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_ID)
 
 
-def drop_copies(log: DataFrame, max_broadcast_ids: int = 4_000_000) -> DataFrame:
-    """One row per record, without shuffling the payload of records stored once.
-
-    A plain ``dropDuplicates`` moves every record (values included) across the
-    network to drop a few copies. Here only the record ids are shuffled, to
-    find those stored more than once. That set is kept (recomputable from its
-    lineage if an executor is lost) and counted; when it is within
-    ``max_broadcast_ids`` it is broadcast, records stored once pass through
-    without a shuffle, and only the copies are de-duplicated. A larger set
-    falls back to ``dropDuplicates``.
-
-    Use it for bulky payloads (text lines, JSON documents) when copies are few
-    in absolute terms, as in incremental runs over a short slice of an
-    archive. When copies are a steady share of a large archive the id set
-    outgrows the broadcast bound, and ``distinct_records`` (one payload
-    shuffle, no extra job) is the better choice; the jobs use that.
-    """
-    copied = (log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(*RECORD_ID).persist())
-    n = copied.count()
-    if n == 0:
-        copied.unpersist()
-        return log
-    if n > max_broadcast_ids:
-        copied.unpersist()
-        return log.dropDuplicates(RECORD_ID)
-    ids = F.broadcast(copied)
-    once = log.join(ids, RECORD_ID, "left_anti").select(*log.columns)
-    copies = log.join(ids, RECORD_ID, "left_semi").dropDuplicates(RECORD_ID).select(*log.columns)
-    return once.unionByName(copies)
-
-
 def read_topics(spark: SparkSession, folder: str,
                 tables: Iterable[str] = tuple(TOPIC_TABLES)) -> DataFrame:
     """All archived topic logs of a folder as one record set, each record once."""
@@ -256,17 +224,24 @@ def parse_records(records: DataFrame, schema: str) -> DataFrame:
     return parsed.select("*", "_v.*").drop("_v")
 
 
-def archive_records(rows: DataFrame, path: str, time_column: str, day_column: str = "day") -> None:
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], day_column: str) -> None:
+    """Append rows to a folder partitioned by day, without those whose keys are stored already."""
+    stored = read_if_written(rows.sparkSession, path, rows.schema).select(*keys)
+    (rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+     .repartitionByRange(day_column, *keys)
+     .write.mode("append").partitionBy(day_column).parquet(path))
+
+
+def archive_records(rows: DataFrame, path: str, time_column: str, keys: Sequence[str],
+                    day_column: str = "day") -> None:
     """Append typed rows to a folder partitioned by the UTC day of ``time_column``.
 
-    Rerunning over the same rows rewrites the same day folders (dynamic
-    partition overwrite), so a replay adds no duplicate rows.
+    ``keys`` identify a row. Rows that the folder holds are left out, so a replay adds
+    nothing and slices of one day add up.
     """
     days = F.floor(F.unix_micros(F.col(time_column)) / F.lit(86400 * 1000000)).cast("int")
-    dated = rows.withColumn(day_column, F.date_add(F.lit("1970-01-01").cast("date"), days))
-    (dated.repartitionByRange(day_column, time_column).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_column).parquet(path))
+    append_new(rows.withColumn(day_column, F.date_add(F.lit("1970-01-01").cast("date"), days)),
+               path, keys, day_column)
 
 
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:

@@ -157,3 +157,23 @@ def test_components_on_a_long_chain(spark):
     got = dict(rows(connected_components(spark.createDataFrame(edges, "src long, dst long")),
                     "vertex", "component"))
     assert got == {**{v: 100 for v in ids}, 1: 1, 2: 1}
+
+
+def test_published_pings_continue_offsets_and_repeat_nothing(spark, workdir):
+    _, df = _pings(spark)
+    path, all_receipts = f"{workdir}/topic", {}
+    for part in ("ping_id < 150", "ping_id >= 150", "ping_id < 150"):
+        for r in playback.publish_pings(df.where(part), path, partitions=4).collect():
+            place = (r.partition, r.offset)
+            assert all_receipts.setdefault(r.ping_id, place) == place
+    assert len(set(all_receipts.values())) == len(all_receipts) == 300
+    assert spark.read.parquet(path).count() == 300
+
+
+def test_published_recommendations_get_positions(spark, workdir):
+    recs = spark.createDataFrame([(1, 1, 9, 5), (1, 2, 8, 4), (2, 1, 9, 3)],
+                                 "user_id long, rank int, video_id long, score long")
+    receipts = [playback.publish_recommendations(recs, f"{workdir}/topic", partitions=2).collect() for _ in range(2)]
+    places = [(r.partition, r.offset) for part in receipts for r in part]
+    assert len(places) == len(set(places)) == 6
+    assert json.loads(receipts[0][0].value).keys() == {"user_id", "rank", "video_id", "score"}

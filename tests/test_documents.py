@@ -94,6 +94,37 @@ def test_send_bulk_chunks_and_checks_index(spark, workdir):
     assert posts[0][3] == "Basic " + base64.b64encode(b"user:pa:ss").decode()
 
 
+def test_refused_documents_are_reported(spark):
+    df = log(spark, ['{"a":1}', '{"a":"x"}', '{"a":3}'], topic="t")
+    lines = idx.bulk_lines(changes.accepted_documents(df), "ix").coalesce(1)
+
+    def strict(method, url, body, headers):
+        # made up for the test: an index server that refuses documents with text
+        results = [{"index": {"status": 400, "error": "mapping"} if b'"x"' in line else {"status": 201}}
+                   for line in (body or b"").split(b"\n")[1::2]]
+        return 200, json.dumps({"errors": True, "items": results}).encode()
+
+    refused = idx.send_bulk(lines, "http://search.example:9200", "ix", sender=strict).collect()
+    assert [(json.loads(r.action)["index"]["_id"], r.status) for r in refused] == [("t-0-1", 400)]
+
+
+def test_numbers_and_times_out_of_range(spark):
+    df = log(spark, ['{"ns":5.0,"at":1741000000000000,"size":{"old":1e2,"new":7}}', '{"ns":5,"at":1741000000}'])
+    docs = changes.accepted_documents(df)
+    got = changes.typed_events(docs).orderBy("offset").collect()
+    assert [(r.ns, r.at is None, r.size_old, r.size_new) for r in got] == [(None, True, None, 7), (5, False, None, None)]
+    kinds = {(r.field, r.type, r.documents) for r in changes.field_types(docs).collect()}
+    assert kinds == {("ns", "number", 1), ("ns", "integer", 1), ("at", "integer", 2), ("size", "object", 1)}
+
+
+def test_slices_of_a_day_add_up_in_the_archive(spark, workdir):
+    df = log(spark, ['{"at":1741000000}', '{"at":1741000001}', '{"at":1741000002}'])
+    events = changes.typed_events(changes.accepted_documents(df))
+    for part in ("offset < 2", "offset = 2", "offset = 1"):
+        changes.write_archive(events.where(part), f"{workdir}/archive")
+    assert sorted(r.offset for r in spark.read.parquet(f"{workdir}/archive").collect()) == [0, 1, 2]
+
+
 def test_typed_archive_fields(spark):
     df = log(spark, ['{"event_id":"e","ns":"5","at":1741000000,"size":{"old":3,"new":10},'
                      '"tags":["x","y"],"automated":true}',

@@ -36,3 +36,8 @@ def test_published_events_get_receipts_in_frame_order(spark, workdir):
     by_value = {r.value: (r.partition, r.offset) for r in first}
     assert by_value["a"][0] == by_value["b"][0] and by_value["a"][1] < by_value["b"][1]
     assert again[0].offset == 1 + max(o for p, o in by_value.values() if p == again[0].partition)
+
+
+def test_byte_order_mark_is_dropped(spark):
+    got = rows(dispatched_events(_captures(spark, ["\ufeffdata: a\n\ndata: \ufeffb\n\n"])), "frame_no", "value")
+    assert got == [(0, "a"), (1, "\ufeffb")]

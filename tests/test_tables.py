@@ -71,17 +71,6 @@ def test_publish_continues_offsets_and_keeps_keys_together(spark, workdir):
         assert by_key.setdefault(r.key, r.partition) == r.partition
 
 
-def test_drop_copies_keeps_columns_and_one_row_per_record(spark):
-    from logweave.sources.topics import drop_copies
-    df = log(spark, ["x", "y", "z"], keys=["a", "b", "c"])
-    doubled = df.unionByName(df.where("offset = 1"))
-    out = drop_copies(doubled)
-    assert out.columns == df.columns
-    assert rows(out, "offset", "value") == [(0, "x"), (1, "y"), (2, "z")]
-    assert drop_copies(df).columns == df.columns and drop_copies(df).count() == 3
-    assert rows(drop_copies(doubled, max_broadcast_ids=0), "offset") == [(0,), (1,), (2,)]
-
-
 def test_records_to_archive_round_trip(spark, workdir):
     from logweave.sources.topics import archive_records, parse_records, to_records
     import datetime as dt
@@ -93,8 +82,8 @@ def test_records_to_archive_round_trip(spark, workdir):
     records = to_records(events, F.col("user_id"), events.columns)
     back = parse_records(records, schema)
     path = f"{workdir}/archive"
-    archive_records(back.select(*events.columns), path, "ts")
-    archive_records(back.select(*events.columns), path, "ts")  # a rerun adds nothing
+    archive_records(back.select(*events.columns), path, "ts", ["event_id"])
+    archive_records(back.select(*events.columns), path, "ts", ["event_id"])  # a rerun adds nothing
     stored = spark.read.parquet(path)
     assert sorted(tuple(r) for r in stored.select(*events.columns).collect()) == sorted(data)
     assert sorted(str(r.day) for r in stored.collect()) == ["2024-01-01", "2024-01-02", "2024-01-02"]

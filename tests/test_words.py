@@ -55,6 +55,6 @@ def test_hot_words_get_finer_slices_with_the_same_counts(spark):
     df = log(spark, ["a a b", "a", "b a", "c"], times=[at(3), at(3700), at(61), at(90000)])
     toks = words.tokens(df, keep=("partition", "offset", "timestamp"))
     cols = ("offset", "pos", "word", "count")
-    plain = rows(words.word_history(toks, hot_tokens=None), *cols)
-    assert rows(words.word_history(toks, hot_tokens=2), *cols) == plain
-    assert rows(words.word_history(toks, granularity="day", hot_tokens=1), *cols) == plain
+    plain = rows(words.word_history(toks, granularity="hour"), *cols)
+    assert rows(words.word_history(toks), *cols) == plain
+    assert rows(words.word_history(toks, granularity="day"), *cols) == plain
