@@ -10,13 +10,13 @@ furthest position, since viewers rewind.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.coview import coview_counts, top_k, two_hop_scores
 from ..operators.graph import connected_components
 from ..operators.ids import dense_ids
-from ..session import read_if_written, read_table
+from ..session import read_if_written, read_table, stored
 from ..sources.topics import (ENVELOPE, assign_positions, end_offsets, publish, to_records,
                               write_topic)
 
@@ -71,6 +71,39 @@ def recommendation_stats(spark: SparkSession, folder: str) -> DataFrame:
     return recommendation_figures(recommend(spark, folder))
 
 
+def hits(pings: DataFrame, cutoff: Column, k: int = 3) -> DataFrame:
+    """Per rank: viewers with a video recommended at that rank from their pings before
+    ``cutoff``, and how many of them watched that video from then on."""
+    lists = recommendations(pings.where(F.col("ts") < cutoff), k)
+    later = viewed(pings.where(F.col("ts") >= cutoff)).withColumn("hit", F.lit(1))
+    return (lists.join(later, ["user_id", "video_id"], "left").groupBy("rank")
+            .agg(F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits")))
+
+
+def recommendation_hits(spark: SparkSession, folder: str, cutoff: str = "2025-03-10 00:00:00Z") -> DataFrame:
+    """How many videos recommended from the viewing before a date were watched after it."""
+    figures = hits(_pings(spark, folder), F.lit(cutoff).cast("timestamp"))
+    return stored(figures, "recommendation-hits")
+
+
+def sessions(pings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Viewing sessions per user and video: a longer pause than the gap starts a new one.
+
+    Spark's session windows exclude their end, so a microsecond more keeps pings together
+    that are exactly the gap apart.
+    """
+    window = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
+    position = F.when(~F.isnan("position_s"), F.col("position_s"))
+    return (pings.dropDuplicates(["ping_id"]).groupBy("user_id", "video_id", window.alias("w"))
+            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+                 F.count(F.lit(1)).alias("pings"), F.max(position).alias("furthest_s")).drop("w"))
+
+
+def watch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Who watched which video from when to when, and how far they got."""
+    return sessions(_pings(spark, folder))
+
+
 def video_reach_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct viewers per video (HyperLogLog++, mergeable partial sketches)."""
     return (_pings(spark, folder).groupBy("video_id")

@@ -20,7 +20,7 @@ from ..plans import changes, playback, social, taxi, votes, words
 from ..session import new_run_dir
 from ..sources import index as idx
 from ..sources.feeds import dispatched_events
-from ..sources.topics import RECORD_ID
+from ..sources.topics import ENVELOPE, RECORD_ID
 from .runner import changelog_writer, read_changelog, run, table_stream
 from .state import group_counts
 
@@ -293,6 +293,31 @@ def feed_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     return idx.read_index(spark, f"{out}/index")
 
 
+def start_capture_to_index(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> None:
+    """Publish captured frames to the change topic, then index the topic.
+
+    Both halves keep a read position of their own and move it only after their write, so
+    either may stop and resume.
+    """
+    topic = f"{out}/topics/change_log.parquet"
+    (spark.createDataFrame([], f"{ENVELOPE}, batch bigint")
+     .write.mode("ignore").parquet(topic))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changes.publish_batch(batch, topic, f"{out}/ends", batch_id)
+
+    run(dispatched_events(table_stream(spark, folder, "feed_capture", max_files)),
+        f"{out}/published", "append", publish)
+    start_feed_index(spark, f"{out}/topics", f"{out}/indexed")
+
+
+def capture_to_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The document index, filled from captured event streams by way of the change topic."""
+    out = new_run_dir(spark, "capture-to-index")
+    start_capture_to_index(spark, folder, out)
+    return idx.read_index(spark, f"{out}/indexed/index")
+
+
 def start_change_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
                          copy_horizon: str | None = None):
     log = once_per_record(table_stream(spark, folder, "change_log", max_files), copy_horizon)
