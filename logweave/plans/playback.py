@@ -89,10 +89,9 @@ def recommendation_hits(spark: SparkSession, folder: str, cutoff: str = "2025-03
 def sessions(pings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Viewing sessions per user and video: a longer pause than the gap starts a new one.
 
-    Spark's session windows exclude their end, so a microsecond more keeps pings together
-    that are exactly the gap apart.
+    Pings exactly the gap apart stay together, as Spark merges session windows that touch.
     """
-    window = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
+    window = F.session_window("ts", f"{gap_minutes} minutes")
     position = F.when(~F.isnan("position_s"), F.col("position_s"))
     return (pings.dropDuplicates(["ping_id"]).groupBy("user_id", "video_id", window.alias("w"))
             .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),

@@ -177,3 +177,12 @@ def test_published_recommendations_get_positions(spark, workdir):
     places = [(r.partition, r.offset) for part in receipts for r in part]
     assert len(places) == len(set(places)) == 6
     assert json.loads(receipts[0][0].value).keys() == {"user_id", "rank", "video_id", "score"}
+
+
+def test_a_pause_longer_than_the_gap_starts_a_session(spark):
+    half_hour = 1800
+    times = [0, half_hour, 2 * half_hour + 0.000001, 2 * half_hour + 1]
+    pings = spark.createDataFrame([(i, 1, 2, at(t), float("nan") if i == 3 else float(i)) for i, t in enumerate(times)] * 2,
+                                  "ping_id long, user_id long, video_id long, ts timestamp, position_s double")
+    got = rows(playback.sessions(pings), "started_at", "ended_at", "pings", "furthest_s")
+    assert got == [(at(0), at(half_hour), 2, 1.0), (at(times[2]), at(times[3]), 2, 2.0)]
