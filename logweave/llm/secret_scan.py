@@ -30,8 +30,12 @@ HEX = "[0-9a-f]{32,}"
 CODED = "[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-ALPHABETS = {"hex": digits + "abcdef", "base32": ascii_uppercase + "234567",
-             "base64": ascii_uppercase + ascii_lowercase + digits + "+/"}
+# What strings of an encoding match, and its symbols, from the smallest alphabet on. Where
+# only one case occurs, symbols are compared in lower case. All others count as base64.
+ALPHABETS = {"[0-9]+": digits, "[0-9a-f]+|[0-9A-F]+": digits + "abcdef",
+             "[a-z2-7]+|[A-Z2-7]+": ascii_lowercase + "234567", "[a-z0-9]+|[A-Z0-9]+": ascii_lowercase + digits,
+             "[A-Za-z0-9]+": ascii_uppercase + ascii_lowercase + digits}
+BASE64 = ascii_uppercase + ascii_lowercase + digits + "+/"
 STEPS_PER_BIT, MOST_BITS = 4, 100  # resolution and range of p-values, as negative powers of two
 
 
@@ -64,14 +68,13 @@ def tail(z: Column) -> Column:
 
 
 def symbols(span: Column) -> Column:
-    """A span with its inferred encoding's alphabet, and its symbols written in that alphabet."""
-    value = span["value"]
-    kind = (F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(value.rlike("^[A-Z2-7]+$"), "base32")
-            .otherwise("base64"))
-    alphabet = F.when(kind == "hex", ALPHABETS["hex"]).when(kind == "base32", ALPHABETS["base32"]).otherwise(
-        ALPHABETS["base64"])
+    """A span with the smallest alphabet that fits it, and its symbols written in that alphabet."""
+    value, alphabet = span["value"], F.lit(BASE64)
+    for pattern, letters in reversed(ALPHABETS.items()):
+        alphabet = F.when(value.rlike(f"^({pattern})$"), letters).otherwise(alphabet)
+    one_case = value.rlike("^([a-z0-9]+|[A-Z0-9]+)$")
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), alphabet.alias("alphabet"),
-                    F.when(kind == "hex", F.lower(value)).otherwise(F.translate(value, "-_", "+/")).alias("value"))
+                    F.when(one_case, F.lower(value)).otherwise(F.translate(value, "-_", "+/")).alias("value"))
 
 
 def measures(span: Column) -> Column:

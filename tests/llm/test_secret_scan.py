@@ -46,5 +46,22 @@ def test_random_strings_are_told_from_words(spark):
     assert sum(false) / len(false) < 0.2
 
 
+def test_random_keys_of_every_encoding_are_found(spark):
+    rng = random.Random(11)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    encodings = {"decimal": digits, "hex": digits + "ABCDEF", "base32": upper + "234567",
+                 "lower base32": lower + "234567", "lower alphanumeric": lower + digits,
+                 "upper alphanumeric": upper + digits, "base62": lower + upper + digits,
+                 "base64": lower + upper + digits + "+/"}
+    kinds = [(name, size) for name in encodings for size in (24, 32, 40, 64, 200) for _ in range(60)]
+    rows = [(i, f"the key {''.join(rng.choices(encodings[name], k=size))} is here") for i, (name, size) in
+            enumerate(kinds)]
+    rows += [(-1 - i, "a " + "-".join(["well", "known", "and", "liked"] * (1 + i % 10)) + " name") for i in range(2000)]
+    found = {r.doc_id for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans}
+    for kind in set(kinds):
+        ids = [i for i, k in enumerate(kinds) if k == kind]
+        assert len(found.intersection(ids)) >= 0.9 * len(ids), kind
+
+
 def test_empty_table(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string, spans string")).count() == 0
