@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.arrow import id_types, texts_of
-from logweave.llm.ngrams import OTHER_WORD, class_counts, log_shares, sampled_ids, trigrams
+from logweave.llm.ngrams import OTHER_WORD, class_counts, log_shares, trigrams
 from logweave.llm.rows import text_mark
 from logweave.llm.token_counts import byte_bpe, tokenizer_path
 from logweave.session import read_table, stored
@@ -41,15 +41,16 @@ def posteriors(text: str, log_likelihood: np.ndarray, log_prior: np.ndarray) ->
     return total / windows if windows else np.exp(log_prior)
 
 
-def soft_members(documents: DataFrame, labelled: DataFrame, domains: list[str], tokenizer: str) -> DataFrame:
+def soft_members(documents: DataFrame, labelled: DataFrame, drawn: np.ndarray, tokenizer: str) -> DataFrame:
     """doc_id, mark (a hash of the text), n_tokens and shares, the posterior of each domain.
 
-    ``labelled`` has a bounded number of rows: doc_id and class, a position in ``domains``.
+    ``labelled`` has a bounded number of rows: doc_id, text and class, a domain's position.
+    ``drawn`` is the share of each domain's labelled rows that are among them.
     """
     kind = id_types(documents, "doc_id")[0]
-    counts = class_counts(documents.select("doc_id", "text").join(F.broadcast(labelled), "doc_id"), len(domains))
+    counts = class_counts(labelled, len(drawn))
     log_likelihood = np.ascontiguousarray(log_shares(counts)[:, :OTHER_WORD].T)
-    texts = counts[:, :OTHER_WORD].sum(axis=1) + 1
+    texts = (counts[:, :OTHER_WORD].sum(axis=1) + 1) / drawn
     log_prior = np.log(texts / texts.sum())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +111,10 @@ def mix(documents: DataFrame, tokenizer: str, domain: str = "lang", weights: dic
         smoothing: float = 0.7, least: float = 1.0, most_labels: int = 20_000) -> DataFrame:
     """One row per document: doc_id, mark, n_tokens, domains (name to posterior), rate, copies.
 
-    The column ``domain`` names the domain of labelled rows; at most ``most_labels`` of
-    them train the classifier, chosen evenly. ``weights`` are the domains' target shares
-    of all tokens; by default each domain's share raised to ``smoothing``, which lifts
+    The column ``domain`` names the domain of labelled rows; about ``most_labels`` of
+    them at most train the classifier, as many of each domain where it has enough.
+    ``weights`` are the domains' target shares of all tokens, each of a domain with
+    labelled rows; by default each domain's share raised to ``smoothing``, which lifts
     small domains. The mixture is as large as it must be for the most plentiful domain
     to be used once. No document is used less than ``least`` times.
 
@@ -122,12 +124,20 @@ def mix(documents: DataFrame, tokenizer: str, domain: str = "lang", weights: dic
     labelled row there is one domain, and every rate is 1.
     """
     known = documents.where(F.col(domain).isNotNull() & F.col("doc_id").isNotNull())
-    sample = stored(sampled_ids(known.select("doc_id", F.col(domain).cast("string").alias("domain")), most_labels),
-                    "labelled")
-    names = sorted(r.domain for r in sample.select("domain").distinct().collect()) or ["all"]
+    known = known.select("doc_id", "text", F.col(domain).cast("string").alias("domain"),
+                         F.xxhash64("doc_id", text_mark()).alias("order"))
+    domains = known.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"), F.min("order").alias("first"))
+    domains = sorted(domains.collect())  # one row per domain
+    names = [d.domain for d in domains] or ["all"]
+    if missing := sorted(set(weights or ()) - {d.domain for d in domains}):
+        raise ValueError(f"no labelled rows for the weights of {', '.join(missing)}")
+    drawn = np.array([min(1.0, most_labels / len(names) / d.rows) for d in domains] or [1.0])
+    # Hashes up to a domain's limit are drawn, its least one always.
+    limits = [max(d.first, min(int(share * 2 ** 64), 2 ** 64 - 1) - 2 ** 63) for d, share in zip(domains, drawn)] or [0]
     place = F.array_position(F.array(*map(F.lit, names)), F.col("domain")).cast("int") - 1
-    members = stored(soft_members(documents, sample.select("doc_id", place.alias("class")).dropDuplicates(["doc_id"]),
-                                  names, tokenizer), "members")
+    labelled = known.withColumn("class", place).where(
+        F.col("order") <= F.get(F.array(*(F.lit(x).cast("long") for x in limits)), F.col("class")))
+    members = stored(soft_members(documents, labelled.select("doc_id", "text", "class"), drawn, tokenizer), "members")
     available = members.agg(*(F.sum(F.col("n_tokens") * F.col("shares")[i]) for i in range(len(names)))).first()
     available = np.array([x or 0.0 for x in available])
     wanted = np.array([weights.get(n, 0.0) for n in names]) if weights else available ** smoothing

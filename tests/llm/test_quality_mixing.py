@@ -66,6 +66,18 @@ def test_mixture_meets_its_targets(corpus, tokenizer):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_rare_domains_take_part(spark, tokenizer):
+    random.seed(13)
+    rows = [(i, " ".join(random.choices(ENGLISH, k=50)), "en") for i in range(2000)]
+    rows += [(2000 + i, " ".join(random.choices(GERMAN, k=50)), "de") for i in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = mix(table, tokenizer, weights={"de": 0.1, "en": 0.9}, most_labels=40).collect()
+    assert all((r.domains["de"] > 0.5) == (r.doc_id >= 2000) for r in found)
+    assert all(r.rate > 10 for r in found if r.doc_id >= 2000)
+    with pytest.raises(ValueError, match="fr"):
+        mix(table, tokenizer, weights={"en": 0.5, "fr": 0.5})
+
+
 def test_mixture_of_odd_tables(corpus, tokenizer):
     assert mix(corpus.limit(0), tokenizer).count() == 0
     unlabelled = corpus.withColumn("lang", F.lit(None).cast("string"))
