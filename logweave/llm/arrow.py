@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,3 +23,15 @@ def id_types(table: DataFrame, column: str) -> tuple[str, pa.DataType]:
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)],
                            schema=schema)
+
+
+def groups_of(texts: Sequence[str], size: int = 1 << 20) -> Iterator[slice]:
+    """Consecutive texts in groups of about ``size`` characters; a longer text is a group of its own."""
+    begin = total = 0
+    for end, text in enumerate(texts):
+        if end > begin and total + len(text) > size:
+            yield slice(begin, end)
+            begin, total = end, 0
+        total += len(text)
+    if begin < len(texts):
+        yield slice(begin, len(texts))
