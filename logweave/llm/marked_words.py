@@ -13,7 +13,8 @@ import functools
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,17 @@ from logweave.llm.token_counts import tokenizer_path
 from logweave.session import read_table
 
 MARKER = "▁"
-WORDS = re.compile(" +[^ ]*")
-MOST_CHARACTERS = 64_000_000  # of all words in a table
+SPACED = re.compile(" ( *[^ ]*)")
+MOST_BYTES = 150_000_000  # of a table of words
+ENTRY_BYTES = 100  # of an entry besides its word and ids
+TOGETHER = 1 << 20  # ids decoded at once
 
 
 class MarkedWords:
-    """Ids of texts as the library gives them, from a table of the words met so far."""
+    """Ids of texts as the library gives them, from a table of the words met so far.
+
+    Words stand there without their first marker, which every word has.
+    """
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
@@ -39,28 +45,27 @@ class MarkedWords:
         apart = self.model.encode("  a ", out_type=str)
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces) or "".join(apart) != f"{MARKER * 3}a{MARKER}":
             raise ValueError(f"{path} has pieces across words, or changes white space")
-        self.table: dict[str, bytes] = {}
-        self.characters = 0
+        self._clear()
+
+    def _clear(self) -> None:
+        # The library puts a marker before each text, but for an empty one.
+        self.table = {"": array("i", [self.model.piece_to_id(MARKER)]).tobytes()}
+        self.size = 0
 
     def _segment(self, words: list[str]) -> None:
-        self.characters += sum(map(len, words))
-        if self.characters > MOST_CHARACTERS:
-            self.table, self.characters = {}, sum(map(len, words))
-        # The library puts a marker before a text, which stands for the word's own first one.
-        for word, ids in zip(words, self.model.encode([word[1:] for word in words], num_threads=1)):
-            self.table[word] = array("i", ids).tobytes()
-        if " " in words:  # an empty text gets no marker
-            self.table[" "] = array("i", [self.model.piece_to_id(MARKER)]).tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        words = [WORDS.findall(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
-        distinct = set(chain.from_iterable(words))
-        if new := distinct - self.table.keys():
+        for word, ids in zip(words, self.model.encode(words, num_threads=1)):
+            self.table[word] = stored = array("i", ids).tobytes()
+            self.size += getsizeof(word) + getsizeof(stored) + ENTRY_BYTES
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        if self.size > MOST_BYTES:
+            self._clear()
+        texts = [" " + text.replace(MARKER, " ") if text else "" for text in texts]
+        words = [SPACED.findall(text) if "  " in text else text.split(" ")[1:] for text in texts]
+        if new := set(chain.from_iterable(words)) - self.table.keys():
             self._segment(list(new))
-            if lost := distinct - self.table.keys():  # the table was cleared
-                self._segment(list(lost))
-        return [np.frombuffer(b"".join(map(self.table.__getitem__, found)), np.int32) for found in words]
+        return [b"".join(map(self.table.__getitem__, found)) for found in words]
 
 
 @functools.lru_cache(maxsize=2)
@@ -84,10 +89,10 @@ def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
             texts = texts_of(batch)
             for part in groups_of(texts):
                 ids = words.encode(texts[part])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.record_batch({
                     "doc_id": batch.column(0)[part].cast(arrow_kind),
-                    "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids))})
+                    "ids": pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))})
 
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
@@ -99,8 +104,11 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = marked_words(model).model
         for batch in batches:
-            texts = [None if ids is None else library.decode(ids) for ids in batch.column(1).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            portions = np.asarray(batch.column(1).offsets) // TOGETHER
+            for begin, end in pairwise([*np.unique(portions[:-1], return_index=True)[1], len(batch)]):
+                part = batch[begin:end]
+                texts = [None if ids is None else library.decode(ids) for ids in part.column(1).to_pylist()]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
 

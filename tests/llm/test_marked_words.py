@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -24,19 +25,20 @@ def random_texts(count):
 
 def test_words_give_the_ids_of_the_library(model):
     texts = random_texts(20_000)
-    got = [ids.tolist() for ids in MarkedWords(model).encode(texts)]
+    got = [np.frombuffer(ids, np.int32).tolist() for ids in MarkedWords(model).encode(texts)]
     assert got == SentencePieceProcessor(model_file=model).encode(texts)
 
 
 def test_a_full_table_starts_anew(model, monkeypatch):
-    monkeypatch.setattr("logweave.llm.marked_words.MOST_CHARACTERS", 500)
+    monkeypatch.setattr("logweave.llm.marked_words.MOST_BYTES", 5000)
     words, library = MarkedWords(model), SentencePieceProcessor(model_file=model)
     texts = random_texts(400)
     for i in range(0, 400, 20):
-        assert [ids.tolist() for ids in words.encode(texts[i:i + 20])] == library.encode(texts[i:i + 20])
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in words.encode(texts[i:i + 20])] == library.encode(texts[i:i + 20])
 
 
-def test_documents_come_back_from_their_ids(documents, model):
+def test_documents_come_back_from_their_ids(documents, model, monkeypatch):
+    monkeypatch.setattr("logweave.llm.marked_words.TOGETHER", 1000)
     library = SentencePieceProcessor(model_file=model)
     rows = decode_pieces(encode_pieces(documents, model), model).collect()
     texts = [(d.doc_id, d.text or "") for d in documents.collect()]
