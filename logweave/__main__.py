@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 
 from .plans import changes, logs, playback, records, social, taxi, votes, words
 from .session import configure_for_scale
-from .streaming import jobs as streams
+from .streaming import colour_updates, jobs as streams, trending
 
-MODULES = [votes, words, records, logs, changes, playback, taxi, social, streams]
+MODULES = [votes, words, records, logs, changes, playback, taxi, social, streams, colour_updates, trending]
 
 
 def available_jobs() -> dict:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.documents import (is_document, is_whole, json_kind, member, reject_reason,
                                    string_list, typed_member, whole_member)
-from ..session import new_run_dir, read_if_written, read_table, table_path
-from ..sources import index as idx
+from ..session import new_run_dir, read_table, table_path
+from ..sources import index as idx, topics
 from ..sources.feeds import dispatched_events
 from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, append_new, assign_positions, distinct_records,
                               end_offsets, read_log, write_topic)
@@ -191,26 +191,11 @@ def publish_batch(events: DataFrame, path: str, ends: str, batch: int, topic: st
                   partitions: int = 16) -> None:
     """Append one batch of a capture stream to the change topic: unkeyed, payloads unchanged.
 
-    A record's position depends on its batch and on where earlier batches ended, which
-    the table ``ends`` keeps. So a batch that is repeated after a crash gives every frame
-    the position it had, and only frames that are missing are written.
+    A repeated batch changes nothing. A capture's frames keep their order within one partition.
     """
-    spark = events.sparkSession
-    ends_schema = "partition int, next_offset bigint, batch bigint"
-    base = (read_if_written(spark, ends, ends_schema).where(F.col("batch") < batch)
-            .groupBy("partition").agg(F.max("next_offset").alias("next_offset")))
-    placed = assign_positions(
-        events.withColumn("key", F.lit(None).cast("string")).withColumn("timestamp", F.current_timestamp()),
-        partitions, order=["timestamp", "capture_id", "frame_no"], base_offsets=base,
-        partition_by=F.col("capture_id")).select(
-        "key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp",
-        F.lit(batch).cast("long").alias("batch"))
-    written = read_if_written(spark, path, placed.schema).where(F.col("batch") == batch)
-    (placed.join(written.select("partition", "offset"), ["partition", "offset"], "left_anti")
-     .select(*placed.columns).write.mode("append").parquet(path))
-    (spark.read.schema(placed.schema).parquet(path).where(F.col("batch") == batch)
-     .groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"), F.max("batch").alias("batch"))
-     .write.mode("append").parquet(ends))
+    records = events.withColumn("key", F.lit(None).cast("string")).withColumn("timestamp", F.current_timestamp())
+    topics.publish_batch(records, path, ends, batch, topic, partitions,
+                         order=["timestamp", "capture_id", "frame_no"], partition_by=F.col("capture_id"))
 
 
 def run_feed_index(spark: SparkSession, folder: str, index_location: str, rejects_table: str,

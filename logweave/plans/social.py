@@ -18,7 +18,7 @@ TRENDING_K = 3
 
 
 def activity(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
-    """All activity items as (post_id, kind, ts): posts, distinct comments, distinct likes."""
+    """All activity items as (post_id, kind, item_id, ts): posts, distinct comments, distinct likes."""
     items = (comments.select("post_id", F.lit("comment").alias("kind"),
                              F.col("comment_id").alias("item_id"), "ts")
              .unionByName(likes.select("post_id", F.lit("like").alias("kind"),

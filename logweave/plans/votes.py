@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from ..functions.text import field, split_keep_inner
 from ..operators.ordered import previous_row, running_sum
 from ..operators.tables import count_current, encode_long, latest_by_key
-from ..session import table_path
-from ..sources.topics import assign_positions, distinct_records, read_log
+from ..session import read_if_written, table_path
+from ..sources.topics import ENVELOPE, assign_positions, distinct_records, publish_batch, read_log
 
 # The colours a vote may name, in lower case.
 COLOURS = ("red", "green", "blue")
 LOG_ORDER = ["timestamp", "partition", "offset"]
+SOURCE_ORDER = ["timestamp", "source_partition", "source_offset"]
+USER_COLOUR_TOPIC = "user-colours"
 
 
 def vote_fields(log: DataFrame, allowed: Sequence[str] = COLOURS) -> DataFrame:
@@ -129,18 +131,27 @@ def distinct_voters_approx(spark: SparkSession, folder: str, rsd: float = 0.01)
             .agg(F.approx_count_distinct("user", rsd).cast("long").alias("voters")))
 
 
-def publish_user_colours(votes: DataFrame, path: str) -> None:
-    """Write cleaned votes keyed by user to the user-colour topic folder.
+def keyed_votes(votes: DataFrame) -> DataFrame:
+    """Valid votes, each once, as records keyed by user (case kept), with their place in the source log."""
+    return distinct_records(votes).select(
+        F.col("user").alias("key"), F.col("colour").alias("value"), "timestamp",
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+
+
+def publish_user_colours(votes: DataFrame, path: str, batch: int = 0, partitions: int = 16) -> None:
+    """Append valid votes keyed by user to the user-colour topic; a batch that is there already adds nothing.
 
-    Files are range-partitioned by user and log order and sorted within, so a
-    user's votes are stored contiguously in log order and a hot user is split
-    over several write tasks. ``user_colour_records`` gives the same records
-    with topic coordinates.
+    A user's votes share a partition and keep log order in its offsets. The folder
+    ``<path>-ends`` keeps where each batch ended.
     """
-    (votes.select(F.col("user").alias("key"), F.col("colour").alias("value"), *LOG_ORDER)
-     .repartitionByRange("key", *LOG_ORDER)
-     .sortWithinPartitions("key", *LOG_ORDER)
-     .write.mode("append").parquet(path))
+    publish_batch(keyed_votes(votes), path, f"{path}-ends", batch, USER_COLOUR_TOPIC, partitions, order=SOURCE_ORDER)
+
+
+def read_user_colours(spark: SparkSession, path: str) -> DataFrame:
+    """The votes of the user-colour topic: user, colour and their place in the source log."""
+    records = read_if_written(spark, path, f"{ENVELOPE}, source_partition int, source_offset bigint, batch bigint")
+    return records.select(F.col("key").alias("user"), F.col("value").alias("colour"), "timestamp",
+                          F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"))
 
 
 def write_counts(counts: DataFrame, path: str) -> None:
@@ -148,28 +159,20 @@ def write_counts(counts: DataFrame, path: str) -> None:
     counts.write.mode("overwrite").parquet(path)
 
 
-USER_COLOUR_TOPIC = "user-colours"
-
-
 def user_colour_records(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
     """Cleaned votes as records of the intermediate keyed topic: key is the user
     (case kept), value the lower-case colour, with the topic coordinates they
     get. A user's votes share a partition and keep log order in offsets."""
-    votes = distinct_records(valid_votes(read_log(spark, table_path(folder, "vote_log"))))
-    records = votes.select(F.col("user").alias("key"), F.col("colour").alias("value"),
-                           F.col("partition").alias("source_partition"),
-                           F.col("offset").alias("source_offset"), "timestamp")
-    placed = assign_positions(records, partitions,
-                              order=["timestamp", "source_partition", "source_offset"])
+    votes = valid_votes(read_log(spark, table_path(folder, "vote_log")))
+    placed = assign_positions(keyed_votes(votes), partitions, order=SOURCE_ORDER)
     return placed.select("key", "value", F.lit(USER_COLOUR_TOPIC).alias("topic"), "partition",
                          "offset", "source_partition", "source_offset")
 
 
 def run_colour_count(spark: SparkSession, folder: str, user_topic: str, counts_table: str) -> DataFrame:
     """The whole colour job: publish cleaned votes keyed by user to the user-colour
-    topic, then write (colour, count) to the count table; returns the counts."""
-    votes = valid_votes(read_log(spark, table_path(folder, "vote_log")))
-    publish_user_colours(distinct_records(votes), user_topic)
-    counts = colour_counts(votes)
-    write_counts(counts, counts_table)
+    topic, count from that topic, and write (colour, count) to the count table; returns
+    the counts. Running it again over the same log changes nothing."""
+    publish_user_colours(valid_votes(read_log(spark, table_path(folder, "vote_log"))), user_topic)
+    write_counts(colour_counts(read_user_colours(spark, user_topic)), counts_table)
     return spark.read.parquet(counts_table)

@@ -204,6 +204,30 @@ def publish(df: DataFrame, path: str, topic: str, partitions: int, key: Column |
             .select(*ENVELOPE_COLUMNS))
 
 
+def publish_batch(records: DataFrame, path: str, ends: str, batch: int, topic: str, partitions: int,
+                  order: Sequence[str], partition_by: Column | None = None) -> None:
+    """Append one batch of a stream to a file topic, so that a repeated batch changes nothing.
+
+    ``records`` have a key, a value and a timestamp; other columns are kept beside them.
+    A record's position depends on its batch and on where earlier batches ended, which
+    the table ``ends`` keeps. So a batch that is repeated after a crash gives every record
+    the position it had, and only records that are missing are written.
+    """
+    spark = records.sparkSession
+    base = (read_if_written(spark, ends, "partition int, next_offset bigint, batch bigint")
+            .where(F.col("batch") < batch).groupBy("partition").agg(F.max("next_offset").alias("next_offset")))
+    placed = assign_positions(records.withColumn("topic", F.lit(topic)), partitions, order, base,
+                              partition_by=partition_by)
+    beside = [c for c in records.columns if c not in ENVELOPE_COLUMNS]
+    placed = placed.select(*ENVELOPE_COLUMNS, *beside, F.lit(batch).cast("long").alias("batch"))
+    written = read_if_written(spark, path, placed.schema).where(F.col("batch") == batch)
+    (placed.join(written.select("partition", "offset"), ["partition", "offset"], "left_anti")
+     .select(*placed.columns).write.mode("append").partitionBy("batch").parquet(path))
+    (read_if_written(spark, path, placed.schema).where(F.col("batch") == batch)
+     .groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"), F.max("batch").alias("batch"))
+     .write.mode("append").parquet(ends))
+
+
 def to_records(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
     """Serialise rows as keyed JSON records; times as ISO-8601 UTC with microseconds."""
     value = F.to_json(F.struct(*columns),

@@ -10,8 +10,6 @@ shared checkpoint folder and returns the job's current result.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from ..plans import changes, playback, social, taxi, votes, words
 from ..session import new_run_dir
 from ..sources import index as idx
 from ..sources.feeds import dispatched_events
-from ..sources.topics import ENVELOPE, RECORD_ID
-from .runner import changelog_writer, read_changelog, run, table_stream
+from ..sources.topics import RECORD_ID
+from .runner import changelog_writer, read_changelog, run, table_stream, topic_stream
 from .state import group_counts
 
 LOG_ORDER = ["timestamp", "partition", "offset"]
@@ -265,6 +263,12 @@ def start_feed_index(spark: SparkSession, folder: str, out: str, max_files: int
     positional ids make the replay harmless. With ``table`` the index is a
     catalog table bucketed by id, so reading it needs no shuffle.
     """
+    return index_log(table_stream(spark, folder, "change_log", max_files), out, table)
+
+
+def index_log(log: DataFrame, out: str, table: str | None = None):
+    """Index a stream of change records under ``out``, as ``start_feed_index`` does."""
+    spark = log.sparkSession
     location = f"{out}/index"
     rejects = f"{out}/rejects"
     idx.ensure_index(spark, location, table)
@@ -276,7 +280,6 @@ def start_feed_index(spark: SparkSession, folder: str, out: str, max_files: int
          .write.mode("append").parquet(rejects))
         batch.unpersist()
 
-    log = table_stream(spark, folder, "change_log", max_files)
     return run(log, f"{out}/checkpoint", "append", write)
 
 
@@ -300,15 +303,13 @@ def start_capture_to_index(spark: SparkSession, folder: str, out: str, max_files
     either may stop and resume.
     """
     topic = f"{out}/topics/change_log.parquet"
-    (spark.createDataFrame([], f"{ENVELOPE}, batch bigint")
-     .write.mode("ignore").parquet(topic))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changes.publish_batch(batch, topic, f"{out}/ends", batch_id)
 
     run(dispatched_events(table_stream(spark, folder, "feed_capture", max_files)),
         f"{out}/published", "append", publish)
-    start_feed_index(spark, f"{out}/topics", f"{out}/indexed")
+    index_log(topic_stream(spark, topic, "capture_id bigint, frame_no int"), f"{out}/indexed")
 
 
 def capture_to_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +390,7 @@ def estimate_cost_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Social ------------------------------------------------------------------------------
 
-def _activity_stream(spark: SparkSession, folder: str, max_files: int | None,
+def activity_stream(spark: SparkSession, folder: str, max_files: int | None,
                      lateness: str | None = None) -> DataFrame:
     """Posts, comments and likes as one stream. Each source has a watermark of its own,
     so that event time follows the slowest and none of its rows count as late."""
@@ -412,7 +413,7 @@ def start_post_totals(spark: SparkSession, folder: str, out: str, max_files: int
     ``copy_horizon`` (copies arrive within that span of event time) the ids
     are kept only that long behind the watermark.
     """
-    items = _activity_stream(spark, folder, max_files, copy_horizon)
+    items = activity_stream(spark, folder, max_files, copy_horizon)
     if copy_horizon is None:
         items = items.dropDuplicates(["kind", "item_id"])
     else:
@@ -434,79 +435,3 @@ def post_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "post-totals")
     start_post_totals(spark, folder, out)
     return read_post_totals(spark, out)
-
-
-def start_trending(spark: SparkSession, folder: str, out: str, lateness_s: int = 6 * 3600,
-                   max_files: int | None = None):
-    """Activity per sliding two-day window and post; each window's list is
-    published once, when the window closes.
-
-    Items are de-duplicated within the watermark and counted per window in
-    update mode; the watermark lets Spark drop the state of closed windows.
-    Each batch appends its updated counts to a changelog and records how far
-    event time has advanced (the latest event time seen minus the lateness
-    allowance). Windows whose end passed that point since the previous batch
-    are ranked among the posts known so far and published, once each.
-    """
-    lateness = f"{lateness_s} seconds"
-    items = (_activity_stream(spark, folder, max_files, lateness)
-             .dropDuplicates(["kind", "item_id", "ts"]))
-    counts = (items.groupBy(F.window("ts", "2 days", "1 day").alias("w"), "post_id")
-              .agg(F.count(F.lit(1)).alias("activity"), F.max("ts").alias("_last")))
-    posts_path = f"{folder.rstrip('/')}/posts.parquet"
-    clock_schema = "_batch bigint, closed_until timestamp"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        (batch.select("w", "post_id", "activity").withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(f"{out}/counts"))
-        try:
-            clock = session.read.schema(clock_schema).parquet(f"{out}/clock")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            clock = session.createDataFrame([], clock_schema)
-        before = clock.where(F.col("_batch") < batch_id).agg(F.max("closed_until")).first()[0]
-        last = batch.agg(F.max("_last")).first()[0]
-        now = last - dt.timedelta(seconds=lateness_s) if last is not None else before
-        if before is not None and (now is None or now < before):
-            now = before
-        session.createDataFrame([(batch_id, now)], clock_schema).write.mode("append").parquet(f"{out}/clock")
-        if now is not None:
-            closing = _latest_counts(session, out).where(F.col("w.end") <= F.lit(now))
-            if before is not None:
-                closing = closing.where(F.col("w.end") > F.lit(before))
-            known = session.read.parquet(posts_path).select("post_id")
-            (social.top_per_window(closing.join(known, "post_id", "left_semi"))
-             .withColumn("_batch", F.lit(batch_id).cast("long"))
-             .write.mode("append").parquet(f"{out}/lists"))
-        batch.unpersist()
-
-    return run(counts, f"{out}/checkpoint", "update", publish)
-
-
-def read_published_trending(spark: SparkSession, out: str) -> DataFrame:
-    """The lists published so far, one per closed window."""
-    return (spark.read.parquet(f"{out}/lists")
-            .dropDuplicates(["window_start", "rank"])
-            .select("window_start", "window_end", "rank", "post_id", "activity"))
-
-
-def _latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(f"{out}/counts")
-    last = F.max(F.struct("_batch", "activity")).alias("_r")
-    return log.groupBy("w", "post_id").agg(last).select("w", "post_id", "_r.activity")
-
-
-def read_trending(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    posts = spark.read.parquet(f"{folder.rstrip('/')}/posts.parquet")
-    counts = _latest_counts(spark, out)
-    return social.top_per_window(counts.join(posts.select("post_id"), "post_id", "left_semi"))
-
-
-def trending_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Trending lists published as windows close on the activity streams."""
-    out = new_run_dir(spark, "trending")
-    start_trending(spark, folder, out)
-    return read_trending(spark, folder, out)

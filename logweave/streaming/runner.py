@@ -14,12 +14,15 @@ exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.topics import ENVELOPE
+
 BATCH = "_batch"
 
 
@@ -34,6 +37,49 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path[:-1] + "[t]")
 
 
+def topic_stream(spark: SparkSession, path: str, beside: str = "") -> DataFrame:
+    """Stream a file topic that batches are published to; ``beside`` names columns kept beside the envelope.
+
+    The topic may still be empty, without a folder.
+    """
+    columns = ", ".join(filter(None, [ENVELOPE, beside, "batch bigint"]))
+    return spark.readStream.schema(columns).option("basePath", path).parquet(f"{path}/batch=*")
+
+
+def stage_days(table: DataFrame, path: str, time_column: str = "timestamp") -> list[str]:
+    """Write a table to one folder per UTC day of ``time_column``; returns the days in order.
+
+    A stream can then take an archive as it came, day by day (``day_stream``).
+    """
+    day = F.date_format(F.to_utc_timestamp(time_column, F.current_timezone()), "yyyy-MM-dd")
+    (table.withColumn("day", day).repartitionByRange("day", time_column)
+     .write.partitionBy("day").parquet(path))
+    days = table.sparkSession.read.parquet(path).select(F.col("day").cast("string")).distinct()
+    return sorted(r.day for r in days.collect())  # one row per day
+
+
+def day_stream(spark: SparkSession, path: str, days: Sequence[str]) -> DataFrame:
+    """Stream the given days of a staged table, with their ``day``.
+
+    The checkpoint knows the files it has read, so a query may be started again with
+    further days and goes on from its state.
+    """
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("basePath", path).parquet(f"{path}/day={{{','.join(days)}}}")
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries that start meanwhile keep their state in RocksDB, as keyed state processors need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's updated rows, tagged with its id."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,10 @@
 """Streams fed in several batches, with restarts, equal their batch jobs."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from helpers import at, log, rows, write_table
-from logweave.plans import records, social, votes
-from logweave.streaming import jobs
+from logweave.plans import records, votes
+from logweave.streaming import jobs, trending
 
 
 def test_word_count_survives_restart(spark, workdir):
@@ -54,21 +52,6 @@ def test_colours_that_all_left_within_a_batch_show_zero(spark, workdir):
     assert rows(jobs.read_colour_counts(spark, out), "colour", "count") == [("blue", 0), ("green", 1), ("red", 2)]
 
 
-def test_trending_counts_slower_streams_in_full(spark, workdir):
-    src, out = f"{workdir}/src", f"{workdir}/out"
-    stamp = lambda day: dt.datetime(2025, 3, day, 12, tzinfo=dt.timezone.utc)
-    posts = spark.createDataFrame([(i, stamp(3 + 2 * i)) for i in range(6)], "post_id long, ts timestamp")
-    write_table(posts, src, "posts")
-    write_table(spark.createDataFrame([(1, 0, stamp(4))], "comment_id long, post_id long, ts timestamp"),
-                src, "post_comments")
-    for day in range(3, 8):  # one file per batch, while all posts are read in the first
-        likes = [(10 * day + i, i % 2, stamp(day)) for i in range(4)]
-        write_table(spark.createDataFrame(likes, "like_id long, post_id long, ts timestamp"), src, "post_likes")
-    jobs.start_trending(spark, src, out, max_files=1)
-    columns = ("window_start", "rank", "post_id", "activity")
-    assert rows(jobs.read_trending(spark, src, out), *columns) == rows(social.trending(spark, src), *columns)
-
-
 def test_latest_records_stream_applies_deletes(spark, workdir):
     src, out = f"{workdir}/src", f"{workdir}/out"
     full = log(spark, ["x", "y", None, "z", "w", None], keys=["a", "b", "a", "b", "c", "c"])
@@ -194,7 +177,7 @@ def test_social_streams_equal_batch(spark, workdir):
     likes = spark.createDataFrame([(1, 2, 20, at(10)), (2, 1, 20, at(20)), (2, 1, 20, at(20)),
                                    (3, 3, 21, at(200100))],
                                   "like_id long, post_id long, user_id long, ts timestamp")
-    src, out, out2 = f"{workdir}/src", f"{workdir}/a", f"{workdir}/b"
+    src, out = f"{workdir}/src", f"{workdir}/a"
     # the like of post 2 arrives before post 2 does
     _split_write(posts, src, "posts", "ts", [at(50000)])
     _split_write(comments, src, "post_comments", "ts", [at(0)])
@@ -203,9 +186,8 @@ def test_social_streams_equal_batch(spark, workdir):
     items = social.activity(posts, comments, likes)
     assert rows(jobs.read_post_totals(spark, out), "post_id", "likes", "comments") == \
         rows(social.totals(items), "post_id", "likes", "comments")
-    jobs.start_trending(spark, src, out2, max_files=1)
     cols = ("window_start", "rank", "post_id", "activity")
-    assert rows(jobs.read_trending(spark, src, out2), *cols) == \
+    assert rows(trending.trending_stream(spark, src, max_files=1), *cols) == \
         rows(social.top_per_window(social.windowed_activity(items, posts)), *cols)
 
 
@@ -231,29 +213,6 @@ def test_recommend_and_count_streams_equal_batch(spark, workdir):
     assert rows(jobs.read_record_counts(spark, out2), "key", "count") == [("k", 2)]
 
 
-def test_trending_lists_are_published_once_windows_close(spark, workdir):
-    from logweave.plans import social
-    posts = spark.createDataFrame([(i, 1, at(i * 20000), None) for i in range(1, 20)],
-                                  "post_id long, user_id long, ts timestamp, body string")
-    likes = spark.createDataFrame([(i, 1 + i % 5, 2, at(i * 9000)) for i in range(1, 40)],
-                                  "like_id long, post_id long, user_id long, ts timestamp")
-    comments = spark.createDataFrame([], "comment_id long, post_id long, user_id long, ts timestamp, body string")
-    src, out = f"{workdir}/src", f"{workdir}/out"
-    _split_write(posts, src, "posts", "ts", [at(150000), at(300000)])
-    _split_write(likes, src, "post_likes", "ts", [at(150000), at(300000)])
-    write_table(comments, src, "post_comments")
-    jobs.start_trending(spark, src, out, lateness_s=3600, max_files=1)
-    published = jobs.read_published_trending(spark, out).collect()
-    assert published, "closed windows were published"
-    full = rows(social.top_per_window(social.windowed_activity(
-        social.activity(posts, comments, likes), posts)), "window_start", "rank", "post_id", "activity")
-    last_ts = at(39 * 9000)
-    for r in published:
-        assert r.window_end <= last_ts
-        assert (r.window_start, r.rank, r.post_id, r.activity) in full
-    assert len({(r.window_start, r.rank) for r in published}) == len(published)
-
-
 def test_bounded_copy_horizon_counts_copies_once(spark, workdir):
     src, out = f"{workdir}/src", f"{workdir}/out"
     first = log(spark, ["a b", "b"])
