@@ -17,9 +17,10 @@ from pyspark.sql import SparkSession
 
 from .plans import changes, logs, playback, records, social, taxi, votes, words
 from .session import configure_for_scale
-from .streaming import colour_updates, jobs as streams, trending
+from .streaming import colour_updates, index_totals, jobs as streams, trending
 
-MODULES = [votes, words, records, logs, changes, playback, taxi, social, streams, colour_updates, trending]
+MODULES = [votes, words, records, logs, changes, playback, taxi, social, streams, colour_updates,
+           index_totals, trending]
 
 
 def available_jobs() -> dict:

@@ -36,18 +36,25 @@ def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return dispatched_events(read_table(spark, folder, "feed_capture"))
 
 
+def as_documents(records: DataFrame) -> DataFrame:
+    """Records as documents (id, source), keeping their coordinates."""
+    return records.select(idx.document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
+                          F.col("value").alias("source"), "topic", "partition", "offset")
+
+
 def accepted_documents(records: DataFrame) -> DataFrame:
     """Accepted records as documents (id, source), keeping their coordinates."""
-    return (records.where(is_document(F.col("value")))
-            .select(idx.document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
-                    F.col("value").alias("source"), "topic", "partition", "offset"))
+    return as_documents(records.where(is_document(F.col("value"))))
+
+
+def as_rejects(records: DataFrame) -> DataFrame:
+    """Records that cannot be documents with the first failing rule as reason."""
+    return records.select("topic", "partition", "offset", "value", reject_reason(F.col("value")).alias("reason"))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Records that cannot be documents, with the first failing rule as reason."""
-    return (records.where(~is_document(F.col("value")))
-            .select("topic", "partition", "offset", "value",
-                    reject_reason(F.col("value")).alias("reason")))
+    """Those of the records that cannot be documents, with the first failing rule as reason."""
+    return as_rejects(records.where(~is_document(F.col("value"))))
 
 
 def feed_index(spark: SparkSession, folder: str) -> DataFrame:

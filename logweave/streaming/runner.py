@@ -98,9 +98,11 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
 def run(stream: DataFrame, checkpoint: str, mode: str = "update",
         batch_fn: Callable[[DataFrame, int], None] | None = None,
         file_sink: str | None = None, partition_by: Sequence[str] = (),
-        until_caught_up: bool = True) -> StreamingQuery:
+        until_caught_up: bool = True, name: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; by default process what is there and stop."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    if name is not None:
+        writer = writer.queryName(name)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
     elif file_sink is not None:
