@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import changes, logs, playback, records, social, taxi, votes, words
+from .plans import changes, logs, playback, records, snapshots, social, taxi, votes, words
 from .session import configure_for_scale
 from .streaming import colour_updates, index_totals, jobs as streams, trending
 
-MODULES = [votes, words, records, logs, changes, playback, taxi, social, streams, colour_updates,
+MODULES = [votes, words, records, snapshots, logs, changes, playback, taxi, social, streams, colour_updates,
            index_totals, trending]
 
 
