@@ -8,7 +8,7 @@ ranges that differ. A quiet table therefore costs little more than its digests.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,32 +46,39 @@ def write_snapshots(rows: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("day").parquet(f"{path}/digests"))
 
 
-def _differing(old: DataFrame, new: DataFrame, level: str) -> DataFrame:
-    """Ranges whose digests differ, or that one side lacks."""
-    sides = old.select(level, "rows", "first", "second").unionByName(new.select(level, "rows", "first", "second"))
-    return sides.groupBy(level, "rows", "first", "second").count().where("count = 1").select(level).distinct()
+def _sides(stored: DataFrame, nights: Sequence[tuple[str | None, str]]) -> DataFrame:
+    """Rows of snapshots once for each night that they take part in: ``night``, its new day, and ``is_new``."""
+    sides = [(day, new, day == new) for old, new in nights for day in (old, new) if day is not None]
+    parts = [F.when(F.col("day") == day, F.struct(F.lit(new).alias("night"), F.lit(is_new).alias("is_new")))
+             for day, new, is_new in sides]
+    return (stored.where(F.col("day").isin(sorted({day for day, _, _ in sides})))
+            .select("*", F.explode(F.array_compact(F.array(*parts))).alias("side")).select("*", "side.*"))
 
 
-def changes_between(spark: SparkSession, path: str, old_day: str | None, new_day: str) -> DataFrame:
-    """Keys that differ between two stored snapshots: day, key, change, old_value, new_value.
+def _differing(digests: DataFrame, level: str) -> DataFrame:
+    """Ranges per night whose digests differ, or that one side lacks."""
+    sums = _digest(digests, "night", "is_new", level)
+    return (sums.groupBy("night", level, "rows", "first", "second").count().where("count = 1")
+            .select("night", level).distinct())
 
-    Without ``old_day`` the table was empty before.
+
+def changes_between(spark: SparkSession, path: str, nights: Sequence[tuple[str | None, str]]) -> DataFrame:
+    """Keys that differ between stored snapshots: day, key, change, old_value, new_value.
+
+    ``nights`` are pairs of an old and a new day; without an old day the table was empty
+    before.
     """
-    rows, digests = (read_if_written(spark, f"{path}/{name}", schema)
+    rows, digests = (_sides(read_if_written(spark, f"{path}/{name}", schema), nights)
                      for name, schema in (("rows", SNAPSHOT_SCHEMA), ("digests", DIGEST_SCHEMA)))
-    old, new = (rows.where(F.col("day") == F.lit(day)) for day in (old_day, new_day))
-    if old_day is not None:
-        before, after = (digests.where(F.col("day") == day) for day in (old_day, new_day))
-        wide = [r.wide for r in _differing(_digest(before, "wide"), _digest(after, "wide"), "wide").collect()]
-        if len(wide) < 1 << WIDE_BITS:  # at most that many
-            before, after, old, new = (side.where(F.col("wide").isin(wide)) for side in (before, after, old, new))
-        narrow = _differing(before, after, "narrow")
-        old, new = (side.join(narrow, "narrow", "left_semi") for side in (old, new))
-    both = (old.select("key", F.col("value").alias("old_value"))
-            .join(new.select("key", F.col("value").alias("new_value")), "key", "full"))
+    wide = [r.wide for r in _differing(digests, "wide").select("wide").distinct().collect()]
+    if len(wide) < 1 << WIDE_BITS:  # at most that many
+        rows, digests = (side.where(F.col("wide").isin(wide)) for side in (rows, digests))
+    rows = rows.join(_differing(digests, "narrow"), ["night", "narrow"], "left_semi")
+    values = rows.groupBy("night", "key").agg(F.max(F.when(~F.col("is_new"), F.col("value"))).alias("old_value"),
+                                              F.max(F.when(F.col("is_new"), F.col("value"))).alias("new_value"))
     change = (F.when(F.col("old_value").isNull(), "insert").when(F.col("new_value").isNull(), "delete")
               .when(F.col("old_value") != F.col("new_value"), "update"))
-    return (both.select(F.lit(new_day).cast("date").alias("day"), "key", change.alias("change"), "old_value", "new_value")
+    return (values.select(F.col("night").cast("date").alias("day"), "key", change.alias("change"), "old_value", "new_value")
             .where(F.col("change").isNotNull()))
 
 
@@ -102,7 +109,6 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     write_snapshots(daily_snapshots(read_log(spark, table_path(folder, "record_log"))), out)
     days = sorted(r.day for r in read_if_written(spark, f"{out}/digests", DIGEST_SCHEMA).select("day").distinct().collect())
     if days:
-        nights = [changes_between(spark, out, old, new) for old, new in zip([None, *days], days)]
-        publish_changes(reduce(DataFrame.unionByName, nights), f"{out}/topic", batch=0)
+        publish_changes(changes_between(spark, out, list(zip([None, *days], days))), f"{out}/topic", batch=0)
     topic = read_if_written(spark, f"{out}/topic", f"{ENVELOPE}, day date, change string, old_value string, batch bigint")
     return topic.withColumnRenamed("value", "new_value").select(*CHANGE_COLUMNS)

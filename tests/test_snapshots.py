@@ -10,13 +10,13 @@ def test_quiet_ranges_are_not_read(spark, workdir):
     del later["k11"]
     data = [("2025-03-03", *r) for r in table] + [("2025-03-04", *r) for r in later.items()] + [("2025-03-05", *r) for r in later.items()]
     snapshots.write_snapshots(spark.createDataFrame(data, "day string, key string, value string"), workdir)
-    changes = snapshots.changes_between(spark, workdir, "2025-03-03", "2025-03-04")
+    changes = snapshots.changes_between(spark, workdir, [("2025-03-03", "2025-03-04")])
     assert rows(changes, "key", "change", "old_value", "new_value") == [
         ("k11", "delete", "same", None), ("k7", "update", "same", "new"), ("k9000", "insert", None, "added")]
-    plan = changes._jdf.queryExecution().optimizedPlan().toString()
-    assert "wide" in plan and plan.count("IN (") + plan.count("INSET") + plan.count(" = ") >= 4
-    assert snapshots.changes_between(spark, workdir, "2025-03-04", "2025-03-05").count() == 0
-    assert snapshots.changes_between(spark, workdir, None, "2025-03-05").count() == 5000
+    scans = changes._jdf.queryExecution().executedPlan().toString()
+    assert "In(wide" in scans.split("PushedFilters", 1)[1]
+    assert snapshots.changes_between(spark, workdir, [("2025-03-04", "2025-03-05")]).count() == 0
+    assert snapshots.changes_between(spark, workdir, [(None, "2025-03-05")]).count() == 5000
 
 
 def test_changes_are_published_once_with_null_for_deletes(spark, workdir):
