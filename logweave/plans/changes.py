@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.documents import (is_document, is_whole, json_kind, member, reject_reason,
                                    string_list, typed_member, whole_member)
-from ..session import new_run_dir, read_table, table_path
+from ..functions.mapping import field_mapping
+from ..session import new_run_dir, read_table, stored, table_path
 from ..sources import index as idx, topics
 from ..sources.feeds import dispatched_events
 from ..sources.topics import (ENVELOPE, ENVELOPE_COLUMNS, append_new, assign_positions, distinct_records,
@@ -174,6 +175,42 @@ def hourly_change_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_metrics(events.dropDuplicates(["partition", "offset"]))
 
 
+def size_summaries(events: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """A summary of change sizes per UTC hour: window_start, changes, sketch.
+
+    Sketches (KLL) merge into those of longer periods. Ranks read from one are off by
+    about 2 / ``accuracy`` at most; a sketch of up to ``accuracy`` sizes is exact.
+    """
+    size = F.abs(F.try_subtract("size_new", "size_old"))
+    return (events.where(F.col("at").isNotNull()).select("at", size.alias("size")).where(F.col("size").isNotNull())
+            .groupBy(F.window("at", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.kll_sketch_agg_bigint("size", F.lit(accuracy)).alias("sketch"))
+            .select(F.col("w.start").alias("window_start"), "changes", "sketch"))
+
+
+def merged_summaries(summaries: DataFrame, length: str) -> DataFrame:
+    """Summaries of longer periods, for example ``"1 day"``, from those of shorter ones."""
+    return (summaries.groupBy(F.window("window_start", length).alias("w"))
+            .agg(F.sum("changes").alias("changes"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+            .select(F.col("w.start").alias("window_start"), "changes", "sketch"))
+
+
+def change_size_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How large typical and extreme changes are, per UTC hour and day, from stored hourly summaries."""
+    events = typed_events(accepted_documents(_records(spark, folder))).select("at", "size_old", "size_new")
+    hours = stored(size_summaries(events), "change-sizes")
+    periods = hours.withColumn("period", F.lit("hour")).unionByName(
+        merged_summaries(hours, "1 day").withColumn("period", F.lit("day")))
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return periods.select("period", "window_start", "changes", *(
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name) for name, share in shares.items()))
+
+
+def index_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the indexed documents at any depth, with the one type that fits all its values."""
+    return field_mapping(accepted_documents(_records(spark, folder)))
+
+
 def publish_events(events: DataFrame, path: str, topic: str = "change-feed",
                    partitions: int = 16) -> DataFrame:
     """Append ingested payloads unkeyed and unchanged to the change topic.

@@ -208,3 +208,25 @@ def publish_recommendations(recs: DataFrame, path: str, partitions: int = 16) ->
 def store_figures(figures: DataFrame, path: str) -> None:
     """Store recommendation figures in the analysis table."""
     figures.write.mode("overwrite").parquet(path)
+
+
+def audience_by_minute(pings: DataFrame) -> DataFrame:
+    """Viewers of each minute of a video, and those whose last ping is there.
+
+    Both figures come from one row per viewer, video and minute, so a viewer's many pings
+    and a popular video's are reduced within tasks first. The last ping has the greatest
+    seq, then the greatest ping_id. Pings without a place in the video are ignored.
+    """
+    place = F.col("position_s")
+    minutes = (pings.where((place >= 0) & (place < float("inf")))  # NaN is greater than infinity
+               .groupBy("video_id", "user_id", F.floor(place / 60).alias("minute"))
+               .agg(F.max(F.struct("seq", "ping_id")).alias("last")))
+    stops = minutes.groupBy("video_id", "user_id").agg(F.max_by("minute", "last").alias("minute"))
+    figures = (minutes.select("video_id", "minute", F.lit(1).alias("viewers"), F.lit(0).alias("stopped"))
+               .unionByName(stops.select("video_id", "minute", F.lit(0).alias("viewers"), F.lit(1).alias("stopped"))))
+    return figures.groupBy("video_id", "minute").agg(F.sum("viewers").alias("viewers"), F.sum("stopped").alias("stopped"))
+
+
+def viewer_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    """How each video's audience shrinks minute by minute, and where viewers stop watching."""
+    return stored(audience_by_minute(read_table(spark, folder, "playback_pings")), "viewer-dropoff")
