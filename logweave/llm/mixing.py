@@ -13,6 +13,7 @@ Steps are scaled by the domains' overlap, which makes a few of them enough.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from logweave.llm.arrow import id_types, texts_of
 from logweave.llm.ngrams import OTHER_WORD, class_counts, log_shares, trigrams
-from logweave.llm.rows import text_mark
+from logweave.llm.rows import text_mark, whole_row
 from logweave.llm.token_counts import byte_bpe, tokenizer_path
 from logweave.session import read_table, stored
 
 WINDOW = 256
+LOG = logging.getLogger(__name__)
 
 
 def posteriors(text: str, log_likelihood: np.ndarray, log_prior: np.ndarray) -> np.ndarray:
@@ -80,8 +82,11 @@ def shares_of(batch: pa.RecordBatch, domains: int) -> np.ndarray:
 
 
 def fit_steps(members: DataFrame, targets: np.ndarray, least: float, close: float = 1e-4,
-              most_steps: int = 30) -> list[np.ndarray]:
-    """Gradient steps after which expected domain tokens match ``targets`` as closely as can be."""
+              most_steps: int = 100) -> tuple[list[np.ndarray], float]:
+    """Gradient steps after which expected domain tokens match ``targets`` as closely as can be.
+
+    Also gives the share of all tokens by which they miss the targets.
+    """
     size, steps, before = len(targets), [], np.inf
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +107,13 @@ def fit_steps(members: DataFrame, targets: np.ndarray, least: float, close: floa
         missing = targets - total[0]
         error = float(np.abs(missing).sum() / max(targets.sum(), 1))
         if error < close or error > 0.999 * before or len(steps) == most_steps:
-            return steps
+            return steps, error
         before = error
         steps = [*steps, np.linalg.lstsq(total[1:], missing, rcond=1e-9)[0]]
 
 
 def mix(documents: DataFrame, tokenizer: str, domain: str = "lang", weights: dict[str, float] | None = None,
-        smoothing: float = 0.7, least: float = 1.0, most_labels: int = 20_000) -> DataFrame:
+        smoothing: float = 0.7, least: float | None = None, most_labels: int = 20_000) -> DataFrame:
     """One row per document: doc_id, mark, n_tokens, domains (name to posterior), rate, copies.
 
     The column ``domain`` names the domain of labelled rows; about ``most_labels`` of
@@ -116,7 +121,9 @@ def mix(documents: DataFrame, tokenizer: str, domain: str = "lang", weights: dic
     ``weights`` are the domains' target shares of all tokens, each of a domain with
     labelled rows; by default each domain's share raised to ``smoothing``, which lifts
     small domains. The mixture is as large as it must be for the most plentiful domain
-    to be used once. No document is used less than ``least`` times.
+    to be used once. No document is used less than ``least`` times: by default once, or
+    where ``weights`` are given, not at all, so that any weights can be met. How far the
+    result is from them is logged, as a warning from a hundredth of all tokens on.
 
     copies is the rate rounded up or down at random, by a hash of id and text, so
     that its mean is the rate. Null and empty texts have no tokens and the average
@@ -144,7 +151,9 @@ def mix(documents: DataFrame, tokenizer: str, domain: str = "lang", weights: dic
     wanted = wanted / (wanted.sum() or 1)
     used = wanted > 0
     targets = wanted * (available[used] / wanted[used]).max(initial=0)
-    steps = fit_steps(members, targets, least)
+    least = (0.0 if weights else 1.0) if least is None else least
+    steps, error = fit_steps(members, targets, least)
+    LOG.log(logging.WARNING if weights and error > 0.01 else logging.INFO, "the mixture misses its targets by %.2f%% of all tokens", 100 * error)
     kind = id_types(members, "doc_id")[0]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +169,11 @@ def mix(documents: DataFrame, tokenizer: str, domain: str = "lang", weights: dic
 
 def mixed_documents(documents: DataFrame, tokenizer: str, **options) -> DataFrame:
     """The documents, each row as often as the mixture uses it, with all their columns."""
-    names = documents.columns
-    copies = mix(documents, tokenizer, **options).groupBy("doc_id", "mark").agg(F.max("copies").alias("_copies"))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "_copies")
-    joined = documents.withColumn("_text", text_mark()).join(
-        copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_mark")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).where(
-        "_copies > 0").select(*(documents[n] for n in names))
+    copies = (mix(documents, tokenizer, **options).groupBy(F.col("doc_id").alias("mixed_id"), F.col("mark").alias("mixed_mark"))
+              .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = documents.select(whole_row(documents), F.col("doc_id").alias("id"), text_mark().alias("mark"))
+    return (rows.join(copies, F.col("id").eqNullSafe(F.col("mixed_id")) & (F.col("mark") == F.col("mixed_mark")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,18 +13,21 @@ def text_mark(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def whole_row(table: DataFrame) -> Column:
+    """All columns of a table in one, ``row``, so that their names clash with no others."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in table.columns)).alias("row")
+
+
 def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``documents`` named in ``kept`` (doc_id, mark), each once, with all their columns.
 
     Null ids match null ids. Rows that agree in id and text count as one row.
     """
-    names = documents.columns
-    keys = ["_no_id", "_id", "_mark"]
-    left = documents.select(*names, F.col("doc_id").isNull().alias(keys[0]),
-                            F.coalesce("doc_id", F.lit(0)).alias(keys[1]), text_mark().alias(keys[2]))
-    right = kept.select(F.col("doc_id").isNull().alias(keys[0]), F.coalesce("doc_id", F.lit(0)).alias(keys[1]),
-                        F.col("mark").alias(keys[2]))
-    return left.join(right, keys, "left_semi").dropDuplicates(keys).select(*names)
+    keys = ["no_id", "id", "mark"]
+    left = documents.select(whole_row(documents), F.col("doc_id").isNull().alias("no_id"),
+                            F.coalesce("doc_id", F.lit(0)).alias("id"), text_mark().alias("mark"))
+    right = kept.select(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "mark")
+    return left.join(right, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def join_hot(rows: DataFrame, values: DataFrame, key: str, spread: tuple[str, ...] = ("doc_id", "mark")) -> DataFrame:

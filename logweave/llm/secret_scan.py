@@ -15,6 +15,7 @@ expected to be random after all. The rest are reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,25 +37,60 @@ ALPHABETS = {"[0-9]+": digits, "[0-9a-f]+|[0-9A-F]+": digits + "abcdef",
              "[a-z2-7]+|[A-Z2-7]+": ascii_lowercase + "234567", "[a-z0-9]+|[A-Z0-9]+": ascii_lowercase + digits,
              "[A-Za-z0-9]+": ascii_uppercase + ascii_lowercase + digits}
 BASE64 = ascii_uppercase + ascii_lowercase + digits + "+/"
+MATCHES = 128  # whose places are added up together
 STEPS_PER_BIT, MOST_BITS = 4, 100  # resolution and range of p-values, as negative powers of two
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there, even within loops."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(spans: Column) -> Column:
+    """An array in blocks of ``MATCHES``; the last may be empty."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(spans) / MATCHES).cast("int")),
+                       lambda i: F.slice(spans, i * MATCHES + 1, F.lit(MATCHES)))
+
+
+def clear_of(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``; both by start. Blocks are first compared as a whole."""
+    def clear(block: Column) -> Column:
+        near = F.filter(others, lambda o: (o["start"] < F.element_at(block, -1)["end"]) & (F.get(block, 0)["start"] < o["end"]))
+        return once(near, lambda near: F.filter(block, lambda s: ~F.exists(
+            near, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))))
+
+    return F.flatten(F.transform(F.filter(in_blocks(spans), lambda block: F.size(block) > 0), clear))
+
+
 def found(pattern: str, text: str = "text") -> Column:
     """Leftmost non-overlapping matches with their places: array of (start, end, value), in characters.
 
-    The patterns look at nothing outside a match, so each match is the first place
-    after the one before it at which its string occurs.
+    A match's place follows from the lengths of all gaps and matches before it. These are
+    added up within blocks of matches and then over blocks, which keeps texts with very
+    many matches cheap.
     """
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def place(done: Column, value: Column) -> Column:
-        start = F.call_function("locate", value, F.col(text), done["at"] + 1) - 1
-        end = (start + F.length(value)).cast("int")
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(
-            F.struct(start.cast("int").alias("start"), end.alias("end"), value.alias("value")))).alias("spans"))
-
-    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda done: done["spans"])
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.zip_with(matches, F.split(text, pattern, -1), lambda value, gap: F.struct(
+        value.alias("value"), F.length(gap).alias("gap"), F.length(value).alias("length")))
+    parts = F.filter(parts, lambda part: part["value"].isNotNull())  # a last gap has no match after it
+
+    def within(block: Column) -> Column:
+        """Length of a block, and its spans counted from its beginning."""
+        empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+        return F.aggregate(block, F.struct(F.lit(0).alias("at"), empty.alias("spans")), lambda done, part: F.struct(
+            (done["at"] + part["gap"] + part["length"]).alias("at"), F.concat(done["spans"], F.array(F.struct(
+                (done["at"] + part["gap"]).alias("start"), (done["at"] + part["gap"] + part["length"]).alias("end"),
+                part["value"].alias("value")))).alias("spans")))
+
+    def shifted(done: Column, block: Column) -> Column:
+        spans = F.transform(block["spans"], lambda span: F.struct(
+            (span["start"] + done["at"]).alias("start"), (span["end"] + done["at"]).alias("end"), span["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(spans)).alias("blocks"))
+
+    blocks = once(parts, lambda parts: F.transform(in_blocks(parts), within))
+    none = F.array().cast("array<array<struct<start:int,end:int,value:string>>>")
+    return F.flatten(F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("blocks")), shifted,
+                                 lambda done: done["blocks"]))
 
 
 def of_kind(spans: Column, kind: int) -> Column:
@@ -145,8 +181,8 @@ def scan_secrets(documents: DataFrame, share: float = 0.01) -> DataFrame:
     limits = dismissals(scanned, share)
     least = F.lit(MOST_BITS * STEPS_PER_BIT + 1)
     limit = F.create_map(*(F.lit(x) for item in limits.items() for x in item)) if limits else None
-    random = F.filter("coded", lambda s: (s["bits"] < (F.coalesce(limit[s["band"]], least) if limits else least))
-                      & ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    random = F.filter("coded", lambda s: s["bits"] < (F.coalesce(limit[s["band"]], least) if limits else least))
+    random = once(random, lambda random: clear_of(random, F.col("known")))
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
     return scanned.select("doc_id", F.array_sort(F.concat("known", of_kind(random, 3)), order).alias("spans"))
 

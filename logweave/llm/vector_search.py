@@ -10,7 +10,9 @@ partial distance is too large for a place among the nearest found so far. What i
 left is ranked by exact inner products of the original vectors.
 
 Largest inner product becomes smallest distance when every vector gets one more
-component that brings it to the length of the longest.
+component that brings it to the length of the longest. A few very long vectors would
+make all others look alike, so vectors are parted into bands of similar length, each
+with its own lists.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ COLUMNS = 16  # dimensions in a block
 DOUBT = 2.1  # of the hypothesis test; larger abandons later
 BLOCK = 8192  # vectors of a list, or queries, that a task takes at once
 LIST, MOST_LISTS = 2048, 4096
+BANDS = 8  # of lengths, each down to 0.7 of the one before; the last has all shorter vectors
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -81,7 +84,8 @@ def scan(query: np.ndarray, columns: list[np.ndarray], nearest: int) -> np.ndarr
     first = min(size, 4 * nearest)  # read whole, for a first bound
     known = sum(((block[:, :first] - query[i * COLUMNS:i * COLUMNS + len(block), None]) ** 2).sum(axis=0)
                 for i, block in enumerate(columns))
-    bound = np.partition(known, nearest - 1)[nearest - 1]
+    best = np.argpartition(known, nearest - 1)[:nearest]  # these stay, whatever the test says
+    bound = known[best].max()
     partial, seen = np.zeros(size), 0
     for i, block in enumerate(columns):
         part = block if len(at) == size else block[:, at]
@@ -90,7 +94,7 @@ def scan(query: np.ndarray, columns: list[np.ndarray], nearest: int) -> np.ndarr
         slack = (1 + DOUBT / np.sqrt(seen)) ** 2 * seen / total if seen < total else 1
         left = partial <= bound * slack + 1e-9
         at, partial = at[left], partial[left]
-    return at
+    return np.union1d(at, best)
 
 
 def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: float = 0.97,
@@ -101,40 +105,52 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: fl
     inner product in double precision; ties go to the smaller vec_id. Vectors that
     are null, zero, of another length than most, or hold null or non-finite components take no part.
 
-    At most ``sample`` vectors fit the lists, one per 2,048 vectors and 4,096 at most. A
-    query reads as many lists as hold the share ``recall`` of true neighbours in the
+    At most ``sample`` vectors fit the lists, one per 2,048 vectors and 4,096 at most in
+    each band of lengths. A query reads as many lists of each band as hold the share ``recall`` of true neighbours in the
     sample, and more where these hold few vectors. With fewer vectors than
     ``nearest``, all are found.
     """
     spark = vectors.sparkSession
     good = vectors.where(usable()).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    lengths = good.groupBy(F.size("embedding").alias("length")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.aggregate("embedding", F.lit(0.0), lambda t, x: t + x * x)).alias("top"))
+    good = good.withColumn("square", F.aggregate("embedding", F.lit(0.0), lambda t, x: t + x * x))
+    lengths = good.groupBy(F.size("embedding").alias("length")).agg(F.count(F.lit(1)).alias("rows"), F.max("square").alias("top"))
     shape = lengths.orderBy(F.desc("rows"), "length").first()
     if shape is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, rows, longest = shape
-    good = good.where(F.size("embedding") == size)
+    good = good.where(F.size("embedding") == size).withColumn(
+        "band", F.least(F.floor(F.log2(longest / F.col("square"))), F.lit(BANDS - 1)).cast("int"))
     asked = queries.where(usable()).where(F.size("embedding") == size).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
-    def lengthened(values: pd.Series, query: bool = False) -> np.ndarray:
+    def lengthened(values: pd.Series, top: float | None = None) -> np.ndarray:
+        """Vectors brought to the squared length ``top``; queries, without one, stay as long as they are."""
         data = np.array(values.tolist()).reshape(-1, size)
-        rest = np.zeros(len(data)) if query else np.sqrt(np.maximum(longest - (data ** 2).sum(axis=1), 0))
+        rest = np.zeros(len(data)) if top is None else np.sqrt(np.maximum(top - (data ** 2).sum(axis=1), 0))
         return np.column_stack([data, rest])
 
-    some = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()  # bounded by ``sample``
-    fitted = lengthened(some["embedding"])
-    lists = max(1, min(MOST_LISTS, rows // LIST, len(some)))
-    centroids = centroids_of(fitted, lists)
-    probes = probes_for(fitted, centroids, nearest, recall)
+    bands = sorted(good.groupBy("band").agg(F.max("square").alias("top"), F.count(F.lit(1)).alias("rows")).collect())
+    tops, centroids, probes, first = {}, {}, {}, {}
+    lists = 0
+    for band, top, members in bands:  # at most BANDS
+        some = (good.where(F.col("band") == band).orderBy(F.xxhash64("vec_id"), "vec_id")
+                .limit(max(1, sample // len(bands))).toPandas())  # bounded by ``sample``
+        fitted = lengthened(some["embedding"], top)
+        tops[band], first[band] = top, lists
+        centroids[band] = centroids_of(fitted, max(1, min(MOST_LISTS, members // LIST, len(some))))
+        probes[band] = probes_for(fitted, centroids[band], nearest, recall)
+        lists += len(centroids[band])
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(size + 1, size + 1)))[0]
 
     @F.pandas_udf("int")
-    def list_of(embedding: pd.Series) -> pd.Series:
-        return pd.Series(nearest_lists(lengthened(embedding), centroids, 1)[:, 0])
-
-    indexed = stored(good.withColumn("list", list_of("embedding")), "vector-lists")
+    def list_of(embedding: pd.Series, band: pd.Series) -> pd.Series:
+        places = pd.Series(0, index=embedding.index)
+        for b in band.unique():
+            mine = band == b
+            places[mine] = first[b] + nearest_lists(lengthened(embedding[mine], tops[b]), centroids[b], 1)[:, 0]
+        return places
+
+    indexed = stored(good.withColumn("list", list_of("embedding", "band")).drop("square"), "vector-lists")
     held = np.zeros(lists, np.int64)
     for place, count in indexed.groupBy("list").count().collect():  # one row per list
         held[place] = count
@@ -143,15 +159,19 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: fl
 
     @F.pandas_udf("array<int>")
     def lists_for(embedding: pd.Series) -> pd.Series:
-        order = nearest_lists(lengthened(embedding, query=True), centroids, lists)
-        before = np.cumsum(held[order], axis=1) - held[order]
-        read = (np.arange(lists) < probes) | (before < enough)
-        return pd.Series([row[keep & (held[row] > 0)] for row, keep in zip(order, read)])
+        questions, read = lengthened(embedding), []
+        for band in centroids:
+            order = first[band] + nearest_lists(questions, centroids[band], len(centroids[band])).astype(int)
+            before = np.cumsum(held[order], axis=1) - held[order]
+            keep = ((np.arange(order.shape[1]) < probes[band]) | (before < enough)) & (held[order] > 0)
+            read.append([row[kept] for row, kept in zip(order, keep)])
+        return pd.Series([np.concatenate(parts) for parts in zip(*read)])
 
     # A list's vectors are dealt over blocks; queries meet each block of the lists they read.
     number = F.array(*(F.lit(int(b)) for b in blocks))
     dealt = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), number[F.col("list")]).cast("int"))
-    turns = int(asked.count() * min(1.0, probes / lists) // BLOCK) + 1
+    share = max(min(1.0, probes[band] / len(centroids[band])) for band in centroids)
+    turns = int(asked.count() * share // BLOCK) + 1
     dealt = dealt.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
     asked = (asked.withColumn("list", F.explode(lists_for("embedding")))
              .withColumn("block", F.explode(F.sequence(F.lit(0), number[F.col("list")] - 1)))
@@ -163,9 +183,9 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: fl
             candidates = candidates.sort_values("vec_id")
             ids = candidates["vec_id"].to_numpy()
             plain = np.array(candidates["embedding"].tolist())
-            rotated = np.ascontiguousarray((lengthened(candidates["embedding"]) @ rotation).T)
+            rotated = np.ascontiguousarray((lengthened(candidates["embedding"], tops[candidates["band"].iloc[0]]) @ rotation).T)
             columns = [rotated[i:i + COLUMNS] for i in range(0, size + 1, COLUMNS)]
-            turned = lengthened(questions["embedding"], query=True) @ rotation
+            turned = lengthened(questions["embedding"]) @ rotation
             for query_id, vector, query in zip(questions["vec_id"], questions["embedding"], turned):
                 at = scan(query, columns, nearest + 1)  # one more, as the query may find itself
                 at = at[ids[at] != query_id]

@@ -49,7 +49,7 @@ def test_quality_without_labels_or_documents(spark, corpus):
 
 
 def test_mixture_meets_its_targets(corpus, tokenizer):
-    rows = mix(corpus, tokenizer, weights={"de": 0.5, "en": 0.5}).collect()
+    rows = mix(corpus, tokenizer, weights={"de": 0.5, "en": 0.5}, least=1.0).collect()
     assert len(rows) == 604
     tokens = Counter()
     for r in rows:
@@ -61,11 +61,28 @@ def test_mixture_meets_its_targets(corpus, tokenizer):
     right = [max(r.domains, key=r.domains.get) == ("de" if r.doc_id % 4 == 0 else "en")
              for r in rows if r.doc_id and 1 < r.doc_id < 600 and r.doc_id % 5]
     assert sum(right) / len(right) > 0.98
-    mixed = mixed_documents(corpus, tokenizer, weights={"de": 0.5, "en": 0.5})
+    mixed = mixed_documents(corpus, tokenizer, weights={"de": 0.5, "en": 0.5}, least=1.0)
     assert mixed.columns == corpus.columns
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_any_weights_are_met(spark, tokenizer, caplog):
+    random.seed(21)
+    words = {"en": ENGLISH, "de": GERMAN, "xx": [w[::-1] + "q" for w in GERMAN]}
+    rows = [(i, " ".join(random.choices(words[lang], k=random.randint(50, 100))), lang, i, i, i)
+            for i, lang in enumerate(random.choices([*words], [5, 3, 1], k=600))]
+    rows += [(9000, "the and of " * 100_000, "en", 0, 0, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, _id long, _copies long, id long")
+    for weights in ({"en": 0.2, "de": 0.2, "xx": 0.6}, {"en": 0.3, "de": 0.7}, {"xx": 1.0}):
+        tokens = Counter()
+        for r in mix(table, tokenizer, weights=weights).collect():
+            for name, share in r.domains.items():
+                tokens[name] += r.n_tokens * r.rate * share
+        assert all(abs(tokens[name] / sum(tokens.values()) - weights.get(name, 0)) < 0.01 for name in words)
+    only = mixed_documents(table, tokenizer, weights={"xx": 1.0})
+    assert only.columns == table.columns and {r.lang for r in only.select("lang").distinct().collect()} == {"xx"}
+
+
 def test_rare_domains_take_part(spark, tokenizer):
     random.seed(13)
     rows = [(i, " ".join(random.choices(ENGLISH, k=50)), "en") for i in range(2000)]

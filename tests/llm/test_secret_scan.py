@@ -2,7 +2,9 @@
 
 import base64
 import random
+import hashlib
 import re
+import time
 
 from logweave.llm.secret_scan import KINDS, scan_secrets
 
@@ -65,3 +67,16 @@ def test_random_keys_of_every_encoding_are_found(spark):
 
 def test_empty_table(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string, spans string")).count() == 0
+
+
+def test_texts_with_very_many_matches_take_seconds(spark):
+    """Checksum lines, made up here."""
+    lines = [f"{hashlib.sha256(str(i).encode()).hexdigest()}  ä/file-{i}" for i in range(20_000)]
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    began = time.monotonic()
+    spans = scan_secrets(table).first().spans
+    assert time.monotonic() - began < 60
+    at = 0
+    for line, span in zip(lines, [s for s in spans if s.kind == 2], strict=True):
+        assert (span.start, span.end) == (at, at + 64)
+        at += len(line) + 1

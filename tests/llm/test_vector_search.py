@@ -44,6 +44,29 @@ def test_recall_on_clusters_of_differing_length(spark):
     assert hits / (10 * len(want)) > 0.95
 
 
+def test_a_few_long_vectors_spoil_nothing(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(9000, 16))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    data[::450] *= 3
+    rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(data)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    got = defaultdict(set)
+    for r in search(table, table.where("vec_id % 50 = 0")).collect():
+        got[r.query_id].add(r.vec_id)
+    want = brute_force(rows, range(0, 9000, 50), 20)
+    assert all(len(got[query]) == 20 for query in want)
+    assert sum(len(got[query] & {i for i, _ in best}) for query, best in want.items()) / (20 * len(want)) > 0.9
+
+
+def test_every_query_finds_enough(spark):
+    for seed in range(3):
+        data = np.random.default_rng(seed).normal(size=(60, 256))
+        table = spark.createDataFrame([(i, [float(x) for x in v], 0) for i, v in enumerate(data)], SCHEMA)
+        counts = search(table, table).groupBy("query_id").count().collect()
+        assert len(counts) == 60 and {r["count"] for r in counts} == {20}
+
+
 def test_few_vectors_are_all_found(spark):
     rows = [(20 * i, [1.0, float(i % 3)], 0) for i in range(7)]
     table = spark.createDataFrame(rows, SCHEMA)
