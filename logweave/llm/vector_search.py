@@ -72,27 +72,31 @@ def probes_for(sample: np.ndarray, centroids: np.ndarray, nearest: int, recall:
     return int(np.quantile(np.take_along_axis(place, own[true], axis=1), recall, method="higher")) + 1
 
 
-def scan(query: np.ndarray, columns: list[np.ndarray], nearest: int) -> np.ndarray:
+def scan(query: np.ndarray, columns: list[np.ndarray], squares: list[np.ndarray], nearest: int) -> np.ndarray:
     """Positions of the candidates that may be among the ``nearest`` of a list.
 
-    ``columns`` holds the rotated candidates in blocks of dimensions, (dimensions, candidates).
+    ``columns`` holds the rotated candidates in blocks of dimensions, (dimensions, candidates),
+    and ``squares`` the squared length of each candidate's part in each block.
     """
+    parts = [query[i:i + COLUMNS] for i in range(0, len(query), COLUMNS)]
+    own = [part @ part for part in parts]
+    rounding = 1e-12 * (sum(own) + sum(square[0] for square in squares))  # candidates of a list are equally long
     size, total = columns[0].shape[1], len(query)
     at = np.arange(size)
     if size <= nearest:
         return at
     first = min(size, 4 * nearest)  # read whole, for a first bound
-    known = sum(((block[:, :first] - query[i * COLUMNS:i * COLUMNS + len(block), None]) ** 2).sum(axis=0)
-                for i, block in enumerate(columns))
+    known = sum(square[:first] - 2 * (part @ block[:, :first]) + length
+                for part, block, square, length in zip(parts, columns, squares, own))
     best = np.argpartition(known, nearest - 1)[:nearest]  # these stay, whatever the test says
     bound = known[best].max()
     partial, seen = np.zeros(size), 0
     for i, block in enumerate(columns):
-        part = block if len(at) == size else block[:, at]
-        partial += ((part - query[i * COLUMNS:i * COLUMNS + len(block), None]) ** 2).sum(axis=0)
+        some, square = (block, squares[i]) if len(at) == size else (block[:, at], squares[i][at])
+        partial += square - 2 * (parts[i] @ some) + own[i]
         seen += len(block)
         slack = (1 + DOUBT / np.sqrt(seen)) ** 2 * seen / total if seen < total else 1
-        left = partial <= bound * slack + 1e-9
+        left = partial <= bound * slack + rounding
         at, partial = at[left], partial[left]
     return np.union1d(at, best)
 
@@ -185,9 +189,10 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: fl
             plain = np.array(candidates["embedding"].tolist())
             rotated = np.ascontiguousarray((lengthened(candidates["embedding"], tops[candidates["band"].iloc[0]]) @ rotation).T)
             columns = [rotated[i:i + COLUMNS] for i in range(0, size + 1, COLUMNS)]
+            squares = [(block ** 2).sum(axis=0) for block in columns]
             turned = lengthened(questions["embedding"]) @ rotation
             for query_id, vector, query in zip(questions["vec_id"], questions["embedding"], turned):
-                at = scan(query, columns, nearest + 1)  # one more, as the query may find itself
+                at = scan(query, columns, squares, nearest + 1)  # one more, as the query may find itself
                 at = at[ids[at] != query_id]
                 scores = (plain[at] * np.asarray(vector)).sum(axis=1)
                 best = np.argsort(-scores, kind="stable")[:nearest]
