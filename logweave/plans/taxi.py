@@ -10,7 +10,7 @@ exact time and distance tests filter the candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
@@ -35,30 +35,43 @@ def _hour(ts: str):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS)).cast("long")
 
 
-def candidates(riders: DataFrame, taxis: DataFrame, radius: int = RADIUS_M,
-               reach_s: int = REACH_SECONDS) -> DataFrame:
-    """Every (rider ping, taxi ping) within reach: distance <= radius, taxi ts in [t - reach, t]."""
-    if reach_s > 3600:
-        raise ValueError("the hour bucket covers a reach of at most one hour")
-    taxi_keys = _located(taxis).select(
+def _taxi_cells(taxis: DataFrame, radius: int) -> DataFrame:
+    return _located(taxis).select(
         "taxi_id", F.col("ts").alias("taxi_ts"), F.col("x").alias("tx"), F.col("y").alias("ty"),
         _cell("x", radius).alias("cx"), _cell("y", radius).alias("cy"), _hour("ts").alias("h"))
+
+
+def _probes(riders: DataFrame, radius: int) -> DataFrame:
+    """Each rider ping once for every cell and hour in which a taxi may be within reach."""
     near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dh).alias("dh"))
                      for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dh in (-1, 0)])
-    probes = (_located(riders)
-              .select("ping_id", "rider_id", "ts", "x", "y",
-                      _cell("x", radius).alias("rcx"), _cell("y", radius).alias("rcy"),
-                      _hour("ts").alias("rh"), F.explode(near).alias("o"))
-              .select("ping_id", "rider_id", "ts", "x", "y",
-                      (F.col("rcx") + F.col("o.dx")).alias("cx"),
-                      (F.col("rcy") + F.col("o.dy")).alias("cy"),
-                      (F.col("rh") + F.col("o.dh")).alias("h")))
-    joined = probes.join(taxi_keys, ["cx", "cy", "h"])
-    distance = (F.abs(F.col("x") - F.col("tx")) + F.abs(F.col("y") - F.col("ty"))).cast("long")
-    return (joined.withColumn("distance_m", distance)
-            .where((F.col("distance_m") <= radius)
-                   & (F.col("taxi_ts") <= F.col("ts"))
-                   & (F.col("taxi_ts") >= F.col("ts") - F.expr(f"INTERVAL {reach_s} SECONDS"))))
+    return (_located(riders)
+            .select("ping_id", "rider_id", "ts", "x", "y",
+                    _cell("x", radius).alias("rcx"), _cell("y", radius).alias("rcy"),
+                    _hour("ts").alias("rh"), F.explode(near).alias("o"))
+            .select("ping_id", "rider_id", "ts", "x", "y",
+                    (F.col("rcx") + F.col("o.dx")).alias("cx"),
+                    (F.col("rcy") + F.col("o.dy")).alias("cy"),
+                    (F.col("rh") + F.col("o.dh")).alias("h")))
+
+
+def _distance() -> Column:
+    return (F.abs(F.col("x") - F.col("tx")) + F.abs(F.col("y") - F.col("ty"))).cast("long")
+
+
+def _seen_lately(reach_s: int) -> Column:
+    if reach_s > 3600:
+        raise ValueError("the hour bucket covers a reach of at most one hour")
+    return ((F.col("taxi_ts") <= F.col("ts"))
+            & (F.col("taxi_ts") >= F.col("ts") - F.expr(f"INTERVAL {reach_s} SECONDS")))
+
+
+def candidates(riders: DataFrame, taxis: DataFrame, radius: int = RADIUS_M,
+               reach_s: int = REACH_SECONDS) -> DataFrame:
+    """Every (rider ping, taxi ping) within reach: distance <= radius, taxi ts in [t - reach, t]."""
+    joined = _probes(riders, radius).join(_taxi_cells(taxis, radius), ["cx", "cy", "h"])
+    return (joined.withColumn("distance_m", _distance())
+            .where((F.col("distance_m") <= radius) & _seen_lately(reach_s)))
 
 
 def nearest_quotes(pairs: DataFrame) -> DataFrame:
@@ -78,6 +91,47 @@ def estimate_cost(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_quotes(candidates(riders, taxis))
 
 
+def served_requests(riders: DataFrame, taxis: DataFrame, radius: int = RADIUS_M,
+                    reach_s: int = REACH_SECONDS) -> DataFrame:
+    """Rider pings that get a quote, each up to 18 times.
+
+    A semi-join stops at the first taxi in a cell, so crowded squares don't pair all
+    their riders with all their taxis.
+    """
+    cells = _taxi_cells(taxis, radius).select("taxi_ts", "tx", "ty", *(F.col(c).alias(f"taxi_{c}") for c in ("cx", "cy", "h")))
+    same_cell = (F.col("cx") == F.col("taxi_cx")) & (F.col("cy") == F.col("taxi_cy")) & (F.col("h") == F.col("taxi_h"))
+    return _probes(riders, radius).join(
+        cells, same_cell & (_distance() <= radius) & _seen_lately(reach_s), "left_semi")
+
+
+def supply_gaps(riders: DataFrame, taxis: DataFrame, square: int = 3000) -> DataFrame:
+    """Per UTC hour and square of ``square`` metres: requests, those without a quote, and free taxis.
+
+    Squares with neither a request nor a free taxi have no row. Repeated pings count once;
+    pings without a place are ignored.
+    """
+    place = [_hour("ts").alias("h"), _cell("x", square).alias("square_x"), _cell("y", square).alias("square_y")]
+    names = ["h", "square_x", "square_y"]
+    zero = F.lit(0).cast("long")
+    asked = (_located(riders).select("ping_id", *place, F.lit(False).alias("served"))
+             .unionByName(served_requests(riders, taxis).select("ping_id", *place, F.lit(True).alias("served")))
+             .groupBy("ping_id", *names).agg(F.max("served").alias("served"))
+             .groupBy(*names).agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("served")).alias("unserved"))
+             .withColumn("free_taxis", zero))
+    free = (_located(taxis).where("status = 'free'").select("taxi_id", *place).distinct()
+            .groupBy(*names).agg(F.count("taxi_id").alias("free_taxis"))
+            .withColumns({"requests": zero, "unserved": zero}))
+    counts = [F.sum(c).alias(c) for c in ("requests", "unserved", "free_taxis")]
+    return (asked.unionByName(free).groupBy(*names).agg(*counts)
+            .withColumn("hour", F.timestamp_micros(F.col("h") * HOUR_MICROS))
+            .select("hour", "square_x", "square_y", "requests", "unserved", "free_taxis"))
+
+
+def taxi_supply_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when riders get no quote, and where free taxis wait."""
+    return supply_gaps(read_table(spark, folder, "rider_pings"), read_table(spark, folder, "taxi_pings"))
+
+
 def latest_taxi_positions(taxis: DataFrame) -> DataFrame:
     last = F.max(F.struct("ts", "ping_id", "x", "y", "status")).alias("_p")
     return (_located(taxis).groupBy("taxi_id").agg(last)

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
-from logweave.plans import (changes, logs, playback, answer_sql, answer_sql_names, records,
+from logweave.plans import (changes, logs, migration, playback, answer_sql, answer_sql_names, records,
                             snapshots, social, taxi, votes, words)
 
-MODULES = [votes, words, records, snapshots, logs, changes, playback, taxi, social]
+MODULES = [votes, words, records, snapshots, migration, logs, changes, playback, taxi, social]
 
 
 def job(name):
