@@ -51,10 +51,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:30s} {summary}")
         return 0
     if args.job not in found or not args.tables or not args.output:
-        parser.error("give a job from --list, a tables folder and an output folder")
+        parser.error("give a job from --list, a tables folder and a new output folder")
     spark = SparkSession.builder.appName(f"logweave {args.job}").getOrCreate()
     configure_for_scale(spark)
-    found[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    found[args.job](spark, args.tables).write.mode("error").parquet(args.output)
     return 0
 
 

@@ -206,8 +206,8 @@ def publish_recommendations(recs: DataFrame, path: str, partitions: int = 16) ->
 
 
 def store_figures(figures: DataFrame, path: str) -> None:
-    """Store recommendation figures in the analysis table."""
-    figures.write.mode("overwrite").parquet(path)
+    """Store recommendation figures in a new analysis table."""
+    figures.write.mode("error").parquet(path)
 
 
 def audience_by_minute(pings: DataFrame) -> DataFrame:

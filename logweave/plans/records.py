@@ -52,7 +52,7 @@ def write_compacted(compacted: DataFrame, path: str) -> None:
     """Write a compacted log to a new location, one folder per topic, in offset order."""
     (compacted.repartitionByRange("topic", "partition", "offset")
      .sortWithinPartitions("topic", "partition", "offset")
-     .write.mode("overwrite").partitionBy("topic").parquet(path))
+     .write.mode("error").partitionBy("topic").parquet(path))
 
 
 def record_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,8 +155,8 @@ def read_user_colours(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, path: str) -> None:
-    """Write (group, count) rows to the count output table, replacing the previous state."""
-    counts.write.mode("overwrite").parquet(path)
+    """Write (group, count) rows to a new count table; one that exists is never replaced."""
+    counts.write.mode("error").parquet(path)
 
 
 def user_colour_records(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
@@ -171,8 +171,8 @@ def user_colour_records(spark: SparkSession, folder: str, partitions: int = 8) -
 
 def run_colour_count(spark: SparkSession, folder: str, user_topic: str, counts_table: str) -> DataFrame:
     """The whole colour job: publish cleaned votes keyed by user to the user-colour
-    topic, count from that topic, and write (colour, count) to the count table; returns
-    the counts. Running it again over the same log changes nothing."""
+    topic, count from that topic, and write (colour, count) to a new count table; returns
+    the counts. Running it again over the same log adds nothing to the topic."""
     publish_user_colours(valid_votes(read_log(spark, table_path(folder, "vote_log"))), user_topic)
     write_counts(colour_counts(read_user_colours(spark, user_topic)), counts_table)
     return spark.read.parquet(counts_table)

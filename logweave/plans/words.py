@@ -59,5 +59,5 @@ def word_count_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
-    """Write (word, count) to the output table keyed by word."""
-    counts.repartition("word").write.mode("overwrite").parquet(path)
+    """Write (word, count) to a new output table keyed by word."""
+    counts.repartition("word").write.mode("error").parquet(path)
