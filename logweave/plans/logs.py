@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.ordered import offset_bucket, prior_max
 from ..session import read_table, table_path
 from ..sources import positions as pos
-from ..sources.topics import TOPIC_TABLES, distinct_records, read_log, read_topics as union_logs
+from ..sources.topics import RECORD_ID, TOPIC_TABLES, distinct_records, read_log, read_topics as union_logs
 
 AUDIT_GROUP = "audit-reader"
 
@@ -49,22 +49,22 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Health of every topic partition: records, offset range, holes, copies, times, late records."""
-    raw = _archives(spark, folder).select("topic", "partition", "offset", "timestamp")
-    archived = raw.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_rows"))
-    marked = mark_late(distinct_records(raw))
+    records = (_archives(spark, folder).groupBy(*RECORD_ID)
+               .agg(F.min("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("_rows")))
+    marked = mark_late(records)
     health = marked.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
+        F.sum("_rows").alias("_rows"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count(F.when(F.col("_ahead") > F.col("timestamp"), 1)).alias("late"))
-    return (health.join(archived, ["topic", "partition"])
-            .select("topic", "partition", "records", "first_offset", "last_offset",
-                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
-                    .alias("missing"),
-                    (F.col("_rows") - F.col("records")).alias("copies"),
-                    "first_ts", "last_ts", "late"))
+    return health.select(
+        "topic", "partition", "records", "first_offset", "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
+        (F.col("_rows") - F.col("records")).alias("copies"),
+        "first_ts", "last_ts", "late")
 
 
 def committed_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def committed_positions(spark: SparkSession, folder: str) -> DataFrame:
 def resume_from_positions(spark: SparkSession, folder: str, group: str = AUDIT_GROUP) -> DataFrame:
     """Records the audit reader has not read yet, from its committed positions."""
     positions = pos.committed_positions(read_table(spark, folder, "offset_commits"))
-    return pos.unread_records(union_logs(spark, folder), positions, group)
+    return distinct_records(pos.unread_records(_archives(spark, folder), positions, group))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +84,20 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return pos.lag(records, read_table(spark, folder, "offset_commits"))
 
 
-def hourly_throughput(records: DataFrame) -> DataFrame:
-    """Records and value bytes per topic, partition and UTC hour of the record time."""
+def hourly_throughput(log: DataFrame) -> DataFrame:
+    """Records and value bytes per topic, partition and UTC hour of the record time.
+
+    Values are measured before copies are removed, so that only their lengths are shuffled.
+    """
+    records = distinct_records(log.select(*RECORD_ID, "timestamp", F.octet_length("value").alias("bytes")))
     hour = F.window("timestamp", "1 hour")
     return (records.groupBy("topic", "partition", hour.alias("w"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"))
+                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("value_bytes"))
             .select("topic", "partition", F.col("w.start").alias("hour_start"), "records",
                     "value_bytes"))
 
 
 def topic_hourly_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Records and value bytes per topic, partition and UTC hour."""
-    return hourly_throughput(union_logs(spark, folder))
+    return hourly_throughput(_archives(spark, folder))

@@ -23,6 +23,7 @@ from ..sources.topics import (ENVELOPE, assign_positions, end_offsets, publish,
 PLAYBACK_PARTITIONS = 8
 PING_FIELDS = ["ping_id", "user_id", "video_id", "position_s", "seq", "ts", "received_at", "device"]
 PING_SECONDS = 10
+RECOMMENDATION_TOPIC = "recommendations"
 
 
 def _pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +202,7 @@ def publish_pings(pings: DataFrame, path: str, topic: str = "playback",
 
 def publish_recommendations(recs: DataFrame, path: str, partitions: int = 16) -> DataFrame:
     """Publish recommendation lists to the recommendation topic, keyed by user."""
-    return publish(recs.withColumn("ts", F.current_timestamp()), path, "recommendations", partitions,
+    return publish(recs.withColumn("ts", F.current_timestamp()), path, RECOMMENDATION_TOPIC, partitions,
                    F.col("user_id"), order=["ts", "rank"], columns=recs.columns)
 
 

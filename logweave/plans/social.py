@@ -15,6 +15,7 @@ from ..session import read_table
 from ..sources.topics import publish
 
 TRENDING_K = 3
+TOTALS_TOPIC = "post-totals"
 
 
 def activity(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def trending(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_totals(totals_df: DataFrame, path: str, partitions: int = 16) -> DataFrame:
     """Publish post totals to the refresh topic, keyed by post; returns receipts."""
-    return publish(totals_df.withColumn("ts", F.current_timestamp()), path, "post-totals",
+    return publish(totals_df.withColumn("ts", F.current_timestamp()), path, TOTALS_TOPIC,
                    partitions, F.col("post_id"), order=["ts"],
                    columns=["post_id", "likes", "comments"])
 

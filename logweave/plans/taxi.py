@@ -21,6 +21,8 @@ REACH_SECONDS = 3600
 BASE_CENTS = 300
 CENTS_PER_KM = 150
 HOUR_MICROS = 3600 * 1000000
+QUOTE_TOPIC = "rider-quotes"
+QUOTE_COLUMNS = ["rider_ping_id", "rider_id", "taxi_id", "distance_m", "cents"]
 
 
 def _located(df: DataFrame) -> DataFrame:
@@ -145,6 +147,6 @@ def taxi_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_quotes(quotes: DataFrame, path: str, partitions: int = 16) -> DataFrame:
     """Publish each quote to the rider app topic, keyed by rider; returns receipts."""
-    return publish(quotes.withColumn("ts", F.current_timestamp()), path, "rider-quotes",
+    return publish(quotes.withColumn("ts", F.current_timestamp()), path, QUOTE_TOPIC,
                    partitions, F.col("rider_id"), order=["ts", "rider_ping_id"],
-                   columns=["rider_ping_id", "rider_id", "taxi_id", "distance_m", "cents"])
+                   columns=QUOTE_COLUMNS)

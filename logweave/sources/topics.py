@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordered import running_count
-from ..session import read_if_written, table_path
+from ..session import read_if_written, stored, table_path
 
 ENVELOPE = ("key string, value string, topic string, partition int, "
             "offset bigint, timestamp timestamp")
@@ -228,6 +228,23 @@ def publish_batch(records: DataFrame, path: str, ends: str, batch: int, topic: s
      .write.mode("append").parquet(ends))
 
 
+def publish_rows(rows: DataFrame, path: str, batch: int, topic: str, key: str, columns: Sequence[str],
+                 partitions: int = 16) -> None:
+    """Append a batch of a stream's results to a file topic as JSON records keyed by a column.
+
+    A repeated batch changes nothing (see ``publish_batch``), since records of one key are
+    ordered by their value.
+    """
+    records = to_records(rows, F.col(key), columns).select("key", "value", F.current_timestamp().alias("timestamp")).persist()
+    publish_batch(records, path, f"{path}-ends", batch, topic, partitions, order=["timestamp", "value"])
+    records.unpersist()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The records that batches of a stream published to a file topic; none before the first."""
+    return read_if_written(spark, path, f"{ENVELOPE}, batch bigint")
+
+
 def to_records(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
     """Serialise rows as keyed JSON records; times as ISO-8601 UTC with microseconds."""
     value = F.to_json(F.struct(*columns),
@@ -249,9 +266,14 @@ def parse_records(records: DataFrame, schema: str) -> DataFrame:
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], day_column: str) -> None:
-    """Append rows to a folder partitioned by day, without those whose keys are stored already."""
-    stored = read_if_written(rows.sparkSession, path, rows.schema).select(*keys)
-    (rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    """Append rows to a folder partitioned by day, without those whose keys are stored already.
+
+    A row's day must follow from its keys: only the days of the new rows are read.
+    """
+    rows = stored(rows, "new-rows")
+    days = [r[0] for r in rows.select(day_column).distinct().collect()]  # one value per day
+    there = read_if_written(rows.sparkSession, path, rows.schema).where(F.col(day_column).isin(days))
+    (rows.join(there.select(*keys), list(keys), "left_anti").select(*rows.columns)
      .repartitionByRange(day_column, *keys)
      .write.mode("append").partitionBy(day_column).parquet(path))
 

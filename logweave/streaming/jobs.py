@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.coview import coview_counts, top_k, two_hop_scores
+from ..operators.tables import latest_by_key
 from ..plans import changes, playback, social, taxi, votes, words
 from ..session import new_run_dir
 from ..sources import index as idx
 from ..sources.feeds import dispatched_events
-from ..sources.topics import RECORD_ID
+from ..sources.topics import RECORD_ID, parse_records, publish_rows, read_published
 from .runner import changelog_writer, read_changelog, run, table_stream, topic_stream
 from .state import group_counts
 
@@ -150,15 +151,16 @@ def start_recommendations(spark: SparkSession, folder: str, out: str, k: int = 3
     videos N and earlier videos O, the co-view counts gain the pairs N x N and
     N x O; those increments are appended to a co-view changelog. A user's list
     can change only if they viewed a video whose counts changed, or if their
-    own history grew, so only those users' lists are recomputed and published;
-    a user left without candidates gets an empty-list marker.
+    own history grew, so only those users' lists are recomputed and published
+    to the topic of recommendations, one record per user; a user left without
+    candidates gets an empty list.
 
     Stored views are partitioned by a hash bucket of the user, so reading the
     histories of the users in a batch prunes to their buckets. Every stored
     row carries its batch id: a batch retried after a crash ignores rows it
     wrote in the failed attempt, and readers count each batch's rows once.
     """
-    views_path, coview_path, lists_path = f"{out}/views", f"{out}/coview", f"{out}/lists"
+    views_path, coview_path = f"{out}/views", f"{out}/coview"
     pair_schema = "a bigint, b bigint, coview bigint, _batch bigint"
     view_schema = "user_id bigint, video_id bigint, _batch bigint, _b int"
 
@@ -209,12 +211,10 @@ def start_recommendations(spark: SparkSession, folder: str, out: str, k: int = 3
                     .unionByName(touched).distinct())
         mine = views.join(affected, "user_id", "left_semi")
         lists = top_k(two_hop_scores(mine, counts), k)
-        empty = (affected.join(lists.select("user_id").distinct(), "user_id", "left_anti")
-                 .select("user_id", F.lit(None).cast("int").alias("rank"),
-                         F.lit(None).cast("long").alias("video_id"),
-                         F.lit(None).cast("long").alias("score")))
-        (lists.unionByName(empty).withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(lists_path))
+        videos = F.sort_array(F.collect_list(F.struct("rank", "video_id", "score"))).alias("videos")  # k at most
+        published = (affected.join(lists.groupBy("user_id").agg(videos), "user_id", "left")
+                     .select("user_id", F.coalesce("videos", F.array()).alias("videos")))
+        publish_rows(published, f"{out}/topic", batch_id, playback.RECOMMENDATION_TOPIC, "user_id", ["user_id", "videos"])
         new.unpersist()
 
     pings = table_stream(spark, folder, "playback_pings", max_files)
@@ -223,12 +223,10 @@ def start_recommendations(spark: SparkSession, folder: str, out: str, k: int = 3
 
 
 def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
-    lists = spark.read.parquet(f"{out}/lists")
-    newest = lists.groupBy("user_id").agg(F.max("_batch").alias("_batch"))
-    return (lists.join(newest, ["user_id", "_batch"])
-            .where(F.col("rank").isNotNull())
-            .dropDuplicates(["user_id", "rank"])
-            .select("user_id", "rank", "video_id", "score"))
+    """Each user's last list on the topic of recommendations."""
+    last = latest_by_key(read_published(spark, f"{out}/topic"), "key", ["offset"], ["value"])
+    lists = parse_records(last, "user_id bigint, videos array<struct<rank: int, video_id: bigint, score: bigint>>")
+    return lists.select("user_id", F.inline("videos"))
 
 
 def recommend_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,25 +358,25 @@ def start_quotes(spark: SparkSession, folder: str, out: str, lateness: str = "1
 
     Both sides carry watermarks, so join state is dropped once pings are older
     than the reach plus the lateness allowance. Each batch publishes the best
-    quote it found per rider ping; the reader keeps the best over all batches.
+    quote it found per rider ping to the topic of quotes, keyed by rider; the reader keeps
+    the best over all batches.
     """
     riders = table_stream(spark, folder, "rider_pings", max_files).withWatermark("ts", lateness)
     taxis = table_stream(spark, folder, "taxi_pings", max_files).withWatermark("ts", lateness)
     pairs = taxi.candidates(riders, taxis)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (taxi.nearest_quotes(batch).withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(f"{out}/quotes"))
+        publish_rows(taxi.nearest_quotes(batch), f"{out}/topic", batch_id, taxi.QUOTE_TOPIC, "rider_id", taxi.QUOTE_COLUMNS)
 
     return run(pairs, f"{out}/checkpoint", "append", publish)
 
 
 def read_quotes(spark: SparkSession, out: str) -> DataFrame:
-    q = spark.read.parquet(f"{out}/quotes")
-    best = q.groupBy("rider_ping_id", "rider_id").agg(F.min(F.struct("distance_m", "taxi_id")).alias("_b"))
-    return best.select("rider_ping_id", "rider_id", "_b.taxi_id", "_b.distance_m",
-                       (F.lit(taxi.BASE_CENTS) + F.floor(F.col("_b.distance_m") * taxi.CENTS_PER_KM / 1000))
-                       .cast("long").alias("cents"))
+    """The nearest taxi's quote per rider ping of all that were published."""
+    quotes = parse_records(read_published(spark, f"{out}/topic"), ", ".join(f"{c} bigint" for c in taxi.QUOTE_COLUMNS))
+    best = F.min(F.struct("distance_m", "taxi_id", "cents")).alias("best")
+    return (quotes.groupBy("rider_ping_id", "rider_id").agg(best)
+            .select("rider_ping_id", "rider_id", "best.taxi_id", "best.distance_m", "best.cents"))
 
 
 def estimate_cost_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +409,8 @@ def start_post_totals(spark: SparkSession, folder: str, out: str, max_files: int
 
     Items are counted once per id. By default every id stays in state; with
     ``copy_horizon`` (copies arrive within that span of event time) the ids
-    are kept only that long behind the watermark.
+    are kept only that long behind the watermark. Each batch publishes the totals that
+    it changed to the refresh topic, keyed by post, once the post itself has come.
     """
     items = activity_stream(spark, folder, max_files, copy_horizon)
     if copy_horizon is None:
@@ -422,12 +421,18 @@ def start_post_totals(spark: SparkSession, folder: str, out: str, max_files: int
         F.max(F.col("kind") == "post").alias("present"),
         F.count(F.when(F.col("kind") == "like", 1)).alias("likes"),
         F.count(F.when(F.col("kind") == "comment", 1)).alias("comments"))
-    return run(per_post, f"{out}/checkpoint", "update", changelog_writer(f"{out}/changelog"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_rows(batch.where("present"), f"{out}/topic", batch_id, social.TOTALS_TOPIC, "post_id",
+                     ["post_id", "likes", "comments"])
+
+    return run(per_post, f"{out}/checkpoint", "update", publish)
 
 
 def read_post_totals(spark: SparkSession, out: str) -> DataFrame:
-    table = read_changelog(spark, f"{out}/changelog", ["post_id"], ["present", "likes", "comments"])
-    return table.where("present").select("post_id", "likes", "comments")
+    """Each post's last totals on the refresh topic."""
+    last = latest_by_key(read_published(spark, f"{out}/topic"), "key", ["offset"], ["value"])
+    return parse_records(last, "post_id bigint, likes bigint, comments bigint").select("post_id", "likes", "comments")
 
 
 def post_totals_stream(spark: SparkSession, folder: str) -> DataFrame:

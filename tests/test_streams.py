@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import at, log, rows, write_table
 from logweave.plans import records, votes
+from logweave.sources.topics import publish_rows, read_published
 from logweave.streaming import jobs, trending
 
 
@@ -165,6 +166,19 @@ def test_quote_stream_equals_batch_over_batches(spark, workdir):
     cols = ("rider_ping_id", "taxi_id", "distance_m", "cents")
     assert rows(jobs.read_quotes(spark, out), *cols) == \
         rows(taxi.nearest_quotes(taxi.candidates(riders, taxis)), *cols)
+    topic = read_published(spark, f"{out}/topic")
+    assert {r.topic for r in topic.select("topic").distinct().collect()} == {taxi.QUOTE_TOPIC}
+    assert topic.where("key <> get_json_object(value, '$.rider_id')").isEmpty()
+    assert topic.count() == topic.select("partition", "offset").distinct().count()
+
+
+def test_a_repeated_batch_publishes_nothing_new(spark, workdir):
+    totals = spark.createDataFrame([(i, i % 5, i % 3) for i in range(40)], "post_id long, likes long, comments long")
+    for batch, part in ((0, "post_id < 30"), (1, "post_id >= 20"), (1, "post_id >= 20")):
+        publish_rows(totals.where(part), f"{workdir}/topic", batch, "t", "post_id", totals.columns, partitions=3)
+    topic = rows(read_published(spark, f"{workdir}/topic"), "partition", "offset")
+    assert len(topic) == 50
+    assert all([o for p, o in topic if p == part] == list(range(sum(p == part for p, _ in topic))) for part in range(3))
 
 
 def test_social_streams_equal_batch(spark, workdir):
