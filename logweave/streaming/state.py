@@ -48,6 +48,19 @@ def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         yield pd.DataFrame({"grp": [old[0], best[3]], "delta": [-1, 1]})
 
 
+def latest_in_batches(records: DataFrame, key: str) -> DataFrame:
+    """Each key's last record per group in every batch of rows that a task reads.
+
+    Only these can matter to ``_moves``. A key with a large share of all records then sends
+    few of them to the one task that holds its state.
+    """
+    def latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.sort_values(["t", "p", "o"]).drop_duplicates([key, "grp"], keep="last")
+
+    return records.mapInPandas(latest, records.schema)
+
+
 def group_moves(records: DataFrame, key: str, group: str) -> DataFrame:
     """(grp, delta) rows: -1 for a key's old group and +1 for its new one.
 
@@ -57,7 +70,7 @@ def group_moves(records: DataFrame, key: str, group: str) -> DataFrame:
     slim = records.select(key, F.col(group).alias("grp"),
                           F.unix_micros("timestamp").alias("t"),
                           F.col("partition").alias("p"), F.col("offset").alias("o"))
-    return slim.groupBy(key).applyInPandasWithState(
+    return latest_in_batches(slim, key).groupBy(key).applyInPandasWithState(
         _moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
