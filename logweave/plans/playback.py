@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.coview import coview_counts, top_k, two_hop_scores
 from ..operators.graph import connected_components
 from ..operators.ids import dense_ids
-from ..session import read_if_written, read_table, stored
+from ..session import new_run_dir, read_if_written, read_table, stored
 from ..sources.topics import (ENVELOPE, assign_positions, end_offsets, publish, to_records,
                               write_topic)
 
@@ -50,13 +50,15 @@ def viewed(pings: DataFrame) -> DataFrame:
 
 def recommendations(pings: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` unseen videos per user by summed co-view counts of what they watched."""
-    views = viewed(pings)
-    return top_k(two_hop_scores(views, coview_counts(views)), k)
+    views = stored(viewed(pings), "views")
+    return top_k(two_hop_scores(views, stored(coview_counts(views), "co-views"), k), k)
 
 
 def recommend(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Three unseen videos per viewer, scored by co-viewing with what they watched."""
-    return recommendations(_pings(spark, folder), k)
+    """Three unseen videos per viewer, scored by co-viewing with what they watched; published to their topic."""
+    lists = recommendations(_pings(spark, folder), k)
+    publish_recommendations(lists, new_run_dir(spark, RECOMMENDATION_TOPIC))
+    return lists
 
 
 def recommendation_figures(recs: DataFrame) -> DataFrame:
