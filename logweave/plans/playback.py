@@ -71,7 +71,7 @@ def recommendation_figures(recs: DataFrame) -> DataFrame:
 
 def recommendation_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per recommended video: viewers reached, best rank and total score."""
-    return recommendation_figures(recommend(spark, folder))
+    return stored(recommendation_figures(recommendations(_pings(spark, folder))), "recommendation-stats")
 
 
 def hits(pings: DataFrame, cutoff: Column, k: int = 3) -> DataFrame:
