@@ -3,17 +3,23 @@ current-location table of taxis.
 
 A rider ping at time t may be served by any taxi ping from t minus the reach
 window up to t, at a Manhattan distance of at most the radius. The join is an
-equi-join on a grid cell one radius wide and an hour bucket: a rider probes its
-own and the eight neighbouring cells in its hour and the hour before, then the
+equi-join on a grid cell two radiuses wide and an hour bucket: a rider probes the
+four cells that its reach may touch in its hour and the hour before, then the
 exact time and distance tests filter the candidates.
+
+In a crowded city most riders have very many taxis within reach. The nearest is
+looked for within a short distance first, and further out only for riders that have none
+there, so that few taxis are compared with each rider however many there are.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table
+from ..session import new_run_dir, read_table, stored
 from ..sources.topics import publish
 
 RADIUS_M = 3000
@@ -29,8 +35,8 @@ def _located(df: DataFrame) -> DataFrame:
     return df.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def _cell(c: str, size: int):
-    return F.floor(F.col(c) / F.lit(size)).cast("long")
+def _cell(c: Column, size: int) -> Column:
+    return F.floor(c / F.lit(size)).cast("long")
 
 
 def _hour(ts: str):
@@ -40,16 +46,16 @@ def _hour(ts: str):
 def _taxi_cells(taxis: DataFrame, radius: int) -> DataFrame:
     return _located(taxis).select(
         "taxi_id", F.col("ts").alias("taxi_ts"), F.col("x").alias("tx"), F.col("y").alias("ty"),
-        _cell("x", radius).alias("cx"), _cell("y", radius).alias("cy"), _hour("ts").alias("h"))
+        _cell(F.col("x"), 2 * radius).alias("cx"), _cell(F.col("y"), 2 * radius).alias("cy"), _hour("ts").alias("h"))
 
 
 def _probes(riders: DataFrame, radius: int) -> DataFrame:
     """Each rider ping once for every cell and hour in which a taxi may be within reach."""
     near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dh).alias("dh"))
-                     for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dh in (-1, 0)])
+                     for dx in (0, 1) for dy in (0, 1) for dh in (-1, 0)])
     return (_located(riders)
             .select("ping_id", "rider_id", "ts", "x", "y",
-                    _cell("x", radius).alias("rcx"), _cell("y", radius).alias("rcy"),
+                    _cell(F.col("x") - radius, 2 * radius).alias("rcx"), _cell(F.col("y") - radius, 2 * radius).alias("rcy"),
                     _hour("ts").alias("rh"), F.explode(near).alias("o"))
             .select("ping_id", "rider_id", "ts", "x", "y",
                     (F.col("rcx") + F.col("o.dx")).alias("cx"),
@@ -86,16 +92,37 @@ def nearest_quotes(pairs: DataFrame) -> DataFrame:
         .cast("long").alias("cents"))
 
 
+def search_distances(taxis: DataFrame, radius: int = RADIUS_M) -> list[int]:
+    """Distances within which to look for taxis, each four times the one before, up to ``radius``.
+
+    The first holds a few taxis where a usual taxi is.
+    """
+    around = _taxi_cells(taxis, radius).groupBy("cx", "cy", "h").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    crowd = around.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 1
+    steps = round(log(max(crowd / 4, 1), 16))
+    return [max(1, radius // 4 ** step) for step in range(steps, 0, -1)] + [radius]
+
+
+def quotes(riders: DataFrame, taxis: DataFrame, radius: int = RADIUS_M, reach_s: int = REACH_SECONDS) -> DataFrame:
+    """Each rider ping's quote from the nearest taxi within reach, looked for in widening circles."""
+    found, waiting = None, riders
+    for distance in search_distances(taxis, radius):
+        near = stored(nearest_quotes(candidates(waiting, taxis, distance, reach_s)), "quotes")
+        found = near if found is None else found.unionByName(near)
+        waiting = riders.join(found.select(F.col("rider_ping_id").alias("ping_id")), "ping_id", "left_anti")
+    return found
+
+
 def estimate_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """A price for each rider request from the nearest taxi seen nearby in the hour before."""
-    riders = read_table(spark, folder, "rider_pings")
-    taxis = read_table(spark, folder, "taxi_pings")
-    return nearest_quotes(candidates(riders, taxis))
+    """A price for each rider request from the nearest taxi seen nearby in the hour before; published to riders."""
+    found = quotes(read_table(spark, folder, "rider_pings"), read_table(spark, folder, "taxi_pings"))
+    publish_quotes(found, new_run_dir(spark, QUOTE_TOPIC))
+    return found
 
 
 def served_requests(riders: DataFrame, taxis: DataFrame, radius: int = RADIUS_M,
                     reach_s: int = REACH_SECONDS) -> DataFrame:
-    """Rider pings that get a quote, each up to 18 times.
+    """Rider pings that get a quote, each up to 8 times.
 
     A semi-join stops at the first taxi in a cell, so crowded squares don't pair all
     their riders with all their taxis.
@@ -112,7 +139,7 @@ def supply_gaps(riders: DataFrame, taxis: DataFrame, square: int = 3000) -> Data
     Squares with neither a request nor a free taxi have no row. Repeated pings count once;
     pings without a place are ignored.
     """
-    place = [_hour("ts").alias("h"), _cell("x", square).alias("square_x"), _cell("y", square).alias("square_y")]
+    place = [_hour("ts").alias("h"), _cell(F.col("x"), square).alias("square_x"), _cell(F.col("y"), square).alias("square_y")]
     names = ["h", "square_x", "square_y"]
     zero = F.lit(0).cast("long")
     asked = (_located(riders).select("ping_id", *place, F.lit(False).alias("served"))
