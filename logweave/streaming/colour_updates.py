@@ -1,96 +1,60 @@
 """The colour count as a topic of updates: every change of a colour's count, falls included.
 
 Valid votes go to the user-colour topic, keyed by user. The count is made from that
-topic alone. One keyed state holds each user's colour and takes one from the old colour
-when the user votes again; another holds each colour's count and gives an update for
-every UTC day after which the count differs from the one last published. A colour's
-first vote always gives one. A backlog of several days, read at once, gives the same
-updates as daily runs.
+topic alone. A table holds each user's colour; a vote for another takes one from the
+old colour. An update is given for every UTC day after which a colour's count differs
+from the one last published, and for a colour's first vote. A backlog of several days,
+read at once, gives the same updates as daily runs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from operator import itemgetter
-
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans import votes
-from ..session import new_run_dir, read_if_written, read_table
+from ..session import new_run_dir, read_if_written, read_table, stored
 from ..sources.topics import ENVELOPE, publish_batch
-from .runner import day_stream, rocksdb_state, run, stage_days, topic_stream
+from .runner import day_stream, run, stage_days, topic_stream
 
 COUNTS = "colour-counts"
+COUNT_SCHEMA = f"{ENVELOPE}, day date, batch bigint"
 SOURCE = "source_partition int, source_offset bigint"
-VOTE_SCHEMA = "user string, colour string, day date, t long, p int, o long"
-
-
-def last_votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each user's last vote per day and colour, so that a busy user's votes stay in their tasks."""
-    for votes_ in batches:
-        yield (votes_.sort_values(["t", "p", "o"], kind="stable")
-               .drop_duplicates(["user", "day", "colour"], keep="last"))
-
-
-def user_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hold a user's colour; give (day, colour, change) rows, with 0 for colours that were named only."""
-    held = before = state.get if state.exists else None
-    changes: Counter = Counter()
-    cast = [vote for part in batches for vote in zip(part["t"], part["p"], part["o"], part["colour"], part["day"])]
-    for *at, colour, day in sorted(cast, key=itemgetter(0, 1, 2)):
-        changes[day, colour] += 0
-        if held is None or tuple(at) > held[1:]:
-            if held is not None:
-                changes[day, held[0]] -= 1
-            changes[day, colour] += 1
-            held = (colour, *map(int, at))
-    if held != before:
-        state.update(held)
-    yield pd.DataFrame([(*named, change) for named, change in changes.items()], columns=["day", "colour", "change"])
-
-
-class ColourCount(StatefulProcessor):
-    """Holds a colour's count. Gives the count after each day that changed it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        published = self.count.get()[0] if self.count.exists() else None
-        changes: Counter = Counter()
-        for row in rows:
-            changes[row.day] += row.change
-        before = published
-        for day in sorted(changes):
-            count = (published or 0) + changes[day]
-            if count != published:
-                yield Row(day=day, colour=key[0], count=count)
-                published = count
-        if published != before:
-            self.count.update((published,))
-
-    def close(self) -> None:
-        pass
-
-
-def count_updates(records: DataFrame) -> DataFrame:
-    """(day, colour, count) updates from a stream of the user-colour topic."""
-    seconds = F.unix_micros("timestamp")
-    cast = records.select(
-        F.col("key").alias("user"), F.col("value").alias("colour"),
-        F.date_from_unix_date(F.floor(seconds / F.lit(86_400_000_000)).cast("int")).alias("day"),
-        seconds.alias("t"), F.col("source_partition").alias("p"), F.col("source_offset").alias("o"))
-    # Users are many: their state comes with their rows, while a state processor asks for each key's on its own.
-    changes = cast.mapInPandas(last_votes, VOTE_SCHEMA).groupBy("user").applyInPandasWithState(
-        user_changes, "day date, colour string, change long", "colour string, t long, p int, o long", "append",
-        GroupStateTimeout.NoTimeout)
-    return changes.groupBy("colour").transformWithState(
-        ColourCount(), "day date, colour string, count long", "Append", "None")
+HELD = "user string, vote struct<t: bigint, p: int, o: bigint, colour: string>, batch bigint"
+
+
+def daily_votes(records: DataFrame, held: DataFrame) -> DataFrame:
+    """Per user and UTC day: the last vote, if it comes after the one in ``held``; the colour before; colours named.
+
+    ``held`` has a user's last vote so far. Votes are ordered as in their log. A busy user's
+    votes are reduced within tasks first.
+    """
+    micros = F.unix_micros("timestamp")
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    vote = F.struct(micros.alias("t"), F.col("source_partition").alias("p"), F.col("source_offset").alias("o"),
+                    F.col("value").alias("colour"))
+    last = (records.groupBy(F.col("key").alias("user"), day.alias("day"))
+            .agg(F.max(vote).alias("vote"), F.collect_set("value").alias("named")))  # of the few colours allowed
+    last = last.join(held.select("user", F.col("vote").alias("held")), "user", "left")
+    vote = F.when(F.col("held").isNull() | (F.col("vote") > F.col("held")), F.col("vote"))
+    before = F.lag("vote.colour").over(Window.partitionBy("user").orderBy("vote"))
+    return last.withColumn("vote", vote).select("user", "day", "vote", "named",
+                                                F.coalesce(before, "held.colour").alias("before"))
+
+
+def count_updates(daily: DataFrame, published: DataFrame) -> DataFrame:
+    """(day, colour, count) updates from ``daily_votes``, following each colour's last count in ``published``."""
+    change = lambda colour, by: F.struct(colour.alias("colour"), F.lit(by).alias("change"))
+    moved = F.when(F.col("vote").isNotNull(), F.array(change(F.col("vote.colour"), 1), change(F.col("before"), -1)))
+    changes = F.concat(F.transform("named", lambda colour: change(colour, 0)), F.coalesce(moved, F.array()))
+    per_day = (daily.select("day", F.explode(changes).alias("c")).where("c.colour is not null")
+               .groupBy("day", "c.colour").agg(F.sum("c.change").alias("change")))
+    # From here on there is one row per colour and day.
+    by_day = Window.partitionBy("colour").orderBy("day")
+    counted = (per_day.join(F.broadcast(published.withColumnRenamed("count", "last")), "colour", "left")
+               .withColumn("count", F.coalesce("last", F.lit(0)) + F.sum("change").over(by_day)))
+    counted = counted.withColumn("last", F.coalesce(F.lag("count").over(by_day), "last"))
+    return counted.where("last is null or count <> last").select("day", "colour", "count")
 
 
 def start_colour_updates(log: DataFrame, out: str, partitions: int = 16) -> None:
@@ -105,21 +69,25 @@ def start_colour_updates(log: DataFrame, out: str, partitions: int = 16) -> None
         votes.publish_user_colours(votes.valid_votes(batch), users, batch_id, partitions)
 
     def publish_counts(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select(F.col("colour").alias("key"), F.col("count").cast("string").alias("value"),
-                               F.col("day").cast("timestamp").alias("timestamp"), "day")
-        records = records.persist()  # a few rows per colour and day, from all the state
-        publish_batch(records, f"{out}/{COUNTS}", f"{out}/{COUNTS}-ends", batch_id, COUNTS, 1, order=["timestamp"])
-        records.unpersist()
+        session, earlier = batch.sparkSession, F.col("batch") < batch_id
+        held = read_if_written(session, f"{out}/held", HELD).where(earlier).groupBy("user").agg(F.max("vote").alias("vote"))
+        before = (read_if_written(session, f"{out}/{COUNTS}", COUNT_SCHEMA).where(earlier).groupBy(F.col("key").alias("colour"))
+                  .agg(F.max_by(F.col("value").cast("long"), "offset").alias("count")))
+        daily = stored(daily_votes(batch, held), "daily-votes")
+        (daily.where("vote is not null").groupBy("user").agg(F.max("vote").alias("vote"))
+         .withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/held"))
+        records = count_updates(daily, before).select(
+            F.col("colour").alias("key"), F.col("count").cast("string").alias("value"),
+            F.col("day").cast("timestamp").alias("timestamp"), "day")
+        publish_batch(stored(records, COUNTS), f"{out}/{COUNTS}", f"{out}/{COUNTS}-ends", batch_id, COUNTS, 1, order=["timestamp"])
 
     run(log, f"{out}/votes-read", "append", publish_votes)
-    with rocksdb_state(spark):
-        run(count_updates(topic_stream(spark, users, SOURCE)), f"{out}/votes-counted", "append",
-            publish_counts)
+    run(topic_stream(spark, users, SOURCE), f"{out}/votes-counted", "append", publish_counts)
 
 
 def read_colour_updates(spark: SparkSession, out: str) -> DataFrame:
     """The published updates: the day after which a colour had the count."""
-    return (read_if_written(spark, f"{out}/{COUNTS}", f"{ENVELOPE}, day date, batch bigint")
+    return (read_if_written(spark, f"{out}/{COUNTS}", COUNT_SCHEMA)
             .select("day", F.col("key").alias("colour"), F.col("value").cast("long").alias("count")))
 
 

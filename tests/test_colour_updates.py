@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
-from helpers import rows
+from helpers import at, rows
 from logweave.sources.topics import ENVELOPE
 from logweave.streaming import colour_updates
 from logweave.streaming.runner import day_stream, stage_days
@@ -51,3 +51,12 @@ def test_every_change_is_published_once_across_stops(spark, workdir):
     topic = spark.read.parquet(f"{workdir}/out/user-colours")
     assert topic.count() == topic.select("partition", "offset").distinct().count()
     assert topic.groupBy("key").agg({"partition": "max"}).count() == topic.select("key", "partition").distinct().count()
+
+
+def test_colour_changes_need_no_python_call_per_user(spark):
+    votes = spark.createDataFrame([("ann", "red", at(0), 0, 0), ("ann", "blue", at(9), 0, 1), ("ann", "green", at(90_000), 0, 2)],
+                                  "key string, value string, timestamp timestamp, source_partition int, source_offset long")
+    held = spark.createDataFrame([("ann", (1, 0, 0, "green"))], "user string, vote struct<t: long, p: int, o: long, colour: string>")
+    daily = colour_updates.daily_votes(votes, held)
+    assert rows(daily.select("vote.colour", "before"), "colour", "before") == [("blue", "green"), ("green", "blue")]
+    assert "Python" not in daily._jdf.queryExecution().toString() and "Pandas" not in daily._jdf.queryExecution().toString()
