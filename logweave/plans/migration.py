@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.ordered import offset_bucket, running_sum
 from ..operators.tables import compact
 from ..session import new_run_dir, read_table, stored, table_path
-from ..sources.positions import POSITION_KEY, committed_positions
+from ..sources import positions as pos
 from ..sources.topics import read_log, write_topic
 
 COMMITS = ("group_id string, topic string, partition int, next_offset bigint, committed_at timestamp, "
@@ -28,7 +28,7 @@ def renumbered(kept: DataFrame, positions: DataFrame, bucket_size: int = 1 << 16
     of ``bucket_size`` offsets, as one partition may hold much of the topic.
     """
     records = kept.withColumn("is_record", F.lit(1).cast("long"))
-    marks = positions.select(*POSITION_KEY, F.col("next_offset").alias("offset"), F.lit(0).cast("long").alias("is_record"))
+    marks = positions.select(*pos.POSITION_KEY, F.col("next_offset").alias("offset"), F.lit(0).cast("long").alias("is_record"))
     merged = stored(records.unionByName(marks, allowMissingColumns=True)
                     .withColumn("block", offset_bucket("offset", bucket_size)), "migration")
     counted = running_sum(merged, keys=["topic", "partition"], order=["offset", "is_record"], buckets=["block"],
@@ -46,13 +46,13 @@ def migrate(log: DataFrame, commits: DataFrame, path: str) -> None:
     them was cut short and is repeated under another path.
     """
     partitions = log.select("topic", "partition").distinct()
-    positions = committed_positions(commits).join(partitions, ["topic", "partition"], "left_semi")
+    positions = pos.committed_positions(commits).join(partitions, ["topic", "partition"], "left_semi")
     moved = stored(renumbered(compact(log), positions), "migration")
     records = moved.where("is_record = 1")
     write_topic(records.withColumn("offset", F.col("new_offset")), f"{path}/topic", mode="error")
     sizes = records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("size"))
     (moved.where("is_record = 0").join(sizes, ["topic", "partition"], "left")
-     .select(*POSITION_KEY, F.col("new_offset").alias("next_offset"), F.current_timestamp().alias("committed_at"),
+     .select(*pos.POSITION_KEY, F.col("new_offset").alias("next_offset"), F.current_timestamp().alias("committed_at"),
              F.col("offset").alias("old_offset"), (F.coalesce("size", F.lit(0)) - F.col("new_offset")).alias("remaining"))
      .write.mode("error").parquet(f"{path}/commits"))
 
@@ -62,4 +62,4 @@ def migrate_compacted_topic(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "moved-topic")
     migrate(read_log(spark, table_path(folder, "record_log")), read_table(spark, folder, "offset_commits"), path)
     return (spark.read.schema(COMMITS).parquet(f"{path}/commits")
-            .select(*POSITION_KEY, "old_offset", F.col("next_offset").alias("new_offset"), "remaining"))
+            .select(*pos.POSITION_KEY, "old_offset", F.col("next_offset").alias("new_offset"), "remaining"))
